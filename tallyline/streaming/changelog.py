@@ -1,0 +1,70 @@
+"""Keyed tables kept current by a stream of micro-batches.
+
+A streaming aggregate in ``update`` mode emits, per micro-batch, the keys
+whose value changed, with their new value.  ``write_batch`` stores those
+rows as one committed folder per batch id (an attempt folder plus a
+``_COMMITTED`` marker).  A replayed batch (same id after a restart) whose
+folder is already committed is skipped, and a half-written attempt is
+never read, so every batch lands exactly once.  ``current_rows`` reads
+all committed batches and keeps, per key, the row of the latest batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyline.operators.joins import latest_per_key
+from tallyline.sources.sinks import _fs, stage_complete, write_stage
+
+BATCH_COL = "batch_id"
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
+def write_batch(df: DataFrame, batch_id: int, table_root: str) -> None:
+    """Append the rows of micro-batch ``batch_id`` once, whatever the replays."""
+    spark = df.sparkSession
+    name = _batch_name(batch_id)
+    if stage_complete(spark, table_root, name) is not None:
+        return
+    write_stage(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), table_root, name)
+
+
+def committed_batches(spark: SparkSession, table_root: str) -> list[str]:
+    """Folders of the committed batch attempts under ``table_root``.
+
+    The list is one path per micro-batch, bounded by the number of batches
+    the stream has run, not by the data.
+    """
+    fs, jroot = _fs(spark, table_root)
+    if not fs.exists(jroot):
+        return []
+    folders = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch-"):
+            done = stage_complete(spark, table_root, name)
+            if done is not None:
+                folders.append(done)
+    return sorted(folders)
+
+
+def all_batches(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame | None:
+    folders = committed_batches(spark, table_root)
+    if not folders:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*folders)
+
+
+def current_rows(
+    spark: SparkSession, table_root: str, keys: list[str], values: list[str], schema: str
+) -> DataFrame:
+    """Per key, the ``values`` written by the latest batch (empty if none)."""
+    rows = all_batches(spark, table_root, schema + f", {BATCH_COL} bigint")
+    if rows is None:
+        return spark.createDataFrame([], schema).select(*keys, *values)
+    return latest_per_key(rows, keys, [BATCH_COL], values).select(*keys, *values)
