@@ -8,6 +8,7 @@ driver finds them again.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,19 +38,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the SparkContext (set at start-up from ``spark.checkpoint.dir``
-    or by ``setCheckpointDir``).  Raises when none is configured, because a
-    silently chosen local folder would not survive a lost executor.
+    or by ``setCheckpointDir``).  On a cluster an unset folder is an error,
+    because a machine-local folder would not survive a lost executor.  Only
+    a ``local[...]`` session, whose executors share the driver's disk, gets
+    a fresh temporary folder when none is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        conf_root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        conf_root = sc.getConf().get("spark.checkpoint.dir", None)
         if conf_root:
-            spark.sparkContext.setCheckpointDir(conf_root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder configured: set spark.checkpoint.dir to a shared path"
-        )
+            sc.setCheckpointDir(conf_root)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-checkpoints-"))
+        else:
+            raise RuntimeError(
+                "no checkpoint folder configured: set spark.checkpoint.dir to a shared path"
+            )
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

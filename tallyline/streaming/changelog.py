@@ -24,13 +24,22 @@ def _batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def write_batch(df: DataFrame, batch_id: int, table_root: str) -> None:
-    """Append the rows of micro-batch ``batch_id`` once, whatever the replays."""
+def write_batch(df: DataFrame, batch_id: int, table_root: str, name: str | None = None) -> bool:
+    """Append the rows of micro-batch ``batch_id`` once, whatever the replays.
+
+    ``name`` overrides the folder name (by default derived from the id);
+    returns False when that batch was already committed.
+    """
     spark = df.sparkSession
-    name = _batch_name(batch_id)
+    name = name or _batch_name(batch_id)
     if stage_complete(spark, table_root, name) is not None:
-        return
+        return False
     write_stage(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), table_root, name)
+    return True
+
+
+def batch_committed(spark: SparkSession, table_root: str, name: str) -> bool:
+    return stage_complete(spark, table_root, name) is not None
 
 
 def committed_batches(spark: SparkSession, table_root: str) -> list[str]:
