@@ -8,7 +8,7 @@ from tallyline.operators.joins import (
     lookup_join,
     salted_join,
 )
-from tallyline.operators.pairs import value_pairs
+from tallyline.operators.pairs import explode_pairs
 from tallyline.operators.ranking import top_k, top_k_per_group, with_position
 from tallyline.operators.sketches import approx_distinct, frequent_items
 from tallyline.operators.union import union_tagged
@@ -18,6 +18,7 @@ __all__ = [
     "checked_small",
     "complete",
     "count_by",
+    "explode_pairs",
     "frequent_items",
     "latest_per_key",
     "lookup_join",
@@ -26,6 +27,5 @@ __all__ = [
     "top_k",
     "top_k_per_group",
     "union_tagged",
-    "value_pairs",
     "with_position",
 ]

@@ -211,6 +211,14 @@ def query_taxi_net_earnings_job(spark: SparkSession, root: str) -> DataFrame:
     return taxi_net_earnings_job(trips, fuel, new_run_root(spark, "net-earnings"))
 
 
+def query_written_total_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily totals job and read its text output back as lines."""
+    trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)
+    out = new_run_root(spark, "daily-total-lines")
+    taxi_daily_totals_job(trips, out)
+    return spark.read.text(_out(out, "totals")).select(F.col("value").alias("line"))
+
+
 def query_resumable_net_earnings(spark: SparkSession, root: str) -> DataFrame:
     trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)
     fuel = read_table(spark, root, "fuel_prices", _FUEL_COLS)

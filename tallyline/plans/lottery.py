@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.render import join_fields
 from tallyline.functions.tokens import token_number, tokenize
 from tallyline.operators.aggregate import count_by
-from tallyline.operators.pairs import value_pairs
+from tallyline.operators.pairs import explode_pairs
 from tallyline.operators.ranking import top_k, top_k_per_group, with_position
 from tallyline.operators.sketches import frequent_items
 from tallyline.sources.tables import read_table
@@ -99,9 +99,8 @@ def number_pair_frequency(draws: DataFrame) -> DataFrame:
 
     Each draw contributes each pair of its distinct numbers once.
     """
-    numbers = F.transform(tokenize("numbers"), lambda t: token_number(t))
-    pairs = draws.select("game", F.explode(value_pairs(numbers)).alias("pair"))
-    return count_by(pairs.select("game", "pair.low", "pair.high"), ["game", "low", "high"])
+    numbers = tokenize("numbers").cast("array<int>")
+    return count_by(explode_pairs(draws, numbers, ["game"]), ["game", "low", "high"])
 
 
 def padding_conflicts(draws: DataFrame) -> DataFrame:
@@ -112,7 +111,7 @@ def padding_conflicts(draws: DataFrame) -> DataFrame:
     """
     counted = with_number(token_frequency(draws))
     grouped = counted.groupBy("number").agg(
-        F.array_sort(F.collect_list("token")).alias("spellings"),
+        F.sort_array(F.collect_list("token")).alias("spellings"),
         F.sum("freq").alias("freq"),
         F.count(F.lit(1)).alias("_n"),
     )
