@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings, after surrounding spaces are removed.
-_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_US_DAY = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_DAY = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_US_DAY = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_ISO_TIME = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def normalized_day(text: Column | str) -> Column:

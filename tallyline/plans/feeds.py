@@ -39,7 +39,10 @@ from tallyline.plans.taxi import net_earnings
 from tallyline.sources.tables import read_table
 
 MIN_FIELDS = {"trips": 8, "fuel": 5, "draws": 2}
-DIGIT_TOKEN = r"^[0-9]{1,9}$"
+# Field 1 of a draw line whose every token is 1 to 9 decimal digits (or
+# that has no token): digit runs separated by white space.  Possessive
+# quantifiers keep the match linear on long lines.
+DIGIT_TOKENS_ONLY = r"\A[ \t\n\r\f]*+(?:[0-9]{1,9}+(?:[ \t\n\r\f]++|\z))*+\z"
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -58,20 +61,39 @@ def _value_ok(feed: str) -> Column:
     if feed == "fuel":
         return is_decimal(field(f, 4))
     if feed == "draws":
-        return F.forall(tokenize(field(f, 1)), lambda t: t.rlike(DIGIT_TOKEN))
+        return field(f, 1).rlike(DIGIT_TOKENS_ONLY)
     raise ValueError(f"unknown feed {feed!r}")
 
 
-def judged_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Lines of one feed with their split fields (``_f``) and ``outcome``."""
-    split = _split(lines)
-    outcome = (
+def _outcome(min_fields: Column, value_ok: Column) -> Column:
+    return (
         F.when(F.col("_clean") == "", F.lit("blank"))
-        .when(F.size("_f") < MIN_FIELDS[feed], F.lit("short"))
-        .when(~_value_ok(feed), F.lit("bad_value"))
+        .when(F.size("_f") < min_fields, F.lit("short"))
+        .when(~value_ok, F.lit("bad_value"))
         .otherwise(F.lit("good"))
     )
-    return split.withColumn("outcome", outcome)
+
+
+def judged_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Lines of one feed with their split fields (``_f``) and ``outcome``."""
+    return _split(lines).withColumn("outcome", _outcome(F.lit(MIN_FIELDS[feed]), _value_ok(feed)))
+
+
+def judged_all_feeds(lines: DataFrame) -> DataFrame:
+    """Lines of every feed judged in one pass by the rule of their ``feed``.
+
+    Lines of an unknown feed are left out.
+    """
+    feed = F.col("feed")
+    split = lines.where(feed.isin(*MIN_FIELDS)).select(
+        "file_name", "line_no", "feed", "line", clean_line("line").alias("_clean")
+    ).withColumn("_f", split_fields("_clean"))
+    min_fields = F.lit(None).cast("int")
+    value_ok = F.lit(None).cast("boolean")
+    for name, n in MIN_FIELDS.items():
+        min_fields = F.when(feed == name, F.lit(n)).otherwise(min_fields)
+        value_ok = F.when(feed == name, _value_ok(name)).otherwise(value_ok)
+    return split.withColumn("outcome", _outcome(min_fields, value_ok))
 
 
 def quarantine(judged: DataFrame) -> DataFrame:
@@ -177,13 +199,15 @@ def draw_file_top_numbers(lines: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def validation_summary(lines: DataFrame) -> DataFrame:
-    """(file_name, feed, outcome, lines): outcome counts per delivered file."""
-    parts = []
-    for feed in MIN_FIELDS:
-        judged = judged_lines(feed_lines(lines, feed), feed)
-        parts.append(judged.select("file_name", F.lit(feed).alias("feed"), "outcome"))
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return count_by(stacked, ["file_name", "feed", "outcome"], "lines")
+    """(file_name, feed, outcome, lines): outcome counts per delivered file.
+
+    ``lines`` has a ``feed`` column (or one is taken from the first segment
+    of ``file_name``); all feeds are judged in one scan.
+    """
+    if "feed" not in lines.columns:
+        lines = lines.withColumn("feed", F.split(F.col("file_name"), "/").getItem(0))
+    judged = judged_all_feeds(lines)
+    return count_by(judged.select("file_name", "feed", "outcome"), ["file_name", "feed", "outcome"], "lines")
 
 
 def top_lines(top: DataFrame) -> DataFrame:

@@ -107,3 +107,19 @@ def test_net_earnings_from_lines(spark):
     net = dict(feeds.files_net_earnings(feeds.feed_lines(df, "trips"), feeds.feed_lines(df, "fuel")).collect())
     assert set(net) == {"2016-01-04", "2016-01-05"}
     assert abs(net["2016-01-04"] - (60.0 - 3.0 * (21.0 / 21.3))) < 1e-9
+
+
+def test_draw_token_rule_edge_cases(spark):
+    cases = [
+        ("d, 1 22 333 ", "good"),
+        ("d,123456789", "good"),
+        ("d,1234567890", "bad_value"),
+        ("d,05\u0085", "bad_value"),
+        ("d,05x 06", "bad_value"),
+        ("d, \t ", "good"),
+        ("d,+5", "bad_value"),
+    ]
+    rows = [("draws/e.csv", i, "draws", line) for i, (line, _) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, feed string, line string")
+    got = {r.line_no: r.outcome for r in feeds.judged_lines(feeds.feed_lines(df, "draws"), "draws").collect()}
+    assert got == {i: outcome for i, (_, outcome) in enumerate(cases)}

@@ -66,6 +66,7 @@ def test_split_keeps_trailing_empty_fields_and_ignores_quotes(spark):
         ("1.", False),
         (".5", False),
         ("1,5", False),
+        ("1.5\u0085", False),
         (None, False),
     ],
 )
@@ -90,11 +91,12 @@ def test_normalized_day_accepts_three_spellings_of_real_dates(spark):
         ("",),
         (None,),
         ("2016-01-04T10:11:12",),
+        ("2016-01-04\u0085",),
     ]
     df = spark.createDataFrame(rows, "s string")
     got = [r[0] for r in df.select(normalized_day("s")).collect()]
     d = datetime.date(2016, 1, 4)
-    assert got == [d, d, d, None, None, datetime.date(1970, 1, 1), None, None, None]
+    assert got == [d, d, d, None, None, datetime.date(1970, 1, 1), None, None, None, None]
 
 
 def test_join_fields_renders_doubles_like_the_jvm_and_keeps_null_fields(spark):
