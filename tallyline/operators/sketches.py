@@ -9,8 +9,12 @@ non-positive ones are dropped.  Summaries are mergeable: adding the task
 summaries per item keeps every estimate a lower bound within
 N / (capacity + 1) of the true count, N being the number of items read.
 
-``approx_distinct`` wraps Spark's HyperLogLog++ aggregate, which merges
-fixed-size register arrays partially per task.
+``approx_distinct`` is a HyperLogLog sketch (Apache DataSketches, built into
+Spark as ``hll_sketch_agg``) with 2^lg_k registers: at most 2^lg_k bytes per
+group however many rows it reads, merged partially per task.  Small groups
+stay in the sketch's coupon-list mode (hash coupons, near exact), so a day with a dozen taxis is
+counted without the register collisions a dense-only sketch has; at
+lg_k = 14 the relative standard error of large counts is about 0.8%.
 """
 
 from __future__ import annotations
@@ -53,6 +57,6 @@ def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
     return partial.groupBy(col).agg(F.sum("count_est").alias("count_est"))
 
 
-def approx_distinct(col: str | Column, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct non-null values (relative std. error ``rsd``)."""
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: str | Column, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-null values of ``col`` (a ``bigint``)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

@@ -218,10 +218,10 @@ def latest_trip_versions(trips: DataFrame) -> DataFrame:
     return best.select(*TRIP_COLUMNS, "versions")
 
 
-def approx_distinct_medallions_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(day, taxis_est): HyperLogLog++ estimate of distinct medallions per day."""
+def approx_distinct_medallions_per_day(trips: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(day, taxis_est): HyperLogLog estimate of distinct medallions per day."""
     rows = trip_days(trips, ["medallion"])
-    return rows.groupBy("day").agg(approx_distinct("medallion", rsd).alias("taxis_est"))
+    return rows.groupBy("day").agg(approx_distinct("medallion", lg_k).alias("taxis_est"))
 
 
 # ---------------------------------------------------------------- table queries
@@ -418,3 +418,11 @@ FROM (SELECT *, count(*) OVER (PARTITION BY trip_id) AS versions,
                hack_license DESC NULLS LAST, pickup_at DESC NULLS LAST, dropoff_at DESC NULLS LAST,
                distance DESC NULLS LAST, earnings DESC NULLS LAST, payment_type DESC NULLS LAST) AS rn
       FROM taxi_trips) WHERE rn = 1"""
+
+DAYS_BY_MEASURES_SQL = f"""WITH {_TOTALS_SQL}, {_LATEST_PRICE_SQL},
+rows AS (SELECT day, round(distance, 2) AS distance, round(earnings, 2) AS earnings, price
+         FROM totals JOIN latest USING (day)
+         WHERE distance IS NOT NULL AND earnings IS NOT NULL AND price IS NOT NULL)
+SELECT day, distance, earnings, price,
+       CAST(row_number() OVER (ORDER BY distance, earnings, price, day) AS INTEGER) AS position
+FROM rows"""

@@ -109,3 +109,13 @@ def test_load_feed_files_job(spark, scratch):
     assert [(r.line_no, r.trip_id, r.distance) for r in typed.collect()] == [(1, "d1", 1.5)]
     bad = spark.read.parquet(os.path.join(scratch, "out", "quarantine", "trips")).collect()
     assert [(r.line_no, r.reason) for r in bad] == [(2, "short")]
+
+
+def test_sorted_sink_writes_lines_in_key_order(spark, scratch):
+    rows = [(f"2016-01-{d:02d}", 1.0) for d in (9, 3, 27, 1, 14, 30, 2)]
+    df = spark.createDataFrame(rows, "day string, v double").repartition(4)
+    from tallyline.functions.render import join_fields
+
+    sinks.write_lines(df.select("day", join_fields(",", "day", "v").alias("line")), os.path.join(scratch, "s"), order_by=["day"])
+    lines = text_lines(os.path.join(scratch, "s"))
+    assert lines == sorted(lines) and len(lines) == 7

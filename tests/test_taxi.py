@@ -189,3 +189,15 @@ def test_approx_distinct_medallions(spark):
     rows = [("d", f"M{i % 37}", 1.0, 1.0) for i in range(500)] + [("e", "M1", 1.0, 1.0)] * 3
     got = {r.day: r.taxis_est for r in taxi.approx_distinct_medallions_per_day(trips_df(spark, rows)).collect()}
     assert abs(got["d"] - 37) <= 1 and got["e"] == 1
+
+
+def test_empty_input_gives_empty_results_with_schema(spark):
+    trips = spark.createDataFrame([], TRIP_SCHEMA)
+    fuel = spark.createDataFrame([], FUEL_SCHEMA)
+    for df, cols in [
+        (taxi.daily_totals(trips), ["day", "distance", "earnings"]),
+        (taxi.daily_net_earnings(trips, fuel), ["day", "net"]),
+        (taxi.top_net_earning_days(trips, fuel), ["rank", "day", "net"]),
+        (taxi.days_by_measures(trips, fuel), ["day", "distance", "earnings", "price", "position"]),
+    ]:
+        assert df.columns == cols and df.count() == 0
