@@ -46,7 +46,7 @@ def _refuse_existing(spark: SparkSession, *paths: str) -> None:
 # ------------------------------------------------------------------- lottery
 
 
-def lottery_top5_job(draws: DataFrame, out_root: str, k: int = lottery.TOP_K) -> DataFrame:
+def lottery_top_numbers_job(draws: DataFrame, out_root: str, k: int = lottery.TOP_K) -> DataFrame:
     """Count every token, keep the counts as stage ``counter``, write the top k.
 
     ``top5/`` holds ``number<TAB>freq`` lines in rank order.  A token that
@@ -140,7 +140,7 @@ def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_roo
     return spark.read.parquet(_out(out_root, f"typed/{feed}"))
 
 
-def draw_files_top5_job(spark: SparkSession, files_path: str, out_root: str, k: int = 5) -> DataFrame:
+def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: str, k: int = 5) -> DataFrame:
     """Top-k numbers of the good draw lines; bad lines quarantined; ``top5/`` lines."""
     _refuse_existing(spark, _out(out_root, "top5"))
     lines = _feed_files(spark, files_path, "draws")
@@ -190,9 +190,9 @@ _TRIP_COLS = ["dropoff_day", "distance", "earnings"]
 _FUEL_COLS = ["price_day", "buffalo", "report_id", "reported_at"]
 
 
-def query_lottery_top5_job(spark: SparkSession, root: str) -> DataFrame:
+def query_lottery_top_numbers_job(spark: SparkSession, root: str) -> DataFrame:
     draws = read_table(spark, root, "lottery_draws", ["numbers"])
-    return lottery_top5_job(draws, new_run_root(spark, "lottery-top5"))
+    return lottery_top_numbers_job(draws, new_run_root(spark, "lottery-top5"))
 
 
 def query_token_frequency_job(spark: SparkSession, root: str) -> DataFrame:

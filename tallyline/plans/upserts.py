@@ -23,12 +23,7 @@ from pyspark.sql import functions as F
 from tallyline.plans.taxi import latest_trip_versions
 from tallyline.sources.tables import TRIP_COLUMNS, read_table
 from tallyline.session import new_run_root
-from tallyline.streaming.changelog import (
-    batch_committed,
-    committed_batches,
-    current_rows,
-    write_batch,
-)
+from tallyline.streaming.changelog import batch_with_tag, committed_batches, compact, current_rows, write_batch
 from tallyline.streaming.queries import VERSIONS_SCHEMA
 
 
@@ -46,12 +41,16 @@ def current_trips(spark: SparkSession, table_root: str) -> DataFrame:
     ).select(*TRIP_COLUMNS, "versions")
 
 
-def upsert_trips(updates: DataFrame, table_root: str) -> DataFrame:
-    """Merge trip records into the table under ``table_root``; return the table."""
+def upsert_trips(updates: DataFrame, table_root: str, compact_every: int | None = 20) -> DataFrame:
+    """Merge trip records into the table under ``table_root``; return the table.
+
+    Every ``compact_every`` upserts the table is snapshotted, so reads and
+    later merges scan the snapshot plus the recent batches only.
+    """
     spark = updates.sparkSession
     records = updates.select(*TRIP_COLUMNS)
-    name = f"batch-{batch_fingerprint(records)}"
-    if batch_committed(spark, table_root, name):
+    fingerprint = batch_fingerprint(records)
+    if batch_with_tag(spark, table_root, fingerprint):
         return current_trips(spark, table_root)
     incoming = latest_trip_versions(records)
     existing = current_trips(spark, table_root).join(
@@ -64,8 +63,11 @@ def upsert_trips(updates: DataFrame, table_root: str) -> DataFrame:
         .agg(F.max(order).alias("_best"), F.sum("versions").alias("versions"))
         .select(*[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS], "versions")
     )
-    seq = len(committed_batches(spark, table_root))
-    write_batch(merged, seq, table_root, name=name)
+    batches = committed_batches(spark, table_root)
+    seq = batches[-1][0] + 1 if batches else 0
+    write_batch(merged, seq, table_root, tag=fingerprint)
+    if compact_every and seq > 0 and seq % compact_every == 0:
+        compact(spark, table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA)
     return current_trips(spark, table_root)
 
 

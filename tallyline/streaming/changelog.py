@@ -5,12 +5,20 @@ whose value changed, with their new value.  ``write_batch`` stores those
 rows as one committed folder per batch id (an attempt folder plus a
 ``_COMMITTED`` marker).  A replayed batch (same id after a restart) whose
 folder is already committed is skipped, and a half-written attempt is
-never read, so every batch lands exactly once.  ``current_rows`` reads
-all committed batches and keeps, per key, the row of the latest batch.
+never read, so every batch lands exactly once.  ``current_rows`` keeps,
+per key, the row of the latest batch.
+
+``compact`` bounds what a reader scans: it writes the current rows, with
+the batch ids they came from, as a committed snapshot named after the
+latest batch it covers.  Readers take the newest committed snapshot plus
+only the batches after it, so the read no longer grows with the number of
+batches the stream has run.  Older folders are left in place.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,51 +26,68 @@ from tallyline.operators.joins import latest_per_key
 from tallyline.sources.sinks import _fs, stage_complete, write_stage
 
 BATCH_COL = "batch_id"
+_NAME = re.compile(r"^(batch|snapshot)-([0-9]+)(?:-(.*))?$")
 
 
-def _batch_name(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def batch_name(batch_id: int, tag: str | None = None) -> str:
+    """Folder name of batch ``batch_id``, optionally tagged (e.g. a fingerprint)."""
+    return f"batch-{batch_id:012d}" + (f"-{tag}" if tag else "")
 
 
-def write_batch(df: DataFrame, batch_id: int, table_root: str, name: str | None = None) -> bool:
+def write_batch(df: DataFrame, batch_id: int, table_root: str, tag: str | None = None) -> bool:
     """Append the rows of micro-batch ``batch_id`` once, whatever the replays.
 
-    ``name`` overrides the folder name (by default derived from the id);
-    returns False when that batch was already committed.
+    Returns False when that batch was already committed.
     """
     spark = df.sparkSession
-    name = name or _batch_name(batch_id)
+    name = batch_name(batch_id, tag)
     if stage_complete(spark, table_root, name) is not None:
         return False
     write_stage(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), table_root, name)
     return True
 
 
-def batch_committed(spark: SparkSession, table_root: str, name: str) -> bool:
-    return stage_complete(spark, table_root, name) is not None
-
-
-def committed_batches(spark: SparkSession, table_root: str) -> list[str]:
-    """Folders of the committed batch attempts under ``table_root``.
-
-    The list is one path per micro-batch, bounded by the number of batches
-    the stream has run, not by the data.
-    """
+def _committed(spark: SparkSession, table_root: str, kind: str) -> list[tuple[int, str, str | None, str]]:
+    """(id, name, tag, committed folder) of each committed ``kind`` folder."""
     fs, jroot = _fs(spark, table_root)
     if not fs.exists(jroot):
         return []
-    folders = []
+    out = []
     for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch-"):
-            done = stage_complete(spark, table_root, name)
+        m = _NAME.match(status.getPath().getName())
+        if status.isDirectory() and m and m.group(1) == kind:
+            done = stage_complete(spark, table_root, m.group(0))
             if done is not None:
-                folders.append(done)
-    return sorted(folders)
+                out.append((int(m.group(2)), m.group(0), m.group(3), done))
+    return sorted(out)
+
+
+def committed_batches(spark: SparkSession, table_root: str) -> list[tuple[int, str, str | None, str]]:
+    """(id, name, tag, folder) of every committed batch, in id order.
+
+    One entry per micro-batch: the list is bounded by the batches run, not
+    by the data, and is read on the driver only as folder names.
+    """
+    return _committed(spark, table_root, "batch")
+
+
+def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
+    """(covered batch id, folder) of the newest committed snapshot, if any."""
+    snaps = _committed(spark, table_root, "snapshot")
+    return (snaps[-1][0], snaps[-1][3]) if snaps else None
+
+
+def batch_with_tag(spark: SparkSession, table_root: str, tag: str) -> bool:
+    return any(t == tag for _, _, t, _ in committed_batches(spark, table_root))
 
 
 def all_batches(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame | None:
-    folders = committed_batches(spark, table_root)
+    """The newest snapshot plus every committed batch after it."""
+    snap = latest_snapshot(spark, table_root)
+    covered = snap[0] if snap else -1
+    folders = ([snap[1]] if snap else []) + [
+        folder for bid, _, _, folder in committed_batches(spark, table_root) if bid > covered
+    ]
     if not folders:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
@@ -77,3 +102,20 @@ def current_rows(
     if rows is None:
         return spark.createDataFrame([], schema).select(*keys, *values)
     return latest_per_key(rows, keys, [BATCH_COL], values).select(*keys, *values)
+
+
+def compact(spark: SparkSession, table_root: str, keys: list[str], values: list[str], schema: str) -> int | None:
+    """Snapshot the current rows; returns the latest batch id it covers."""
+    batches = committed_batches(spark, table_root)
+    if not batches:
+        return None
+    last = batches[-1][0]
+    snap = latest_snapshot(spark, table_root)
+    if snap is not None and snap[0] >= last:
+        return snap[0]
+    rows = all_batches(spark, table_root, schema + f", {BATCH_COL} bigint").where(F.col(BATCH_COL) <= last)
+    current = latest_per_key(rows, keys, [BATCH_COL], values + [BATCH_COL])
+    name = f"snapshot-{last:012d}"
+    if stage_complete(spark, table_root, name) is None:
+        write_stage(current.select(*keys, *values, BATCH_COL), table_root, name)
+    return last

@@ -25,7 +25,10 @@ from tallyline.plans import feeds
 from tallyline.plans.taxi import latest_fuel_price, net_earnings
 from tallyline.sources.tables import TRIP_COLUMNS
 from tallyline.sources.text_files import number_lines
-from tallyline.streaming.changelog import all_batches, current_rows, write_batch
+from tallyline.streaming.changelog import all_batches, compact, current_rows, write_batch
+
+# Snapshot a kept table every this many micro-batches (see changelog.compact).
+COMPACT_EVERY = 50
 
 TRIP_SCHEMA = (
     "trip_id bigint, dropoff_day string, medallion string, hack_license string, "
@@ -62,6 +65,17 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _changelog_sink(table_root: str, keys: list[str], values: list[str], schema: str, compact_every: int | None):
+    """foreachBatch function: write the batch once, snapshot every ``compact_every``."""
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, batch_id, table_root)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(df.sparkSession, table_root, keys, values, schema)
+
+    return sink
+
+
 def _start_update(
     agg: DataFrame, checkpoint: str, sink, name: str | None = None
 ) -> StreamingQuery:
@@ -89,10 +103,16 @@ def streaming_daily_totals(trips: DataFrame) -> DataFrame:
 
 
 def start_daily_totals(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     totals = streaming_daily_totals(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
-    return _start_update(totals, checkpoint, lambda df, bid: write_batch(df, bid, table_root))
+    sink = _changelog_sink(table_root, ["day"], ["distance", "earnings"], TOTALS_SCHEMA, compact_every)
+    return _start_update(totals, checkpoint, sink)
 
 
 def current_daily_totals(spark: SparkSession, table_root: str) -> DataFrame:
@@ -115,10 +135,16 @@ def streaming_token_frequency(draws: DataFrame) -> DataFrame:
 
 
 def start_token_frequency(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     counts = streaming_token_frequency(read_landing(spark, source, DRAW_SCHEMA, max_files_per_trigger))
-    return _start_update(counts, checkpoint, lambda df, bid: write_batch(df, bid, table_root))
+    sink = _changelog_sink(table_root, ["token"], ["freq"], TOKEN_SCHEMA, compact_every)
+    return _start_update(counts, checkpoint, sink)
 
 
 def current_token_frequency(spark: SparkSession, table_root: str) -> DataFrame:
@@ -140,6 +166,7 @@ def start_net_earnings(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running daily totals joined, batch by batch, to the fixed fuel prices.
 
@@ -154,7 +181,7 @@ def start_net_earnings(
         net = joined.select(
             "day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
         )
-        write_batch(net, batch_id, table_root)
+        _changelog_sink(table_root, ["day"], ["net"], NET_SCHEMA, compact_every)(net, batch_id)
 
     return _start_update(totals, checkpoint, sink)
 
@@ -190,10 +217,16 @@ def streaming_trip_versions(trips: DataFrame) -> DataFrame:
 
 
 def start_trip_versions(
-    spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     versions = streaming_trip_versions(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
-    return _start_update(versions, checkpoint, lambda df, bid: write_batch(df, bid, table_root))
+    sink = _changelog_sink(table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA, compact_every)
+    return _start_update(versions, checkpoint, sink)
 
 
 def current_trip_versions(spark: SparkSession, table_root: str) -> DataFrame:

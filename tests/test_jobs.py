@@ -23,19 +23,19 @@ def text_lines(folder):
     return out
 
 
-def test_lottery_top5_job_writes_stage_and_lines(spark, scratch):
-    top = jobs.lottery_top5_job(draws_df(spark, DRAWS), scratch)
+def test_lottery_top_numbers_job_writes_stage_and_lines(spark, scratch):
+    top = jobs.lottery_top_numbers_job(draws_df(spark, DRAWS), scratch)
     assert [tuple(r) for r in top.orderBy("rank").collect()][0] == (1, 5, 6)
     assert text_lines(os.path.join(scratch, "top5")) == ["5\t6", "9\t5", "45\t4", "12\t3", "33\t2"]
     counter = sinks.read_stage(spark, scratch, "counter")
     assert counter.count() == 15
     with pytest.raises(FileExistsError):
-        jobs.lottery_top5_job(draws_df(spark, DRAWS), scratch)
+        jobs.lottery_top_numbers_job(draws_df(spark, DRAWS), scratch)
 
 
-def test_lottery_top5_job_fails_on_non_integer_token(spark, scratch):
+def test_lottery_top_numbers_job_fails_on_non_integer_token(spark, scratch):
     with pytest.raises(Exception):
-        jobs.lottery_top5_job(draws_df(spark, ["05 99999999999"]), scratch)
+        jobs.lottery_top_numbers_job(draws_df(spark, ["05 99999999999"]), scratch)
     assert not os.path.exists(os.path.join(scratch, "top5"))
 
 

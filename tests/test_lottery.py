@@ -10,6 +10,7 @@ import pytest
 
 from tallyline.plans import lottery
 
+# Draw results made up for the tests.
 DRAWS = [
     "05 09 45 12 33",
     "05 09 45 12 07",

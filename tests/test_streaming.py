@@ -14,6 +14,7 @@ from tallyline.streaming import queries as S
 from test_taxi import TRIP_SCHEMA
 
 
+# Trip rows made up for the tests: repeated trip ids, null days and null distances.
 def trip_rows(n, start=0):
     t = datetime.datetime(2016, 1, 1)
     return [
@@ -148,3 +149,29 @@ def test_trip_file_ingest_reads_each_file_once(spark, scratch):
     assert [(r.file_name, r.line_no, r.reason) for r in S.quarantined_trip_lines(spark, bad).collect()] == [
         ("trips/a.csv", 2, "short")
     ]
+
+
+def test_compacted_stream_reads_the_same_rows(spark, scratch):
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    rows = trip_rows(60)
+    for i in range(3):
+        land(spark, rows[i * 20 : (i + 1) * 20], os.path.join(landing, f"part-{i}"))
+        S.run_daily_totals(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=1)
+    snap = changelog.latest_snapshot(spark, table)
+    assert snap is not None
+    got = S.current_daily_totals(spark, table)
+    batch = taxi.daily_totals(spark.createDataFrame(rows, TRIP_SCHEMA))
+    assert sorted_rows(got) == sorted_rows(batch)
+    last = changelog.compact(spark, table, ["day"], ["distance", "earnings"], S.TOTALS_SCHEMA)
+    assert last == changelog.committed_batches(spark, table)[-1][0]
+    assert sorted_rows(S.current_daily_totals(spark, table)) == sorted_rows(batch)
+
+
+def test_compacted_upsert_table_keeps_versions(spark, scratch):
+    rows = trip_rows(45)
+    root = os.path.join(scratch, "t")
+    for i in range(3):
+        upserts.upsert_trips(spark.createDataFrame(rows[i * 15 : (i + 1) * 15], TRIP_SCHEMA), root, compact_every=1)
+    assert changelog.latest_snapshot(spark, root) is not None
+    expected = sorted_rows(taxi.latest_trip_versions(spark.createDataFrame(rows, TRIP_SCHEMA)))
+    assert sorted_rows(upserts.current_trips(spark, root)) == expected

@@ -35,6 +35,7 @@ def fuel_df(spark, rows):
     return spark.createDataFrame(full, FUEL_SCHEMA)
 
 
+# Trips and fuel reports made up for the tests.
 GOLDEN_TRIPS = [
     ("2016-01-04", "A", 10.65, 30.0),
     ("2016-01-04", "B", 10.65, 20.0),
