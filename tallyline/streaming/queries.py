@@ -15,6 +15,8 @@ watermarked report, which closes each day after an event-time delay.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -76,8 +78,28 @@ def _changelog_sink(table_root: str, keys: list[str], values: list[str], schema:
     return sink
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions.
+
+    A stateful query fixes its partition count in its checkpoint when it
+    first starts (later starts keep it), so the session setting is changed
+    only around ``start()`` and restored afterwards.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start_update(
-    agg: DataFrame, checkpoint: str, sink, name: str | None = None
+    agg: DataFrame, checkpoint: str, sink, partitions: int | None = None
 ) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("update")
@@ -85,9 +107,8 @@ def _start_update(
         .foreachBatch(sink)
         .trigger(availableNow=True)
     )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    with state_partitions(agg.sparkSession, partitions):
+        return writer.start()
 
 
 # ------------------------------------------------------------- daily totals
@@ -109,10 +130,11 @@ def start_daily_totals(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = COMPACT_EVERY,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     totals = streaming_daily_totals(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
     sink = _changelog_sink(table_root, ["day"], ["distance", "earnings"], TOTALS_SCHEMA, compact_every)
-    return _start_update(totals, checkpoint, sink)
+    return _start_update(totals, checkpoint, sink, partitions)
 
 
 def current_daily_totals(spark: SparkSession, table_root: str) -> DataFrame:
@@ -141,10 +163,11 @@ def start_token_frequency(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = COMPACT_EVERY,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     counts = streaming_token_frequency(read_landing(spark, source, DRAW_SCHEMA, max_files_per_trigger))
     sink = _changelog_sink(table_root, ["token"], ["freq"], TOKEN_SCHEMA, compact_every)
-    return _start_update(counts, checkpoint, sink)
+    return _start_update(counts, checkpoint, sink, partitions)
 
 
 def current_token_frequency(spark: SparkSession, table_root: str) -> DataFrame:
@@ -167,6 +190,7 @@ def start_net_earnings(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = COMPACT_EVERY,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running daily totals joined, batch by batch, to the fixed fuel prices.
 
@@ -183,7 +207,7 @@ def start_net_earnings(
         )
         _changelog_sink(table_root, ["day"], ["net"], NET_SCHEMA, compact_every)(net, batch_id)
 
-    return _start_update(totals, checkpoint, sink)
+    return _start_update(totals, checkpoint, sink, partitions)
 
 
 def current_net_earnings(spark: SparkSession, table_root: str) -> DataFrame:
@@ -223,10 +247,11 @@ def start_trip_versions(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     compact_every: int | None = COMPACT_EVERY,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     versions = streaming_trip_versions(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
     sink = _changelog_sink(table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA, compact_every)
-    return _start_update(versions, checkpoint, sink)
+    return _start_update(versions, checkpoint, sink, partitions)
 
 
 def current_trip_versions(spark: SparkSession, table_root: str) -> DataFrame:
@@ -270,16 +295,18 @@ def start_watermarked_totals(
     checkpoint: str,
     delay: str = "3 days",
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append closed days to a Parquet table (Spark's exactly-once file sink)."""
     totals = watermarked_daily_totals(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger), delay)
-    return (
+    writer = (
         totals.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(table_path)
     )
+    with state_partitions(spark, partitions):
+        return writer.start(table_path)
 
 
 def run_watermarked_totals(spark: SparkSession, source: str, table_path: str, checkpoint: str, **kw) -> DataFrame:
