@@ -222,6 +222,15 @@ def _lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return feed_lines(read_table(spark, root, "source_lines", ["file_name", "line_no", "feed", "line"]), feed)
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, fields): every cleaned line split at every comma."""
+    return _split(lines).select("file_name", "line_no", F.col("_f").alias("fields"))
+
+
+def query_split_trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    return split_lines(_lines(spark, root, "trips"))
+
+
 def query_load_trip_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_feed(_lines(spark, root, "trips"), "trips")[0]
 
@@ -277,6 +286,9 @@ judged AS (
     ELSE 'good' END AS outcome
   FROM split)"""
 
+SPLIT_TRIP_LINES_SQL = f"""WITH {_JUDGED_SQL}
+SELECT file_name, line_no, f AS fields FROM judged WHERE feed = 'trips'"""
+
 VALIDATION_SUMMARY_SQL = f"""WITH {_JUDGED_SQL}
 SELECT file_name, feed, outcome, count(*) AS lines FROM judged GROUP BY file_name, feed, outcome"""
 

@@ -185,6 +185,11 @@ def tagged_day_union(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     )
 
 
+def tagged_rows(trips: DataFrame, fuel: DataFrame, source: str) -> DataFrame:
+    """The rows of ``tagged_day_union`` whose tag is exactly ``source``."""
+    return tagged_day_union(trips, fuel).where(F.col("source") == F.lit(source))
+
+
 def days_by_measures(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(day, distance, earnings, price, position) ordered by the measures."""
     rows = daily_totals_with_price(trips, fuel).select(
@@ -298,6 +303,10 @@ def query_tagged_day_union(spark: SparkSession, root: str) -> DataFrame:
     return tagged_day_union(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
+def query_taxi_tagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    return tagged_rows(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root), "taxi")
+
+
 def query_days_by_measures(spark: SparkSession, root: str) -> DataFrame:
     return days_by_measures(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
@@ -410,6 +419,9 @@ UNION ALL
 SELECT price_day AS day, 'fuel' AS source, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), buffalo
 FROM fuel_prices"""
 
+TAXI_TAGGED_ROWS_SQL = f"""WITH {_TOTALS_SQL}
+SELECT day, 'taxi' AS source, distance, earnings, CAST(NULL AS DOUBLE) AS price FROM totals"""
+
 LATEST_TRIP_VERSIONS_SQL = """SELECT trip_id, dropoff_day, medallion, hack_license, pickup_at, dropoff_at,
        distance, earnings, payment_type, received_at, versions
 FROM (SELECT *, count(*) OVER (PARTITION BY trip_id) AS versions,
