@@ -24,10 +24,13 @@ def tokenize(text: Column | str) -> Column:
 def token_number(token: Column | str) -> Column:
     """A digit token read as a base-10 ``int``: ``"05"`` and ``"5"`` both give 5.
 
-    Under ANSI mode (Spark's default) a token that is not a 32-bit integer
-    fails the query instead of turning into null.
+    A token that is not a 32-bit integer fails the query (``raise_error``)
+    instead of turning into null, whatever the session's ANSI setting.
     """
-    return _col(token).cast("int")
+    c = _col(token)
+    value = c.try_cast("int")
+    bad = F.raise_error(F.concat(F.lit("token is not a 32-bit integer: "), c))
+    return F.when(c.isNotNull() & value.isNull(), bad.cast("int")).otherwise(value)
 
 
 def _col(c: Column | str) -> Column:

@@ -168,7 +168,7 @@ def fuel_days_without_trips(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(day, reports): fuel days whose exact text matches no trip day."""
     reports = count_by(fuel.select(F.col("price_day").alias("day")), "day", "reports")
     days = trip_days(trips).distinct()
-    return reports.join(days, "day", "left_anti")
+    return lookup_join(reports, days, "day", how="left_anti")
 
 
 def tagged_day_union(trips: DataFrame, fuel: DataFrame) -> DataFrame:

@@ -106,3 +106,14 @@ def test_join_fields_renders_doubles_like_the_jvm_and_keeps_null_fields(spark):
     got = [r[0] for r in df.select(join_fields(",", "k", "a", "b")).collect()]
     assert got == ["d,50.0,1.0E7", "e,21.3,", "f,-10.0,9.0E-4"]
     assert df.select(F.size(F.split(join_fields(",", "k", "a", "b"), ","))).first()[0] == 3
+
+
+def test_token_number_fails_without_ansi_mode_too(spark):
+    big = spark.createDataFrame([("12345678901",), ("x",)], "t string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for row in ("12345678901", "x"):
+            with pytest.raises(Exception, match="32-bit integer"):
+                big.where(F.col("t") == row).select(token_number("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
