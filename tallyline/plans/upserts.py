@@ -53,18 +53,21 @@ def upsert_trips(updates: DataFrame, table_root: str, compact_every: int | None
     if batch_with_tag(spark, table_root, fingerprint):
         return current_trips(spark, table_root)
     incoming = latest_trip_versions(records)
-    existing = current_trips(spark, table_root).join(
-        incoming.select("trip_id"), "trip_id", "left_semi"
-    )
-    order = F.struct(F.col("received_at").alias("_o"), *[F.col(c).alias(c) for c in TRIP_COLUMNS])
-    merged = (
-        existing.unionByName(incoming)
-        .groupBy("trip_id")
-        .agg(F.max(order).alias("_best"), F.sum("versions").alias("versions"))
-        .select(*[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS], "versions")
-    )
     batches = committed_batches(spark, table_root)
     seq = batches[-1][0] + 1 if batches else 0
+    if batches:
+        existing = current_trips(spark, table_root).join(
+            incoming.select("trip_id"), "trip_id", "left_semi"
+        )
+        order = F.struct(F.col("received_at").alias("_o"), *[F.col(c).alias(c) for c in TRIP_COLUMNS])
+        merged = (
+            existing.unionByName(incoming)
+            .groupBy("trip_id")
+            .agg(F.max(order).alias("_best"), F.sum("versions").alias("versions"))
+            .select(*[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS], "versions")
+        )
+    else:
+        merged = incoming
     write_batch(merged, seq, table_root, tag=fingerprint)
     if compact_every and seq > 0 and seq % compact_every == 0:
         compact(spark, table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA)

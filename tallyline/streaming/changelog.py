@@ -81,13 +81,18 @@ def batch_with_tag(spark: SparkSession, table_root: str, tag: str) -> bool:
     return any(t == tag for _, _, t, _ in committed_batches(spark, table_root))
 
 
-def all_batches(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame | None:
-    """The newest snapshot plus every committed batch after it."""
+def live_folders(spark: SparkSession, table_root: str) -> list[str]:
+    """Folders a reader needs: the newest snapshot and the batches after it."""
     snap = latest_snapshot(spark, table_root)
     covered = snap[0] if snap else -1
-    folders = ([snap[1]] if snap else []) + [
+    return ([snap[1]] if snap else []) + [
         folder for bid, _, _, folder in committed_batches(spark, table_root) if bid > covered
     ]
+
+
+def all_batches(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame | None:
+    """The newest snapshot plus every committed batch after it."""
+    folders = live_folders(spark, table_root)
     if not folders:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
@@ -97,10 +102,17 @@ def all_batches(spark: SparkSession, table_root: str, schema: str | None = None)
 def current_rows(
     spark: SparkSession, table_root: str, keys: list[str], values: list[str], schema: str
 ) -> DataFrame:
-    """Per key, the ``values`` written by the latest batch (empty if none)."""
-    rows = all_batches(spark, table_root, schema + f", {BATCH_COL} bigint")
-    if rows is None:
+    """Per key, the ``values`` written by the latest batch (empty if none).
+
+    Each batch and snapshot holds one row per key, so a table made of a
+    single folder is read as it is, without an aggregation.
+    """
+    folders = live_folders(spark, table_root)
+    if not folders:
         return spark.createDataFrame([], schema).select(*keys, *values)
+    rows = spark.read.schema(schema + f", {BATCH_COL} bigint").parquet(*folders)
+    if len(folders) == 1:
+        return rows.select(*keys, *values)
     return latest_per_key(rows, keys, [BATCH_COL], values).select(*keys, *values)
 
 
