@@ -24,7 +24,7 @@ from tallyline.functions.dates import normalized_day
 from tallyline.functions.render import join_fields
 from tallyline.operators.aggregate import count_by, sum_by
 from tallyline.operators.joins import complete, latest_per_key, lookup_join
-from tallyline.operators.ranking import top_k, with_position
+from tallyline.operators.ranking import top_k, top_k_per_group, with_position
 from tallyline.operators.sketches import approx_distinct
 from tallyline.operators.union import union_tagged
 from tallyline.sources.tables import TRIP_COLUMNS, read_table
@@ -212,6 +212,28 @@ def daily_total_lines(trips: DataFrame) -> DataFrame:
     return with_position(lines, [F.asc("day")], "position").select("position", "day", "line")
 
 
+def medallion_top_days(trips: DataFrame, k: int = 5) -> DataFrame:
+    """(medallion, rank, day, earnings): each taxi's ``k`` highest-earning days.
+
+    Days with null earnings are left out; ties go to the earlier day text.
+    The per-taxi totals come first, so a busy taxi holds one row per day;
+    the per-taxi limit is applied before the shuffle (``WindowGroupLimit``).
+    """
+    totals = medallion_daily_totals(trips).where(F.col("earnings").isNotNull())
+    best = top_k_per_group(totals, ["medallion"], [F.desc("earnings"), F.asc("day")], k)
+    return best.select("medallion", F.col("rank").cast("int"), "day", "earnings")
+
+
+def payment_type_totals(trips: DataFrame) -> DataFrame:
+    """(payment_type, trips, distance, earnings) per upper-cased payment code.
+
+    Codes arrive in mixed case (``crd`` and ``CRD``); surrounding spaces are
+    removed and the code upper-cased.  Null codes form their own row.
+    """
+    rows = trips.select(F.upper(F.trim("payment_type")).alias("payment_type"), *MEASURES)
+    return sum_by(rows, "payment_type", MEASURES, count_col="trips")
+
+
 def latest_trip_versions(trips: DataFrame) -> DataFrame:
     """One current row per trip_id with its version count.
 
@@ -315,6 +337,14 @@ def query_daily_total_lines(spark: SparkSession, root: str) -> DataFrame:
     return daily_total_lines(_trips(spark, root, _DAY_MEASURES))
 
 
+def query_medallion_top_days(spark: SparkSession, root: str) -> DataFrame:
+    return medallion_top_days(_trips(spark, root, ["medallion"] + _DAY_MEASURES))
+
+
+def query_payment_type_totals(spark: SparkSession, root: str) -> DataFrame:
+    return payment_type_totals(_trips(spark, root, ["payment_type", "distance", "earnings"]))
+
+
 def query_latest_trip_versions(spark: SparkSession, root: str) -> DataFrame:
     return latest_trip_versions(_trips(spark, root, TRIP_COLUMNS))
 
@@ -438,3 +468,14 @@ rows AS (SELECT day, round(distance, 2) AS distance, round(earnings, 2) AS earni
 SELECT day, distance, earnings, price,
        CAST(row_number() OVER (ORDER BY distance, earnings, price, day) AS INTEGER) AS position
 FROM rows"""
+
+MEDALLION_TOP_DAYS_SQL = """SELECT medallion, CAST(rank AS INTEGER) AS rank, day, earnings FROM (
+  SELECT medallion, day, earnings,
+         row_number() OVER (PARTITION BY medallion ORDER BY earnings DESC, day) AS rank
+  FROM (SELECT medallion, dropoff_day AS day, sum(earnings) AS earnings FROM taxi_trips
+        WHERE dropoff_day IS NOT NULL GROUP BY medallion, dropoff_day)
+  WHERE earnings IS NOT NULL) WHERE rank <= 5"""
+
+PAYMENT_TYPE_TOTALS_SQL = """SELECT upper(trim(payment_type, ' ')) AS payment_type, count(*) AS trips,
+       sum(distance) AS distance, sum(earnings) AS earnings
+FROM taxi_trips GROUP BY upper(trim(payment_type, ' '))"""

@@ -202,3 +202,14 @@ def test_empty_input_gives_empty_results_with_schema(spark):
         (taxi.days_by_measures(trips, fuel), ["day", "distance", "earnings", "price", "position"]),
     ]:
         assert df.columns == cols and df.count() == 0
+
+
+def test_medallion_top_days_and_payment_codes(spark):
+    rows = [(f"2016-01-{d:02d}", "A", 1.0, float(d)) for d in range(1, 9)] + [("2016-01-01", "B", 1.0, None)]
+    top = taxi.medallion_top_days(trips_df(spark, rows)).orderBy("medallion", "rank").collect()
+    assert [(r.medallion, r.rank, r.day) for r in top] == [("A", i + 1, f"2016-01-{8 - i:02d}") for i in range(5)]
+    pay = spark.createDataFrame(
+        [(1, "d", "M", None, None, None, 1.0, 1.0, code, T0) for code in ["crd", "CRD", " Csh", None]], TRIP_SCHEMA
+    )
+    got = {r.payment_type: r.trips for r in taxi.payment_type_totals(pay).collect()}
+    assert got == {"CRD": 2, "CSH": 1, None: 1}
