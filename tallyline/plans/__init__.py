@@ -1,0 +1,2 @@
+"""The reports: lottery token counts, taxi totals and net earnings, delivered-file
+parsing, writing jobs and the current-trip upsert table."""

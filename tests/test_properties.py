@@ -45,3 +45,40 @@ def test_positions_are_a_python_sort(spark, rows, parts):
     expected = sorted(rows or [(0, "")], key=lambda r: (-r[0], r[1].encode()))
     assert [(r.k, r.s) for r in sorted(got, key=lambda r: r.position)] == expected
     assert sorted(r.position for r in got) == list(range(1, len(expected) + 1))
+
+
+PIECES = st.sampled_from(
+    ["", ",", "1", "12.5", " 3 ", "-2", "1e3", "N/A", "$4", "a", '"x', 'y"', "\t", " ", "05 9", "1234567890", "\ufeff", "\r"]
+)
+
+
+def python_outcome(feed, line):
+    """The line rules restated in plain Python, for comparison."""
+    text = line[1:] if line.startswith("\ufeff") else line
+    text = text[:-1] if text.endswith("\r") else text
+    fields = text.split(",")
+    need = {"trips": 8, "fuel": 5, "draws": 2}[feed]
+    decimal = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+    if text == "":
+        return "blank"
+    if len(fields) < need:
+        return "short"
+    if feed == "trips":
+        ok = all(decimal.fullmatch(fields[i].strip(" ")) for i in (6, 7))
+    elif feed == "fuel":
+        ok = bool(decimal.fullmatch(fields[4].strip(" ")))
+    else:
+        ok = all(re.fullmatch(r"[0-9]{1,9}", t) for t in re.findall(r"[^ \t\n\r\f]+", fields[1]))
+    return "good" if ok else "bad_value"
+
+
+@SLOW
+@given(st.lists(st.lists(PIECES, max_size=12).map("".join), min_size=1, max_size=15))
+def test_line_outcomes_match_python_rules(spark, lines):
+    from tallyline.plans import feeds
+
+    rows = [(f"{feed}/f.csv", i, feed, line) for feed in ("trips", "fuel", "draws") for i, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, feed string, line string")
+    got = {(r.feed, r.line_no): r.outcome for r in feeds.judged_all_feeds(df).collect()}
+    expected = {(feed, i): python_outcome(feed, line) for (_, i, feed, line) in rows}
+    assert got == expected
