@@ -48,3 +48,23 @@ def test_daily_total_lines_match_python_rendering(spark, folder):
     ordered = sorted(got, key=lambda r: r.position)
     assert [r.position for r in ordered] == list(range(1, len(got) + 1))
     assert [r.day.encode() for r in ordered] == sorted(r.day.encode() for r in got)
+
+
+def test_written_totals_round_trip(spark, sf001):
+    from tallyline.plans import jobs
+
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW taxi_trips AS SELECT * FROM read_parquet('{sf001}/taxi_trips.parquet')")
+    totals = con.execute(taxi.DAILY_TOTALS_SQL).fetchall()
+    lines = {r.line for r in jobs.query_written_total_lines(spark, sf001).collect()}
+    assert len(lines) == len(totals)
+    parsed = {}
+    for line in lines:
+        day, dist, earn = line.rsplit(",", 2)
+        parsed[day] = (float(dist) if dist else None, float(earn) if earn else None)
+    for day, dist, earn in totals:
+        got = parsed[day]
+        for g, e in zip(got, (dist, earn)):
+            assert (g is None and e is None) or abs(g - e) <= 1e-9 * max(1.0, abs(e))
