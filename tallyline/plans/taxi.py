@@ -167,8 +167,11 @@ def days_without_fuel_price(trips: DataFrame, fuel: DataFrame) -> DataFrame:
 def fuel_days_without_trips(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(day, reports): fuel days whose exact text matches no trip day."""
     reports = count_by(fuel.select(F.col("price_day").alias("day")), "day", "reports")
-    days = trip_days(trips).distinct()
-    return lookup_join(reports, days, "day", how="left_anti")
+    # The fuel days are few and fixed: keep the trip rows whose day is a fuel
+    # day (checked broadcast), so only matched days, at most one row per
+    # fuel day after the partial distinct, ever leave the trip scan.
+    matched = lookup_join(trip_days(trips), reports.select("day"), "day", how="left_semi").distinct()
+    return lookup_join(reports, matched, "day", how="left_anti")
 
 
 def tagged_day_union(trips: DataFrame, fuel: DataFrame) -> DataFrame:
