@@ -14,8 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job of this library expects.  AQE re-plans joins and coalesces
-# partitions from runtime sizes and splits skewed join partitions.
+# partitions from runtime sizes and splits skewed join partitions.  The
+# RocksDB state store keeps large streaming state (one entry per trip in the
+# trip-version stream) off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
