@@ -44,9 +44,6 @@ MIN_FIELDS = {"trips": 8, "fuel": 5, "draws": 2}
 # quantifiers keep the match linear on long lines.
 DIGIT_TOKENS_ONLY = r"\A[ \t\n\r\f]*+(?:[0-9]{1,9}+(?:[ \t\n\r\f]++|\z))*+\z"
 
-QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
-
-
 def _split(lines: DataFrame) -> DataFrame:
     cleaned = clean_line("line")
     return lines.select("file_name", "line_no", "line", cleaned.alias("_clean")).withColumn(

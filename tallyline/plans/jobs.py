@@ -122,9 +122,9 @@ def resumable_net_earnings_job(trips: DataFrame, fuel: DataFrame, out_root: str)
 # ------------------------------------------------------------ delivered files
 
 
-def _feed_files(spark: SparkSession, files_path: str, feed: str) -> DataFrame:
-    lines = read_text_lines(spark, files_path)
-    return lines.select("file_name", "line_no", "line")
+def _feed_files(spark: SparkSession, files_path: str) -> DataFrame:
+    """Numbered lines of the delivered files of one feed under ``files_path``."""
+    return read_text_lines(spark, files_path).select("file_name", "line_no", "line")
 
 
 def _write_quarantine(judged: DataFrame, out_root: str, feed: str) -> None:
@@ -134,7 +134,7 @@ def _write_quarantine(judged: DataFrame, out_root: str, feed: str) -> None:
 def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_root: str) -> DataFrame:
     """Parse one feed's delivered files into ``typed/<feed>`` and ``quarantine/<feed>``."""
     _refuse_existing(spark, _out(out_root, f"typed/{feed}"), _out(out_root, f"quarantine/{feed}"))
-    judged = feeds.judged_lines(_feed_files(spark, files_path, feed), feed)
+    judged = feeds.judged_lines(_feed_files(spark, files_path), feed)
     _write_quarantine(judged, out_root, feed)
     feeds.TYPED[feed](judged).write.mode("errorifexists").parquet(_out(out_root, f"typed/{feed}"))
     return spark.read.parquet(_out(out_root, f"typed/{feed}"))
@@ -143,7 +143,7 @@ def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_roo
 def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: str, k: int = 5) -> DataFrame:
     """Top-k numbers of the good draw lines; bad lines quarantined; ``top5/`` lines."""
     _refuse_existing(spark, _out(out_root, "top5"))
-    lines = _feed_files(spark, files_path, "draws")
+    lines = _feed_files(spark, files_path)
     _write_quarantine(feeds.judged_lines(lines, "draws"), out_root, "draws")
     top = feeds.draw_file_top_numbers(lines, k)
     write_stage(top, out_root, "top")
@@ -155,7 +155,7 @@ def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: s
 def trip_files_daily_totals_job(spark: SparkSession, files_path: str, out_root: str) -> DataFrame:
     """Daily totals of the good trip lines; bad lines quarantined; ``totals/`` lines."""
     _refuse_existing(spark, _out(out_root, "totals"))
-    lines = _feed_files(spark, files_path, "trips")
+    lines = _feed_files(spark, files_path)
     _write_quarantine(feeds.judged_lines(lines, "trips"), out_root, "trips")
     write_stage(feeds.trip_file_totals(lines), out_root, "aggregate")
     totals = read_stage(spark, out_root, "aggregate")
@@ -168,8 +168,8 @@ def trip_fuel_files_net_earnings_job(
 ) -> DataFrame:
     """Net earnings per day from trip and fuel files; both feeds quarantined."""
     _refuse_existing(spark, _out(out_root, "join"))
-    trip_lines = _feed_files(spark, trip_files, "trips")
-    fuel_lines = _feed_files(spark, fuel_files, "fuel")
+    trip_lines = _feed_files(spark, trip_files)
+    fuel_lines = _feed_files(spark, fuel_files)
     _write_quarantine(feeds.judged_lines(trip_lines, "trips"), out_root, "trips")
     _write_quarantine(feeds.judged_lines(fuel_lines, "fuel"), out_root, "fuel")
     write_stage(feeds.trip_file_totals(trip_lines), out_root, "aggregate")
