@@ -38,6 +38,7 @@ def _out(root: str, name: str) -> str:
 
 
 def _refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail before any work when an output or stage path of the job exists."""
     for p in paths:
         if path_exists(spark, p):
             raise FileExistsError(f"[PATH_ALREADY_EXISTS] output path {p} already exists")
@@ -53,7 +54,7 @@ def lottery_top_numbers_job(draws: DataFrame, out_root: str, k: int = lottery.TO
     is not a 32-bit integer fails the job (under ANSI mode).
     """
     spark = draws.sparkSession
-    _refuse_existing(spark, _out(out_root, "top5"))
+    _refuse_existing(spark, _out(out_root, "top5"), _out(out_root, "counter"))
     write_stage(lottery.token_frequency(draws), out_root, "counter")
     counts = read_stage(spark, out_root, "counter")
     top = top_k(lottery.with_number(counts), lottery.freq_order(), k).select(
@@ -67,7 +68,7 @@ def lottery_top_numbers_job(draws: DataFrame, out_root: str, k: int = lottery.TO
 def token_frequency_job(draws: DataFrame, out_root: str) -> DataFrame:
     """Write ``token<TAB>freq`` lines of all token counts to ``counts/``."""
     spark = draws.sparkSession
-    _refuse_existing(spark, _out(out_root, "counts"))
+    _refuse_existing(spark, _out(out_root, "counts"), _out(out_root, "counter"))
     write_stage(lottery.token_frequency(draws), out_root, "counter")
     counts = read_stage(spark, out_root, "counter")
     write_lines(counts.select(join_fields("\t", "token", "freq").alias("line")), _out(out_root, "counts"))
@@ -80,7 +81,7 @@ def token_frequency_job(draws: DataFrame, out_root: str) -> DataFrame:
 def taxi_daily_totals_job(trips: DataFrame, out_root: str) -> DataFrame:
     """Write ``day,distance,earnings`` lines (unrounded totals) to ``totals/``."""
     spark = trips.sparkSession
-    _refuse_existing(spark, _out(out_root, "totals"))
+    _refuse_existing(spark, _out(out_root, "totals"), _out(out_root, "aggregate"))
     write_stage(taxi.daily_totals(trips), out_root, "aggregate")
     totals = read_stage(spark, out_root, "aggregate")
     lines = totals.select(join_fields(",", "day", "distance", "earnings").alias("line"))
@@ -91,7 +92,7 @@ def taxi_daily_totals_job(trips: DataFrame, out_root: str) -> DataFrame:
 def taxi_net_earnings_job(trips: DataFrame, fuel: DataFrame, out_root: str) -> DataFrame:
     """Daily totals as stage ``aggregate``, then ``day,net`` lines in ``join/``."""
     spark = trips.sparkSession
-    _refuse_existing(spark, _out(out_root, "join"))
+    _refuse_existing(spark, *(_out(out_root, p) for p in ("join", "aggregate", "net")))
     write_stage(taxi.daily_totals(trips), out_root, "aggregate")
     totals = read_stage(spark, out_root, "aggregate")
     net = taxi.net_from_totals(totals, taxi.latest_fuel_price(fuel).select("day", "price"))
@@ -142,7 +143,7 @@ def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_roo
 
 def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: str, k: int = 5) -> DataFrame:
     """Top-k numbers of the good draw lines; bad lines quarantined; ``top5/`` lines."""
-    _refuse_existing(spark, _out(out_root, "top5"))
+    _refuse_existing(spark, *(_out(out_root, p) for p in ("top5", "top", "quarantine/draws")))
     lines = _feed_files(spark, files_path)
     _write_quarantine(feeds.judged_lines(lines, "draws"), out_root, "draws")
     top = feeds.draw_file_top_numbers(lines, k)
@@ -154,7 +155,7 @@ def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: s
 
 def trip_files_daily_totals_job(spark: SparkSession, files_path: str, out_root: str) -> DataFrame:
     """Daily totals of the good trip lines; bad lines quarantined; ``totals/`` lines."""
-    _refuse_existing(spark, _out(out_root, "totals"))
+    _refuse_existing(spark, *(_out(out_root, p) for p in ("totals", "aggregate", "quarantine/trips")))
     lines = _feed_files(spark, files_path)
     _write_quarantine(feeds.judged_lines(lines, "trips"), out_root, "trips")
     write_stage(feeds.trip_file_totals(lines), out_root, "aggregate")
@@ -167,7 +168,8 @@ def trip_fuel_files_net_earnings_job(
     spark: SparkSession, trip_files: str, fuel_files: str, out_root: str
 ) -> DataFrame:
     """Net earnings per day from trip and fuel files; both feeds quarantined."""
-    _refuse_existing(spark, _out(out_root, "join"))
+    paths = ("join", "aggregate", "net", "quarantine/trips", "quarantine/fuel")
+    _refuse_existing(spark, *(_out(out_root, p) for p in paths))
     trip_lines = _feed_files(spark, trip_files)
     fuel_lines = _feed_files(spark, fuel_files)
     _write_quarantine(feeds.judged_lines(trip_lines, "trips"), out_root, "trips")

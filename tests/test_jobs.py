@@ -119,3 +119,10 @@ def test_sorted_sink_writes_lines_in_key_order(spark, scratch):
     sinks.write_lines(df.select("day", join_fields(",", "day", "v").alias("line")), os.path.join(scratch, "s"), order_by=["day"])
     lines = text_lines(os.path.join(scratch, "s"))
     assert lines == sorted(lines) and len(lines) == 7
+
+
+def test_jobs_refuse_a_root_holding_an_earlier_stage(spark, scratch):
+    sinks.write_stage(spark.createDataFrame([("05", 1)], "token string, freq bigint"), scratch, "counter")
+    with pytest.raises(FileExistsError):
+        jobs.lottery_top_numbers_job(draws_df(spark, DRAWS), scratch)
+    assert not os.path.exists(os.path.join(scratch, "top5"))
