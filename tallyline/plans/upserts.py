@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from tallyline.plans.taxi import latest_trip_versions
 from tallyline.sources.tables import TRIP_COLUMNS, read_table
 from tallyline.session import new_run_root
-from tallyline.streaming.changelog import batch_with_tag, committed_batches, compact, current_rows, write_batch
+from tallyline.operators.joins import latest_per_key, lookup_join
+from tallyline.streaming.changelog import (
+    BATCH_COL,
+    all_batches,
+    batch_with_tag,
+    committed_batches,
+    compact,
+    current_rows,
+    write_batch,
+)
 from tallyline.streaming.queries import VERSIONS_SCHEMA
 
 
@@ -56,9 +65,12 @@ def upsert_trips(updates: DataFrame, table_root: str, compact_every: int | None
     batches = committed_batches(spark, table_root)
     seq = batches[-1][0] + 1 if batches else 0
     if batches:
-        existing = current_trips(spark, table_root).join(
-            incoming.select("trip_id"), "trip_id", "left_semi"
-        )
+        # Only stored rows of the incoming trips are read into the merge: the
+        # raw changelog rows are cut to those trip ids before the per-trip
+        # aggregate, so an upsert costs the size of its batch plus a scan.
+        stored = all_batches(spark, table_root, VERSIONS_SCHEMA + f", {BATCH_COL} bigint")
+        touched = lookup_join(stored, incoming.select("trip_id"), "trip_id", how="left_semi")
+        existing = latest_per_key(touched, "trip_id", [BATCH_COL], TRIP_COLUMNS[1:] + ["versions"])
         order = F.struct(F.col("received_at").alias("_o"), *[F.col(c).alias(c) for c in TRIP_COLUMNS])
         merged = (
             existing.unionByName(incoming)
