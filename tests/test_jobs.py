@@ -126,3 +126,16 @@ def test_jobs_refuse_a_root_holding_an_earlier_stage(spark, scratch):
     with pytest.raises(FileExistsError):
         jobs.lottery_top_numbers_job(draws_df(spark, DRAWS), scratch)
     assert not os.path.exists(os.path.join(scratch, "top5"))
+
+
+def test_command_line_runs_a_job(spark, scratch, sf0001):
+    from tallyline import cli
+
+    out = os.path.join(scratch, "top5")
+    assert cli.main(["lottery-top5", "--tables", sf0001, "--out", out]) == 0
+    assert len(text_lines(os.path.join(out, "top5"))) == 5
+    net = os.path.join(scratch, "net")
+    assert cli.main(["net-earnings", "--tables", sf0001, "--out", net, "--resume"]) == 0
+    assert cli.main(["net-earnings", "--tables", sf0001, "--out", net, "--resume"]) == 0
+    with pytest.raises(FileExistsError):
+        cli.main(["net-earnings", "--tables", sf0001, "--out", net])
