@@ -24,35 +24,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _misra_gries(col: str, capacity: int):
+def _misra_gries(col: str, capacity: int, spare: int):
     def summarize(batches):
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
+        dropped: list = []
         for pdf in batches:
             counts = pdf[col].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
+                gone = summary.index[summary <= cut]
+                dropped = (dropped + list(gone[:spare]))[-spare:]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {col: summary.index.astype(object), "count_est": summary.to_numpy(dtype="int64")}
-        )
+        spares = [v for v in dict.fromkeys(dropped) if v not in summary.index]
+        items = list(summary.index) + spares
+        estimates = list(summary.to_numpy(dtype="int64")) + [0] * len(spares)
+        yield pd.DataFrame({col: pd.Series(items, dtype=object), "count_est": pd.Series(estimates, dtype="int64")})
 
     return summarize
 
 
-def frequent_items(df: DataFrame, col: str, capacity: int = 2000) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, capacity: int = 2000, spare: int = 16) -> DataFrame:
     """Lower-bound count estimates (``col``, ``count_est``) of frequent values.
 
     For every value, true - N/(capacity+1) <= count_est <= true; values not
-    listed have true count <= N/(capacity+1).  Nulls are not counted.
+    listed have true count <= N/(capacity+1).  Nulls are not counted.  Each
+    task also lists up to ``spare`` values it dropped, with estimate 0 (a
+    valid lower bound), so a top-k over the result has k candidates even when
+    every counter of a task was pruned (many values, all equally rare).
     """
     schema = T.StructType(
         [T.StructField(col, df.schema[col].dataType), T.StructField("count_est", T.LongType())]
     )
     partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(
-        _misra_gries(col, capacity), schema
+        _misra_gries(col, capacity, spare), schema
     )
     return partial.groupBy(col).agg(F.sum("count_est").alias("count_est"))
 

@@ -137,3 +137,14 @@ def test_approx_top_numbers_error_bound(spark):
     fifth = sorted(exact.values(), reverse=True)[4]
     must = {t for t, f in exact.items() if f > fifth + 2 * n / 51}
     assert must <= {r.token for r in got}
+
+
+def test_approx_top_numbers_keeps_five_rows_when_every_token_is_rare(spark):
+    # Made-up draws: 600 distinct tokens, each drawn once, more than the counters.
+    numbers = [" ".join(f"{100 + 3 * i + j}" for j in range(3)) for i in range(200)]
+    df = draws_df(spark, numbers).repartition(2)
+    got = lottery.approx_top_numbers(df, capacity=50).collect()
+    assert len(got) == 5
+    n = 600
+    for r in got:
+        assert 1 - n / 51 <= r.freq_est <= 1
