@@ -81,6 +81,18 @@ def latest_fuel_price(fuel: DataFrame) -> DataFrame:
     )
 
 
+def latest_fuel_price_by_date(fuel: DataFrame) -> DataFrame:
+    """(date, price): the Buffalo price of the latest report per calendar date.
+
+    Business days spelled ``YYYY-MM-DD``, ``MM/DD/YYYY`` or with a trailing
+    space read as one date; the latest ``reported_at`` (ties to the higher
+    ``report_id``) wins across all spellings, even when its price is null.
+    """
+    rows = fuel.select(normalized_day("price_day").alias("date"), "reported_at", "report_id", "buffalo")
+    latest = latest_per_key(rows.where(F.col("date").isNotNull()), "date", ["reported_at", "report_id"], ["buffalo"])
+    return latest.select("date", F.col("buffalo").alias("price"))
+
+
 def fuel_price_revisions(fuel: DataFrame) -> DataFrame:
     """(day, reports, low, high, latest) for days whose reports disagree."""
     fields = F.struct(
@@ -123,6 +135,19 @@ def net_from_totals(totals: DataFrame, prices: DataFrame) -> DataFrame:
     return joined.select("day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net"))
 
 
+def normalized_daily_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFrame:
+    """(date, net) per calendar date, with trip and fuel day spellings read as dates.
+
+    The exact-text net report drops a day whose trips and prices are spelled
+    differently; this one matches them by calendar date instead.
+    """
+    totals = daily_totals_normalized_days(trips)
+    joined = lookup_join(totals, latest_fuel_price_by_date(fuel), "date")
+    return joined.where(complete("distance", "earnings", "price")).select(
+        "date", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
+    )
+
+
 def top_net_earning_days(trips: DataFrame, fuel: DataFrame, k: int = 5) -> DataFrame:
     """(rank, day, net): the ``k`` days with the highest net earnings."""
     ranked = top_k(daily_net_earnings(trips, fuel), [F.desc("net"), F.asc("day")], k)
@@ -340,6 +365,10 @@ def query_daily_total_lines(spark: SparkSession, root: str) -> DataFrame:
     return daily_total_lines(_trips(spark, root, _DAY_MEASURES))
 
 
+def query_normalized_daily_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    return normalized_daily_net_earnings(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
+
+
 def query_medallion_top_days(spark: SparkSession, root: str) -> DataFrame:
     return medallion_top_days(_trips(spark, root, ["medallion"] + _DAY_MEASURES))
 
@@ -482,3 +511,23 @@ MEDALLION_TOP_DAYS_SQL = """SELECT medallion, CAST(rank AS INTEGER) AS rank, day
 PAYMENT_TYPE_TOTALS_SQL = """SELECT upper(trim(payment_type, ' ')) AS payment_type, count(*) AS trips,
        sum(distance) AS distance, sum(earnings) AS earnings
 FROM taxi_trips GROUP BY upper(trim(payment_type, ' '))"""
+
+_NORMALIZED = r"""CASE
+    WHEN regexp_full_match(trim({c}, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim({c}, ' '), '%Y-%m-%d')
+    WHEN regexp_full_match(trim({c}, ' '), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(trim({c}, ' '), '%m/%d/%Y')
+    WHEN regexp_full_match(trim({c}, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime(substr(trim({c}, ' '), 1, 10), '%Y-%m-%d')
+  END::DATE"""
+
+NORMALIZED_DAILY_NET_EARNINGS_SQL = f"""WITH totals AS (
+  SELECT {_NORMALIZED.format(c="dropoff_day")} AS date, sum(distance) AS distance, sum(earnings) AS earnings
+  FROM taxi_trips GROUP BY 1),
+prices AS (
+  SELECT date, price FROM (
+    SELECT {_NORMALIZED.format(c="price_day")} AS date, buffalo AS price,
+           row_number() OVER (PARTITION BY {_NORMALIZED.format(c="price_day")}
+                              ORDER BY reported_at DESC, report_id DESC) AS rn
+    FROM fuel_prices) WHERE rn = 1 AND date IS NOT NULL)
+SELECT date, earnings - price * (distance / CAST(21.3 AS DOUBLE)) AS net
+FROM totals JOIN prices USING (date)
+WHERE date IS NOT NULL AND distance IS NOT NULL AND earnings IS NOT NULL AND price IS NOT NULL"""

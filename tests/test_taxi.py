@@ -213,3 +213,11 @@ def test_medallion_top_days_and_payment_codes(spark):
     )
     got = {r.payment_type: r.trips for r in taxi.payment_type_totals(pay).collect()}
     assert got == {"CRD": 2, "CSH": 1, None: 1}
+
+
+def test_normalized_net_earnings_match_across_spellings(spark):
+    trips = trips_df(spark, [("2016-01-04", "A", 21.3, 50.0), (" 01/04/2016", "B", 21.3, 50.0), ("2016-01-05", "A", 1.0, 1.0)])
+    fuel = fuel_df(spark, [("01/04/2016", 2.0, 1, 0), ("2016-01-04 ", 3.0, 2, 5), ("2016-01-06", 1.0, 3, 0)])
+    got = {r.date: r.net for r in taxi.normalized_daily_net_earnings(trips, fuel).collect()}
+    assert got == {datetime.date(2016, 1, 4): pytest.approx(100.0 - 3.0 * 2)}
+    assert taxi.daily_net_earnings(trips, fuel).count() == 0
