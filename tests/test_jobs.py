@@ -139,3 +139,17 @@ def test_command_line_runs_a_job(spark, scratch, sf0001):
     assert cli.main(["net-earnings", "--tables", sf0001, "--out", net, "--resume"]) == 0
     with pytest.raises(FileExistsError):
         cli.main(["net-earnings", "--tables", sf0001, "--out", net])
+
+
+def test_resume_after_a_stop_while_writing_the_output(spark, scratch):
+    trips, fuel = trips_df(spark, GOLDEN_TRIPS), fuel_df(spark, GOLDEN_FUEL)
+    root = os.path.join(scratch, "r")
+    jobs.resumable_net_earnings_job(trips, fuel, root)
+    whole = sorted(text_lines(os.path.join(root, "join")))
+    # A stop while the output was written: a half-written scratch folder and no output.
+    os.rename(os.path.join(root, "join"), os.path.join(root, "join.writing-stopped"))
+    with open(os.path.join(root, "join.writing-stopped", "part-99999.txt"), "w") as fh:
+        fh.write("partial\n")
+    assert not os.path.exists(os.path.join(root, "join"))
+    jobs.resumable_net_earnings_job(trips, fuel, root)
+    assert sorted(text_lines(os.path.join(root, "join"))) == whole
