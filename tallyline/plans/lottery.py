@@ -99,7 +99,12 @@ def number_pair_frequency(draws: DataFrame) -> DataFrame:
 
     Each draw contributes each pair of its distinct numbers once.
     """
-    numbers = tokenize("numbers").cast("array<int>")
+    tokens = tokenize("numbers")
+    cast = tokens.cast("array<int>")
+    # A token that is not a 32-bit integer fails the report (as in ranking),
+    # whatever the session's ANSI setting: the cast would leave a null.
+    bad = F.raise_error(F.lit("a draw token is not a 32-bit integer"))
+    numbers = F.when(F.size(F.array_compact(cast)) != F.size(tokens), bad.cast("array<int>")).otherwise(cast)
     return count_by(explode_pairs(draws, numbers, ["game"]), ["game", "low", "high"])
 
 

@@ -148,3 +148,13 @@ def test_approx_top_numbers_keeps_five_rows_when_every_token_is_rare(spark):
     n = 600
     for r in got:
         assert 1 - n / 51 <= r.freq_est <= 1
+
+
+def test_pairs_fail_on_non_integer_token_without_ansi_mode(spark):
+    df = draws_df(spark, ["01 02", "03 x4"])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="32-bit integer"):
+            lottery.number_pair_frequency(df).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
