@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.session import checkpoint_root
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -45,16 +47,13 @@ def top_k_per_group(
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """All rows of ``df`` with their 1-based place under ``order`` as ``name``.
 
-    ``order`` must be a total order.  The sorted rows are checkpointed to the
+    ``order`` must be a total order; positions are 32-bit.  The sorted rows are checkpointed to the
     shared checkpoint folder so that the partition counts and the rows they
     number come from the same materialized sort (a re-run sort could place
     partition boundaries differently), and so a lost executor does not force
     the sort to be redone.
     """
-    spark = df.sparkSession
-    from tallyline.session import checkpoint_root
-
-    checkpoint_root(spark)  # fail early with a clear message when unset
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.orderBy(*order)
         .withColumn("_row_id", F.monotonically_increasing_id())
