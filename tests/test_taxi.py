@@ -221,3 +221,14 @@ def test_normalized_net_earnings_match_across_spellings(spark):
     got = {r.date: r.net for r in taxi.normalized_daily_net_earnings(trips, fuel).collect()}
     assert got == {datetime.date(2016, 1, 4): pytest.approx(100.0 - 3.0 * 2)}
     assert taxi.daily_net_earnings(trips, fuel).count() == 0
+
+
+def test_salted_left_join_keeps_unmatched_and_null_keys(spark):
+    # Made-up rows: a hot day, a few cold days, and rows without a day.
+    rows = [("hot", 1.0)] * 200 + [(f"d{i}", 2.0) for i in range(10)] + [(None, 3.0)] * 5
+    left = spark.createDataFrame(rows, "day string, v double")
+    prices = spark.createDataFrame([("hot", 1.5), ("d1", 2.5)], "day string, price double")
+    a = sorted(lookup_join(left, prices, "day", how="left").collect(), key=repr)
+    b = sorted(lookup_join(left, prices, "day", how="left", max_broadcast_rows=0, hot_keys=3, salt_buckets=5).collect(), key=repr)
+    assert a == b and len(a) == 215
+    assert sum(1 for r in a if r.price is None) == 14
