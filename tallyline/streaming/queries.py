@@ -314,23 +314,32 @@ def run_watermarked_totals(spark: SparkSession, source: str, table_path: str, ch
     return spark.read.schema("day date, trips bigint, distance double, earnings double").parquet(table_path)
 
 
-# ---------------------------------------------------------- trip file ingest
+# --------------------------------------------------------------- file ingest
 
+TYPED_SCHEMAS = {
+    "trips": TYPED_TRIP_SCHEMA,
+    "fuel": "file_name string, line_no bigint, day string, state double, city double, albany double, buffalo double",
+    "draws": "file_name string, line_no bigint, draw_date string, numbers string, multiplier string, token_count int",
+}
 
-def start_trip_file_ingest(
+
+def start_file_ingest(
     spark: SparkSession,
     source: str,
+    feed: str,
     typed_root: str,
     quarantine_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Ingest whole trip files as they land (folders named ``file_name=<name>``).
-
-    Each micro-batch numbers the lines of its files, appends the good lines
-    to the typed table and the others, with their reason, to the quarantine
-    table.  The file source's checkpoint records which files were taken, so
-    a restart neither reads a file twice nor skips one.
+    """Ingest whole delivered files of one feed as they land.
+
+    Files sit in folders named ``file_name=<name>``.  Each micro-batch
+    numbers the lines of its files, appends the good lines to the typed
+    table and the others, with their reason, to the quarantine table.  The
+    file source's checkpoint records which files were taken, so a restart
+    neither reads a file twice nor skips one; each batch's output is written
+    once whatever the replays.
     """
     reader = spark.readStream.schema("value string, file_name string")
     if max_files_per_trigger:
@@ -339,8 +348,8 @@ def start_trip_file_ingest(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch.select("file_name", F.col("value").alias("text")))
-        judged = feeds.judged_lines(lines, "trips")
-        write_batch(feeds.typed_trips(judged), batch_id, typed_root)
+        judged = feeds.judged_lines(lines, feed)
+        write_batch(feeds.TYPED[feed](judged), batch_id, typed_root)
         write_batch(feeds.quarantine(judged), batch_id, quarantine_root)
 
     return (
@@ -351,22 +360,51 @@ def start_trip_file_ingest(
     )
 
 
-def ingested_trips(spark: SparkSession, typed_root: str) -> DataFrame:
-    rows = all_batches(spark, typed_root, TYPED_TRIP_SCHEMA + ", batch_id bigint")
+def start_trip_file_ingest(
+    spark: SparkSession,
+    source: str,
+    typed_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """``start_file_ingest`` for the trip feed."""
+    return start_file_ingest(spark, source, "trips", typed_root, quarantine_root, checkpoint, max_files_per_trigger)
+
+
+def ingested_rows(spark: SparkSession, typed_root: str, feed: str) -> DataFrame:
+    """Every typed row ingested so far for ``feed``."""
+    schema = TYPED_SCHEMAS[feed]
+    rows = all_batches(spark, typed_root, schema + ", batch_id bigint")
     if rows is None:
-        return spark.createDataFrame([], TYPED_TRIP_SCHEMA)
+        return spark.createDataFrame([], schema)
     return rows.drop("batch_id")
 
 
-def quarantined_trip_lines(spark: SparkSession, quarantine_root: str) -> DataFrame:
+def ingested_trips(spark: SparkSession, typed_root: str) -> DataFrame:
+    return ingested_rows(spark, typed_root, "trips")
+
+
+def quarantined_lines(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Every quarantined line so far, with its reason."""
     rows = all_batches(spark, quarantine_root, QUARANTINE_SCHEMA + ", batch_id bigint")
     if rows is None:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return rows.drop("batch_id")
 
 
+def quarantined_trip_lines(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    return quarantined_lines(spark, quarantine_root)
+
+
+def run_file_ingest(
+    spark: SparkSession, source: str, feed: str, typed_root: str, quarantine_root: str, checkpoint: str, **kw
+) -> DataFrame:
+    _run(start_file_ingest(spark, source, feed, typed_root, quarantine_root, checkpoint, **kw))
+    return ingested_rows(spark, typed_root, feed)
+
+
 def run_trip_file_ingest(
     spark: SparkSession, source: str, typed_root: str, quarantine_root: str, checkpoint: str, **kw
 ) -> DataFrame:
-    _run(start_trip_file_ingest(spark, source, typed_root, quarantine_root, checkpoint, **kw))
-    return ingested_trips(spark, typed_root)
+    return run_file_ingest(spark, source, "trips", typed_root, quarantine_root, checkpoint, **kw)

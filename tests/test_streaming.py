@@ -175,3 +175,22 @@ def test_compacted_upsert_table_keeps_versions(spark, scratch):
     assert changelog.latest_snapshot(spark, root) is not None
     expected = sorted_rows(taxi.latest_trip_versions(spark.createDataFrame(rows, TRIP_SCHEMA)))
     assert sorted_rows(upserts.current_trips(spark, root)) == expected
+
+
+def test_fuel_and_draw_file_ingest(spark, scratch):
+    def land_file(landing, name, text):
+        folder = os.path.join(landing, "file_name=" + name.replace("/", "%2F"))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.txt"), "w", newline="") as fh:
+            fh.write(text)
+    # Made-up fuel and draw files.
+    fuel = os.path.join(scratch, "fuel")
+    land_file(fuel, "fuel/2016.csv", "Date,State,City,Albany,Buffalo\n2016-01-04,1,2,NA,2.5\n")
+    got = S.run_file_ingest(spark, fuel, "fuel", os.path.join(scratch, "ft"), os.path.join(scratch, "fq"), os.path.join(scratch, "fc"))
+    assert [(r.line_no, r.day, r.albany, r.buffalo) for r in got.collect()] == [(2, "2016-01-04", None, 2.5)]
+    draws = os.path.join(scratch, "draws")
+    land_file(draws, "draws/k.csv", "01/02/2016,05 09 45,2\n01/03/2016,5 x\n")
+    got = S.run_file_ingest(spark, draws, "draws", os.path.join(scratch, "dt"), os.path.join(scratch, "dq"), os.path.join(scratch, "dc"))
+    assert [(r.line_no, r.token_count) for r in got.collect()] == [(1, 3)]
+    bad = S.quarantined_lines(spark, os.path.join(scratch, "dq")).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(2, "bad_value")]
