@@ -32,12 +32,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.job == "token-counts":
         return jobs.token_frequency_job(read_table(spark, args.tables, "lottery_draws", ["numbers"]), args.out)
     if args.job == "daily-totals":
-        return jobs.taxi_daily_totals_job(read_table(spark, args.tables, "taxi_trips", _TRIP_COLS), args.out)
+        trips = read_table(spark, args.tables, "taxi_trips", _TRIP_COLS)
+        return jobs.taxi_daily_totals_job(trips, args.out, sort_by_day=args.sorted)
     if args.job == "net-earnings":
         trips = read_table(spark, args.tables, "taxi_trips", _TRIP_COLS)
         fuel = read_table(spark, args.tables, "fuel_prices", _FUEL_COLS)
-        job = jobs.resumable_net_earnings_job if args.resume else jobs.taxi_net_earnings_job
-        return job(trips, fuel, args.out)
+        if args.resume:
+            return jobs.resumable_net_earnings_job(trips, fuel, args.out)
+        return jobs.taxi_net_earnings_job(trips, fuel, args.out, sort_by_day=args.sorted)
     if args.job == "load-files":
         return jobs.load_feed_files_job(spark, args.files, args.feed, args.out)
     raise ValueError(f"unknown job {args.job!r}")
@@ -52,6 +54,8 @@ def parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True, help="output folder of the job")
         if name == "net-earnings":
             s.add_argument("--resume", action="store_true", help="reuse completed stages after a stop")
+        if name in ("daily-totals", "net-earnings"):
+            s.add_argument("--sorted", action="store_true", help="write the lines in ascending day order")
     s = sub.add_parser("load-files")
     s.add_argument("--feed", required=True, choices=["trips", "fuel", "draws"])
     s.add_argument("--files", required=True, help="folder of delivered text files")

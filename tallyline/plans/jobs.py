@@ -78,18 +78,22 @@ def token_frequency_job(draws: DataFrame, out_root: str) -> DataFrame:
 # ---------------------------------------------------------------------- taxi
 
 
-def taxi_daily_totals_job(trips: DataFrame, out_root: str) -> DataFrame:
-    """Write ``day,distance,earnings`` lines (unrounded totals) to ``totals/``."""
+def taxi_daily_totals_job(trips: DataFrame, out_root: str, sort_by_day: bool = False) -> DataFrame:
+    """Write ``day,distance,earnings`` lines (unrounded totals) to ``totals/``.
+
+    With ``sort_by_day`` the part files, read in name order, hold the days in
+    ascending byte order; otherwise the lines are in no particular order.
+    """
     spark = trips.sparkSession
     _refuse_existing(spark, _out(out_root, "totals"), _out(out_root, "aggregate"))
     write_stage(taxi.daily_totals(trips), out_root, "aggregate")
     totals = read_stage(spark, out_root, "aggregate")
-    lines = totals.select(join_fields(",", "day", "distance", "earnings").alias("line"))
-    write_lines(lines, _out(out_root, "totals"))
+    lines = totals.select("day", join_fields(",", "day", "distance", "earnings").alias("line"))
+    write_lines(lines, _out(out_root, "totals"), order_by=["day"] if sort_by_day else None)
     return totals
 
 
-def taxi_net_earnings_job(trips: DataFrame, fuel: DataFrame, out_root: str) -> DataFrame:
+def taxi_net_earnings_job(trips: DataFrame, fuel: DataFrame, out_root: str, sort_by_day: bool = False) -> DataFrame:
     """Daily totals as stage ``aggregate``, then ``day,net`` lines in ``join/``."""
     spark = trips.sparkSession
     _refuse_existing(spark, *(_out(out_root, p) for p in ("join", "aggregate", "net")))
@@ -98,7 +102,8 @@ def taxi_net_earnings_job(trips: DataFrame, fuel: DataFrame, out_root: str) -> D
     net = taxi.net_from_totals(totals, taxi.latest_fuel_price(fuel).select("day", "price"))
     write_stage(net, out_root, "net")
     result = read_stage(spark, out_root, "net")
-    write_lines(result.select(join_fields(",", "day", "net").alias("line")), _out(out_root, "join"))
+    lines = result.select("day", join_fields(",", "day", "net").alias("line"))
+    write_lines(lines, _out(out_root, "join"), order_by=["day"] if sort_by_day else None)
     return result
 
 

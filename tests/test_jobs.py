@@ -153,3 +153,10 @@ def test_resume_after_a_stop_while_writing_the_output(spark, scratch):
     assert not os.path.exists(os.path.join(root, "join"))
     jobs.resumable_net_earnings_job(trips, fuel, root)
     assert sorted(text_lines(os.path.join(root, "join"))) == whole
+
+
+def test_daily_totals_job_can_sort_its_lines(spark, scratch):
+    trips = trips_df(spark, GOLDEN_TRIPS).repartition(3)
+    jobs.taxi_daily_totals_job(trips, scratch, sort_by_day=True)
+    lines = text_lines(os.path.join(scratch, "totals"))
+    assert [line.split(",")[0] for line in lines] == ["2016-01-04", "2016-01-05", "2016-01-06", "2016-01-08"]
