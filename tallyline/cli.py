@@ -65,7 +65,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = build_session(app_name=f"tallyline-{args.job}")
+    spark = SparkSession.getActiveSession() or build_session(app_name=f"tallyline-{args.job}")
     rows = run(spark, args).count()
     print(f"{args.job}: {rows} rows written under {args.out}")
     return 0
