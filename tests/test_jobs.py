@@ -160,3 +160,37 @@ def test_daily_totals_job_can_sort_its_lines(spark, scratch):
     jobs.taxi_daily_totals_job(trips, scratch, sort_by_day=True)
     lines = text_lines(os.path.join(scratch, "totals"))
     assert [line.split(",")[0] for line in lines] == ["2016-01-04", "2016-01-05", "2016-01-06", "2016-01-08"]
+
+
+GOLDEN_TRIP_FILE = """t1,2016-01-04,x,x,x,x,10.65,30.0
+t2,2016-01-04,x,x,x,x,10.65,20.0
+t3,2016-01-05,x,x,x,x,42.6,100.5
+t4,2016-01-06,x,x,x,x,5.0,12.25
+t5,2016-01-08,x,x,x,x,213.0,10.0
+"""
+GOLDEN_FUEL_FILE = """2016-01-04,x,x,x,2.5
+2016-01-05,x,x,x,2.25
+2016-01-07,x,x,x,2.75
+2016-01-08,x,x,x,2.0
+"""
+GOLDEN_DRAW_FILE = "\n".join(
+    f"01/{d:02d}/2016,{n},2" for d, n in enumerate(DRAWS, start=2)
+) + "\n"
+
+
+def test_golden_files_end_to_end(spark, scratch):
+    # Made-up delivered files in the three layouts.
+    for feed, text in (("trips", GOLDEN_TRIP_FILE), ("fuel", GOLDEN_FUEL_FILE), ("draws", GOLDEN_DRAW_FILE)):
+        os.makedirs(os.path.join(scratch, "in", feed))
+        with open(os.path.join(scratch, "in", feed, "part.csv"), "w", newline="") as fh:
+            fh.write(text)
+    root = os.path.join(scratch, "out")
+    net = jobs.trip_fuel_files_net_earnings_job(
+        spark, os.path.join(scratch, "in", "trips"), os.path.join(scratch, "in", "fuel"), root
+    )
+    got = {r.day: r.net for r in net.collect()}
+    assert got == {"2016-01-04": pytest.approx(47.5), "2016-01-05": pytest.approx(96.0), "2016-01-08": pytest.approx(-10.0)}
+    assert sorted(text_lines(os.path.join(root, "join"))) == ["2016-01-04,47.5", "2016-01-05,96.0", "2016-01-08,-10.0"]
+    top = jobs.draw_files_top_numbers_job(spark, os.path.join(scratch, "in", "draws"), os.path.join(scratch, "top"))
+    assert [(r.number, r.freq) for r in top.orderBy("rank").collect()] == [(5, 6), (9, 5), (45, 4), (12, 3), (33, 2)]
+    assert text_lines(os.path.join(scratch, "top", "top5")) == ["5\t6", "9\t5", "45\t4", "12\t3", "33\t2"]
