@@ -82,3 +82,28 @@ def test_line_outcomes_match_python_rules(spark, lines):
     got = {(r.feed, r.line_no): r.outcome for r in feeds.judged_all_feeds(df).collect()}
     expected = {(feed, i): python_outcome(feed, line) for (_, i, feed, line) in rows}
     assert got == expected
+
+
+def _nulls_first(v):
+    return (0, "") if v is None else (1, v)
+
+
+@SLOW
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 2)), st.one_of(st.none(), st.sampled_from(["", "a", "b", "é"]))),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_latest_per_key_is_the_greatest_row_nulls_first(spark, rows):
+    from tallyline.operators.joins import latest_per_key
+
+    df = spark.createDataFrame(rows, "k int, a int, b string")
+    got = {r.k: (r.a, r.b, r.n) for r in latest_per_key(df, "k", ["a", "b"], ["a", "b"], count_col="n").collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == k]
+        best = max(group, key=lambda r: (_nulls_first(r[1]), _nulls_first(r[2].encode() if r[2] is not None else None)))
+        expected[k] = (best[1], best[2], len(group))
+    assert got == expected
