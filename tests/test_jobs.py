@@ -194,3 +194,20 @@ def test_golden_files_end_to_end(spark, scratch):
     top = jobs.draw_files_top_numbers_job(spark, os.path.join(scratch, "in", "draws"), os.path.join(scratch, "top"))
     assert [(r.number, r.freq) for r in top.orderBy("rank").collect()] == [(5, 6), (9, 5), (45, 4), (12, 3), (33, 2)]
     assert text_lines(os.path.join(scratch, "top", "top5")) == ["5\t6", "9\t5", "45\t4", "12\t3", "33\t2"]
+
+
+def test_read_text_lines_numbers_lines_of_a_file_split_between_tasks(spark, scratch):
+    # Made-up file large enough to be read as many splits.
+    os.makedirs(os.path.join(scratch, "in", "trips"))
+    lines = [f"t{i}," + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+    lines[10] = ""
+    with open(os.path.join(scratch, "in", "trips", "big.csv"), "w", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(os.path.join(scratch, "in")).rdd.getNumPartitions() > 10
+        got = read_text_lines(spark, os.path.join(scratch, "in"), relative_to=os.path.join(scratch, "in")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.line) for r in got) == [(i + 1, line) for i, line in enumerate(lines)]
