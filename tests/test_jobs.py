@@ -206,7 +206,7 @@ def test_read_text_lines_numbers_lines_of_a_file_split_between_tasks(spark, scra
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        assert spark.read.text(os.path.join(scratch, "in")).rdd.getNumPartitions() > 10
+        assert spark.read.text(os.path.join(scratch, "in", "trips")).rdd.getNumPartitions() > 10
         got = read_text_lines(spark, os.path.join(scratch, "in"), relative_to=os.path.join(scratch, "in")).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
