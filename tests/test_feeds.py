@@ -123,3 +123,18 @@ def test_draw_token_rule_edge_cases(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, feed string, line string")
     got = {r.line_no: r.outcome for r in feeds.judged_lines(feeds.feed_lines(df, "draws"), "draws").collect()}
     assert got == {i: outcome for i, (_, outcome) in enumerate(cases)}
+
+
+def test_empty_inputs_give_empty_results_with_schema(spark):
+    from tallyline.plans import lottery
+
+    draws = spark.createDataFrame([], "draw_id bigint, game string, numbers string, bonus string")
+    assert lottery.token_frequency(draws).columns == ["token", "freq"]
+    assert lottery.top_numbers(draws).count() == 0
+    assert lottery.number_pair_frequency(draws).count() == 0
+    assert lottery.ranked_numbers(draws).count() == 0
+    lines = spark.createDataFrame([], "file_name string, line_no bigint, feed string, line string")
+    assert feeds.validation_summary(lines).count() == 0
+    typed, bad = feeds.load_feed(feeds.feed_lines(lines, "trips"), "trips")
+    assert typed.count() == 0 and bad.count() == 0
+    assert feeds.draw_file_top_numbers(feeds.feed_lines(lines, "draws")).columns == ["rank", "number", "freq"]
