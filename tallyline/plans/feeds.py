@@ -225,6 +225,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def query_split_trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, line_no, fields): every cleaned line split at every comma, over the tables under ``root``."""
     return split_lines(_lines(spark, root, "trips"))
 
 
@@ -241,18 +242,22 @@ def query_load_draw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_trip_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(day, distance, earnings) over the good lines of the ``source_lines`` trips under ``root``."""
     return trip_file_totals(_lines(spark, root, "trips"))
 
 
 def query_line_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """(day, net) from the trip and fuel lines of ``source_lines`` under ``root``."""
     return files_net_earnings(_lines(spark, root, "trips"), _lines(spark, root, "fuel"))
 
 
 def query_draw_line_top_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """(rank, number, freq): the five most frequent tokens of good draw lines, over the tables under ``root``."""
     return draw_file_top_numbers(_lines(spark, root, "draws"))
 
 
 def query_validation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, feed, outcome, lines): outcome counts per delivered file, over the tables under ``root``."""
     lines = read_table(spark, root, "source_lines", ["file_name", "line_no", "feed", "line"])
     return validation_summary(lines)
 

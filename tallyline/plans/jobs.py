@@ -198,21 +198,25 @@ _FUEL_COLS = ["price_day", "buffalo", "report_id", "reported_at"]
 
 
 def query_lottery_top_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the top-five job over the draws under ``root`` into a fresh folder under the checkpoint folder."""
     draws = read_table(spark, root, "lottery_draws", ["numbers"])
     return lottery_top_numbers_job(draws, new_run_root(spark, "lottery-top5"))
 
 
 def query_token_frequency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the token count job over the draws under ``root`` into a fresh folder under the checkpoint folder."""
     draws = read_table(spark, root, "lottery_draws", ["numbers"])
     return token_frequency_job(draws, new_run_root(spark, "token-frequency"))
 
 
 def query_taxi_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily totals job over the trips under ``root`` into a fresh folder under the checkpoint folder."""
     trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)
     return taxi_daily_totals_job(trips, new_run_root(spark, "daily-totals"))
 
 
 def query_taxi_net_earnings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the net-earnings job over the tables under ``root`` into a fresh folder under the checkpoint folder."""
     trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)
     fuel = read_table(spark, root, "fuel_prices", _FUEL_COLS)
     return taxi_net_earnings_job(trips, fuel, new_run_root(spark, "net-earnings"))
@@ -227,6 +231,7 @@ def query_written_total_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def query_resumable_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Run the restartable net-earnings job over the tables under ``root`` into a fresh folder."""
     trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)
     fuel = read_table(spark, root, "fuel_prices", _FUEL_COLS)
     return resumable_net_earnings_job(trips, fuel, new_run_root(spark, "net-earnings-resumable"))

@@ -146,46 +146,57 @@ def _draws(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
 
 
 def query_token_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """(token, freq): occurrences of every distinct token over all draws, over the tables under ``root``."""
     return token_frequency(_draws(spark, root, ["numbers"]))
 
 
 def query_top_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """(rank, number, freq): the five most frequent tokens as numbers, over the tables under ``root``."""
     return top_numbers(_draws(spark, root, ["numbers"]))
 
 
 def query_top_number_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(rank, line): each top row as ``number<TAB>freq`` text, over the tables under ``root``."""
     return top_number_lines(top_numbers(_draws(spark, root, ["numbers"])))
 
 
 def query_ranked_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """(token, number, freq, position): every token under the frequency order, over the tables under ``root``."""
     return ranked_numbers(_draws(spark, root, ["numbers"]))
 
 
 def query_number_frequency_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """(game, token, freq): token occurrences within each game, over the tables under ``root``."""
     return number_frequency_by_game(_draws(spark, root, ["game", "numbers"]))
 
 
 def query_top_numbers_by_game(spark: SparkSession, root: str) -> DataFrame:
+    """(game, rank, number, freq): the five most frequent numbers of each game, over the tables under ``root``."""
     return top_numbers_by_game(_draws(spark, root, ["game", "numbers"]))
 
 
 def query_bonus_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """(game, bonus, freq): how often each bonus ball was drawn, per game, over the tables under ``root``."""
     return bonus_frequency(_draws(spark, root, ["game", "bonus"]))
 
 
 def query_explode_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """(draw_id, game, position, token, number): each token of each draw, over the tables under ``root``."""
     return explode_numbers(_draws(spark, root, ["draw_id", "game", "numbers"]))
 
 
 def query_number_pair_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """(game, low, high, freq): draws of each game holding both numbers, over the tables under ``root``."""
     return number_pair_frequency(_draws(spark, root, ["game", "numbers"]))
 
 
 def query_padding_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """(number, spellings, freq): numbers written in more than one way, over the tables under ``root``."""
     return padding_conflicts(_draws(spark, root, ["numbers"]))
 
 
 def query_approx_top_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """(rank, token, number, freq_est): likely top tokens from a bounded summary, over the tables under ``root``."""
     return approx_top_numbers(_draws(spark, root, ["numbers"]))
 
 

@@ -294,94 +294,117 @@ _DAY_MEASURES = ["dropoff_day", "distance", "earnings"]
 
 
 def query_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(day, distance, earnings) per exact drop-off day, over the tables under ``root``."""
     return daily_totals(_trips(spark, root, _DAY_MEASURES))
 
 
 def query_daily_trip_counts_and_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(day, trips, distance, earnings): totals with the day's row count, over the tables under ``root``."""
     return daily_trip_counts_and_totals(_trips(spark, root, _DAY_MEASURES))
 
 
 def query_medallion_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(medallion, day, trips, distance, earnings) per taxi and exact day, over the tables under ``root``."""
     return medallion_daily_totals(_trips(spark, root, ["medallion"] + _DAY_MEASURES))
 
 
 def query_daily_totals_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """(day, trips, distance, earnings) counting each exactly repeated row once, over the tables under ``root``."""
     return daily_totals_deduplicated(_trips(spark, root, TRIP_COLUMNS))
 
 
 def query_daily_totals_normalized_days(spark: SparkSession, root: str) -> DataFrame:
+    """(date, trips, distance, earnings) per calendar date of the drop-off day, over the tables under ``root``."""
     return daily_totals_normalized_days(_trips(spark, root, _DAY_MEASURES))
 
 
 def query_latest_fuel_price(spark: SparkSession, root: str) -> DataFrame:
+    """(day, price, reports): the Buffalo price of each day's latest report, over the tables under ``root``."""
     return latest_fuel_price(_fuel(spark, root))
 
 
 def query_fuel_price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """(day, reports, low, high, latest) for days whose reports disagree, over the tables under ``root``."""
     return fuel_price_revisions(_fuel(spark, root))
 
 
 def query_daily_totals_with_price(spark: SparkSession, root: str) -> DataFrame:
+    """(day, distance, earnings, price) for days with all three present, over the tables under ``root``."""
     return daily_totals_with_price(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_daily_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """(day, net) for days with trip totals and a non-null latest price, over the tables under ``root``."""
     return daily_net_earnings(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_top_net_earning_days(spark: SparkSession, root: str) -> DataFrame:
+    """(rank, day, net): the five days with the highest net earnings, over the tables under ``root``."""
     return top_net_earning_days(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_medallion_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """(medallion, day, net) per taxi and day with a non-null price, over the tables under ``root``."""
     return medallion_net_earnings(_trips(spark, root, ["medallion"] + _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_trip_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """(trip_id, day, net) for every trip row whose day has a price, over the tables under ``root``."""
     return trip_net_earnings(_trips(spark, root, ["trip_id"] + _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_days_without_fuel_price(spark: SparkSession, root: str) -> DataFrame:
+    """(day, trips, reason): trip days the net report drops, and why, over the tables under ``root``."""
     return days_without_fuel_price(_trips(spark, root, ["dropoff_day"]), _fuel(spark, root))
 
 
 def query_fuel_days_without_trips(spark: SparkSession, root: str) -> DataFrame:
+    """(day, reports): fuel days whose exact text matches no trip day, over the tables under ``root``."""
     return fuel_days_without_trips(_trips(spark, root, ["dropoff_day"]), _fuel(spark, root))
 
 
 def query_tagged_day_union(spark: SparkSession, root: str) -> DataFrame:
+    """(day, source, distance, earnings, price): totals and fuel reports stacked, over the tables under ``root``."""
     return tagged_day_union(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_taxi_tagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The taxi-tagged rows of the tagged day union, over the tables under ``root``."""
     return tagged_rows(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root), "taxi")
 
 
 def query_days_by_measures(spark: SparkSession, root: str) -> DataFrame:
+    """(day, distance, earnings, price, position) ordered by the measures, over the tables under ``root``."""
     return days_by_measures(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_daily_total_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(position, day, line): ``day,distance,earnings`` text in day order, over the tables under ``root``."""
     return daily_total_lines(_trips(spark, root, _DAY_MEASURES))
 
 
 def query_normalized_daily_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """(date, net) per calendar date, with trip and fuel day spellings read as dates, over the tables under ``root``."""
     return normalized_daily_net_earnings(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
 
 
 def query_medallion_top_days(spark: SparkSession, root: str) -> DataFrame:
+    """(medallion, rank, day, earnings): each taxi's five highest-earning days, over the tables under ``root``."""
     return medallion_top_days(_trips(spark, root, ["medallion"] + _DAY_MEASURES))
 
 
 def query_payment_type_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(payment_type, trips, distance, earnings) per upper-cased payment code, over the tables under ``root``."""
     return payment_type_totals(_trips(spark, root, ["payment_type", "distance", "earnings"]))
 
 
 def query_latest_trip_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per trip_id with its version count, over the tables under ``root``."""
     return latest_trip_versions(_trips(spark, root, TRIP_COLUMNS))
 
 
 def query_approx_distinct_medallions_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """(day, taxis_est): HyperLogLog estimate of distinct medallions per day, over the tables under ``root``."""
     return approx_distinct_medallions_per_day(_trips(spark, root, ["dropoff_day", "medallion"]))
 
 
