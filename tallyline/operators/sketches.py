@@ -1,13 +1,14 @@
 """Approximate aggregates with bounded memory.
 
-``frequent_items`` is a Misra-Gries summary: every task keeps at most
-``capacity`` counters however much data it reads, so memory does not grow
+``frequent_items`` is a Misra-Gries summary: every task keeps a fixed
+number of counters however much data it reads, so memory does not grow
 with the data.  Each task folds Arrow batches into its summary with
-vectorised pandas counts; whenever the summary exceeds ``capacity`` items,
-the (capacity+1)-th largest count is subtracted from all counters and the
-non-positive ones are dropped.  Summaries are mergeable: adding the task
-summaries per item keeps every estimate a lower bound within
-N / (capacity + 1) of the true count, N being the number of items read.
+vectorised pandas counts; whenever the summary exceeds its counters, the
+next-largest count is subtracted from all counters and the non-positive
+ones are dropped.  Summaries are mergeable: the task summaries, shuffled by
+value, are folded again the same way, and every estimate stays a lower
+bound within N / (capacity + 1) of the true count, N being the number of
+items read.
 
 ``approx_distinct`` is a HyperLogLog sketch (Apache DataSketches, built into
 Spark as ``hll_sketch_agg``) with 2^lg_k registers: at most 2^lg_k bytes per
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _misra_gries(col: str, capacity: int, spare: int):
+def _misra_gries(col: str, capacity: int, spare: int, weighted: bool):
     def summarize(batches):
         import pandas as pd
 
         summary = pd.Series(dtype="int64")
         dropped: list = []
         for pdf in batches:
-            counts = pdf[col].value_counts()
+            if weighted:
+                counts = pdf.groupby(col, sort=False)["count_est"].sum()
+            else:
+                counts = pdf[col].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
@@ -46,22 +50,34 @@ def _misra_gries(col: str, capacity: int, spare: int):
     return summarize
 
 
-def frequent_items(df: DataFrame, col: str, capacity: int = 2000, spare: int = 16) -> DataFrame:
+def frequent_items(
+    df: DataFrame, col: str, capacity: int = 2000, spare: int = 16, merge_partitions: int = 16
+) -> DataFrame:
     """Lower-bound count estimates (``col``, ``count_est``) of frequent values.
 
     For every value, true - N/(capacity+1) <= count_est <= true; values not
-    listed have true count <= N/(capacity+1).  Nulls are not counted.  Each
-    task also lists up to ``spare`` values it dropped, with estimate 0 (a
-    valid lower bound), so a top-k over the result has k candidates even when
-    every counter of a task was pruned (many values, all equally rare).
+    listed have true count <= N/(capacity+1).  Nulls are not counted.
+
+    Two Misra-Gries passes, each with 2 * capacity + 1 counters so that their
+    errors add up to at most N/(capacity+1): every task summarizes its rows;
+    the task summaries are shuffled by value into ``merge_partitions`` tasks,
+    which fold them again (weights summed, then pruned).  Each value lands in
+    one merge task, so the merged summaries are disjoint and need no further
+    aggregation; memory is bounded by the counters plus one Arrow batch at
+    every step.  Each pass also keeps up to ``spare`` dropped values with
+    estimate 0 (a valid lower bound), so a top-k over the result has k
+    candidates even when every counter was pruned (many values, all rare).
     """
+    inner = 2 * capacity + 1
     schema = T.StructType(
         [T.StructField(col, df.schema[col].dataType), T.StructField("count_est", T.LongType())]
     )
     partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(
-        _misra_gries(col, capacity, spare), schema
+        _misra_gries(col, inner, spare, weighted=False), schema
+    )
+    return partial.repartition(merge_partitions, col).mapInPandas(
+        _misra_gries(col, inner, spare, weighted=True), schema
     )
-    return partial.groupBy(col).agg(F.sum("count_est").alias("count_est"))
 
 
 def approx_distinct(col: str | Column, lg_k: int = 14) -> Column:
