@@ -161,10 +161,15 @@ def load_feed(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     return TYPED[feed](judged), quarantine(judged)
 
 
+def totals_of(typed_trips_df: DataFrame) -> DataFrame:
+    """(day, distance, earnings) over typed trip lines, repeats included."""
+    return sum_by(typed_trips_df, "day", ["distance", "earnings"])
+
+
 def trip_file_totals(lines: DataFrame) -> DataFrame:
     """(day, distance, earnings) over the good trip lines, repeats included."""
     typed, _ = load_feed(lines, "trips")
-    return sum_by(typed, "day", ["distance", "earnings"])
+    return totals_of(typed)
 
 
 def fuel_file_prices(lines: DataFrame) -> DataFrame:
@@ -174,7 +179,12 @@ def fuel_file_prices(lines: DataFrame) -> DataFrame:
     file, or in a later file, replaces an earlier price.
     """
     typed, _ = load_feed(lines, "fuel")
-    latest = latest_per_key(typed, "day", ["file_name", "line_no"], ["buffalo"])
+    return prices_of(typed)
+
+
+def prices_of(typed_fuel_df: DataFrame) -> DataFrame:
+    """(day, price): Buffalo price of each day's last typed fuel line (file_name, line_no order)."""
+    latest = latest_per_key(typed_fuel_df, "day", ["file_name", "line_no"], ["buffalo"])
     return latest.select("day", F.col("buffalo").alias("price"))
 
 
@@ -190,7 +200,12 @@ def files_net_earnings(trip_lines: DataFrame, fuel_lines: DataFrame) -> DataFram
 def draw_file_top_numbers(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     """(rank, number, freq): the ``k`` most frequent tokens of good draw lines."""
     typed, _ = load_feed(lines, "draws")
-    tokens = typed.select(F.explode(tokenize("numbers")).alias("token"))
+    return top_numbers_of(typed, k)
+
+
+def top_numbers_of(typed_draws_df: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(rank, number, freq): the ``k`` most frequent tokens of typed draw lines."""
+    tokens = typed_draws_df.select(F.explode(tokenize("numbers")).alias("token"))
     ranked = top_k(with_number(count_by(tokens, "token")), freq_order(), k)
     return ranked.select(F.col("rank").cast("int"), "number", "freq")
 

@@ -20,6 +20,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,22 +138,33 @@ def _write_quarantine(judged: DataFrame, out_root: str, feed: str) -> None:
     feeds.quarantine(judged).write.mode("errorifexists").parquet(_out(out_root, f"quarantine/{feed}"))
 
 
+def _judged(spark: SparkSession, files_path: str, feed: str) -> DataFrame:
+    """Judged lines of one feed's files, kept (memory, then disk) for two writes.
+
+    The quarantine and the typed or aggregated output both come from the
+    same parsed lines; keeping them saves a second scan of the text.  A lost
+    executor's blocks are recomputed from the files.
+    """
+    return feeds.judged_lines(_feed_files(spark, files_path), feed).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_root: str) -> DataFrame:
     """Parse one feed's delivered files into ``typed/<feed>`` and ``quarantine/<feed>``."""
     _refuse_existing(spark, _out(out_root, f"typed/{feed}"), _out(out_root, f"quarantine/{feed}"))
-    judged = feeds.judged_lines(_feed_files(spark, files_path), feed)
+    judged = _judged(spark, files_path, feed)
     _write_quarantine(judged, out_root, feed)
     feeds.TYPED[feed](judged).write.mode("errorifexists").parquet(_out(out_root, f"typed/{feed}"))
+    judged.unpersist()
     return spark.read.parquet(_out(out_root, f"typed/{feed}"))
 
 
 def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: str, k: int = 5) -> DataFrame:
     """Top-k numbers of the good draw lines; bad lines quarantined; ``top5/`` lines."""
     _refuse_existing(spark, *(_out(out_root, p) for p in ("top5", "top", "quarantine/draws")))
-    lines = _feed_files(spark, files_path)
-    _write_quarantine(feeds.judged_lines(lines, "draws"), out_root, "draws")
-    top = feeds.draw_file_top_numbers(lines, k)
-    write_stage(top, out_root, "top")
+    judged = _judged(spark, files_path, "draws")
+    _write_quarantine(judged, out_root, "draws")
+    write_stage(feeds.top_numbers_of(feeds.typed_draws(judged), k), out_root, "top")
+    judged.unpersist()
     result = read_stage(spark, out_root, "top")
     write_lines(feeds.top_lines(result), _out(out_root, "top5"), order_by=["rank"])
     return result
@@ -161,9 +173,10 @@ def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: s
 def trip_files_daily_totals_job(spark: SparkSession, files_path: str, out_root: str) -> DataFrame:
     """Daily totals of the good trip lines; bad lines quarantined; ``totals/`` lines."""
     _refuse_existing(spark, *(_out(out_root, p) for p in ("totals", "aggregate", "quarantine/trips")))
-    lines = _feed_files(spark, files_path)
-    _write_quarantine(feeds.judged_lines(lines, "trips"), out_root, "trips")
-    write_stage(feeds.trip_file_totals(lines), out_root, "aggregate")
+    judged = _judged(spark, files_path, "trips")
+    _write_quarantine(judged, out_root, "trips")
+    write_stage(feeds.totals_of(feeds.typed_trips(judged)), out_root, "aggregate")
+    judged.unpersist()
     totals = read_stage(spark, out_root, "aggregate")
     write_lines(totals.select(join_fields(",", "day", "distance", "earnings").alias("line")), _out(out_root, "totals"))
     return totals
@@ -175,15 +188,17 @@ def trip_fuel_files_net_earnings_job(
     """Net earnings per day from trip and fuel files; both feeds quarantined."""
     paths = ("join", "aggregate", "net", "quarantine/trips", "quarantine/fuel")
     _refuse_existing(spark, *(_out(out_root, p) for p in paths))
-    trip_lines = _feed_files(spark, trip_files)
-    fuel_lines = _feed_files(spark, fuel_files)
-    _write_quarantine(feeds.judged_lines(trip_lines, "trips"), out_root, "trips")
-    _write_quarantine(feeds.judged_lines(fuel_lines, "fuel"), out_root, "fuel")
-    write_stage(feeds.trip_file_totals(trip_lines), out_root, "aggregate")
+    trips = _judged(spark, trip_files, "trips")
+    fuel = _judged(spark, fuel_files, "fuel")
+    _write_quarantine(trips, out_root, "trips")
+    _write_quarantine(fuel, out_root, "fuel")
+    write_stage(feeds.totals_of(feeds.typed_trips(trips)), out_root, "aggregate")
+    trips.unpersist()
     totals = read_stage(spark, out_root, "aggregate")
-    joined = lookup_join(totals, feeds.fuel_file_prices(fuel_lines), "day")
+    joined = lookup_join(totals, feeds.prices_of(feeds.typed_fuel(fuel)), "day")
     net = joined.select("day", taxi.net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net"))
     write_stage(net, out_root, "net")
+    fuel.unpersist()
     result = read_stage(spark, out_root, "net")
     write_lines(result.select(join_fields(",", "day", "net").alias("line")), _out(out_root, "join"))
     return result
