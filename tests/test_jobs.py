@@ -211,3 +211,19 @@ def test_read_text_lines_numbers_lines_of_a_file_split_between_tasks(spark, scra
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r.line_no, r.line) for r in got) == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_command_line_loads_delivered_files(spark, scratch):
+    from tallyline import cli
+
+    land = os.path.join(scratch, "landing")
+    os.makedirs(land)
+    # Made-up fuel file: a header, a good line and a line without a price.
+    with open(os.path.join(land, "2016.csv"), "w", newline="") as fh:
+        fh.write("Date,State,City,Albany,Buffalo\n2016-01-04,1,2,3,2.5\n2016-01-05,1,2,3,NA\n")
+    out = os.path.join(scratch, "out")
+    assert cli.main(["load-files", "--feed", "fuel", "--files", land, "--out", out]) == 0
+    typed = spark.read.parquet(os.path.join(out, "typed", "fuel")).collect()
+    assert [(r.line_no, r.buffalo) for r in typed] == [(2, 2.5)]
+    bad = sorted(r.line_no for r in spark.read.parquet(os.path.join(out, "quarantine", "fuel")).collect())
+    assert bad == [1, 3]
