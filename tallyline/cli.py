@@ -3,10 +3,14 @@
     spark-submit tallyline/cli.py lottery-top5 --tables /data/feeds --out /data/out/top5
     spark-submit tallyline/cli.py daily-totals --tables /data/feeds --out /data/out/totals
     spark-submit tallyline/cli.py net-earnings --tables /data/feeds --out /data/out/net --resume
+    spark-submit tallyline/cli.py daily-totals --files /landing/trips --out /data/out/totals
+    spark-submit tallyline/cli.py net-earnings --files /landing/trips --fuel-files /landing/fuel --out /data/out/net
     spark-submit tallyline/cli.py load-files --feed trips --files /landing/trips --out /data/out/trips
 
 ``--tables`` is the folder holding the feed tables as Parquet
 (``taxi_trips.parquet``, ``fuel_prices.parquet``, ``lottery_draws.parquet``).
+``--files`` names a folder of delivered text files instead; unreadable lines
+are then set aside under the output folder.
 Each job refuses an output folder that already holds its results, except a
 ``--resume`` run of the net-earnings job, which reuses completed stages.
 """
@@ -27,6 +31,12 @@ _FUEL_COLS = ["price_day", "buffalo", "report_id", "reported_at"]
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the job named by ``args.job`` and return its result."""
+    if args.job == "lottery-top5" and args.files:
+        return jobs.draw_files_top_numbers_job(spark, args.files, args.out)
+    if args.job == "daily-totals" and args.files:
+        return jobs.trip_files_daily_totals_job(spark, args.files, args.out, sort_by_day=args.sorted)
+    if args.job == "net-earnings" and args.files:
+        return jobs.trip_fuel_files_net_earnings_job(spark, args.files, args.fuel_files, args.out)
     if args.job == "lottery-top5":
         return jobs.lottery_top_numbers_job(read_table(spark, args.tables, "lottery_draws", ["numbers"]), args.out)
     if args.job == "token-counts":
@@ -50,10 +60,14 @@ def parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="job", required=True)
     for name in ("lottery-top5", "token-counts", "daily-totals", "net-earnings"):
         s = sub.add_parser(name)
-        s.add_argument("--tables", required=True, help="folder holding the feed tables as Parquet")
+        source = s.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder holding the feed tables as Parquet")
+        if name != "token-counts":
+            source.add_argument("--files", help="folder of delivered draw or trip files")
         s.add_argument("--out", required=True, help="output folder of the job")
         if name == "net-earnings":
             s.add_argument("--resume", action="store_true", help="reuse completed stages after a stop")
+            s.add_argument("--fuel-files", help="folder of delivered fuel files, with --files")
         if name in ("daily-totals", "net-earnings"):
             s.add_argument("--sorted", action="store_true", help="write the lines in ascending day order")
     s = sub.add_parser("load-files")
@@ -65,6 +79,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
+    if args.job == "net-earnings" and bool(args.files) != bool(args.fuel_files):
+        parser().error("--files and --fuel-files go together")
     spark = SparkSession.getActiveSession() or build_session(app_name=f"tallyline-{args.job}")
     rows = run(spark, args).count()
     print(f"{args.job}: {rows} rows written under {args.out}")

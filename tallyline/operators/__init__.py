@@ -1,13 +1,7 @@
-"""DataFrame operators: aggregates, ranking, lookup joins, unions, pairs, sketches."""
+"""DataFrame operators: aggregates, ranking, latest rows, unions, pairs, sketches."""
 
 from tallyline.operators.aggregate import count_by, sum_by
-from tallyline.operators.joins import (
-    checked_small,
-    complete,
-    latest_per_key,
-    lookup_join,
-    salted_join,
-)
+from tallyline.operators.joins import complete, latest_per_key
 from tallyline.operators.pairs import explode_pairs
 from tallyline.operators.ranking import top_k, top_k_per_group, with_position
 from tallyline.operators.sketches import approx_distinct, frequent_items
@@ -15,14 +9,11 @@ from tallyline.operators.union import union_tagged
 
 __all__ = [
     "approx_distinct",
-    "checked_small",
     "complete",
     "count_by",
     "explode_pairs",
     "frequent_items",
     "latest_per_key",
-    "lookup_join",
-    "salted_join",
     "sum_by",
     "top_k",
     "top_k_per_group",

@@ -1,16 +1,11 @@
-"""One row per key, and lookup joins that never fan out or straggle.
+"""One row per key, and completeness of rows.
 
 ``latest_per_key`` reduces a table with repeated keys (revised fuel
 reports, resent trips) to one row per key, chosen by a total order, before
-any join.  It is a ``max`` over a struct whose first fields are the order
-columns, so the choice is deterministic and aggregates partially.
-
-``lookup_join`` joins a large table to a lookup table that has one row per
-key.  The lookup side is broadcast only after its row count has been
-checked against ``max_broadcast_rows``; above that bound it falls back to a
-shuffle join in which the few hottest keys of the large side are salted:
-their rows are spread over ``salt_buckets`` tasks and the matching lookup
-rows are copied to each bucket, so one busy day cannot land in one task.
+any join, so that the join never fans out.  It is a ``max`` over a struct
+whose first fields are the order columns, so the choice is deterministic and
+aggregates partially.  The joins themselves are plain: Spark broadcasts a
+side by its size in bytes and splits skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -18,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-DEFAULT_HOT_KEYS = 64
-DEFAULT_SALT_BUCKETS = 32
-
 
 def latest_per_key(
     df: DataFrame,
@@ -37,84 +28,19 @@ def latest_per_key(
     ``count_col`` adds the key's row count, repeats included.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    fields += [F.col(c).alias(f"_v{i}") for i, c in enumerate(values)]
-    aggs = [F.max(F.struct(*fields)).alias("_best")]
+    # Every column moves once: a value that also orders comes from the order.
+    fields = list(dict.fromkeys([*order, *values]))
+    place = {c: f"_{i}" for i, c in enumerate(fields)}
+    aggs = [F.max(F.struct(*[F.col(c).alias(place[c]) for c in fields])).alias("_best")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = keys + [F.col(f"_best._v{i}").alias(c) for i, c in enumerate(values)]
+    cols = keys + [F.col(f"_best.{place[c]}").alias(c) for c in values]
     if count_col:
         cols.append(count_col)
     return out.select(*cols)
 
 
-def checked_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    hot_keys: int = DEFAULT_HOT_KEYS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Join ``left`` to ``lookup`` (one row per key) on ``on``.
-
-    ``how`` is one of inner, left, left_semi, left_anti.  Broadcast when the
-    lookup side is proven small; otherwise a salted shuffle join.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if checked_small(lookup, max_broadcast_rows):
-        return left.join(F.broadcast(lookup), keys, how)
-    return salted_join(left, lookup, keys, how, hot_keys, salt_buckets)
-
-
-def salted_join(
-    left: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str,
-    hot_keys: int = DEFAULT_HOT_KEYS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """Shuffle join with the ``hot_keys`` most frequent left keys salted.
-
-    The hot keys come from a key count over ``left`` (only the key columns
-    are read, and the count aggregates partially), cut to ``hot_keys`` rows,
-    so the broadcast hot-key list has a fixed bound.  Left rows of a hot key
-    get a salt from a hash of the whole row; lookup rows of a hot key are
-    copied once per salt value.  Other keys keep salt 0.
-    """
-    hot = (
-        left.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .orderBy(F.desc("_rows"))
-        .limit(hot_keys)
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    hot = F.broadcast(hot)
-    salted_left = left.join(hot, keys, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets))).otherwise(
-            F.lit(0).cast("bigint")
-        ),
-    ).drop("_hot")
-    copies = F.when(
-        F.col("_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
-    ).otherwise(F.array(F.lit(0).cast("bigint")))
-    salted_lookup = (
-        lookup.join(hot, keys, "left")
-        .withColumn("_salt", F.explode(copies))
-        .drop("_hot")
-    )
-    return salted_left.join(salted_lookup, keys + ["_salt"], how).drop("_salt")
-
-
 def complete(*cols: str) -> Column:
     """True when every named column is non-null (NaN counts as present)."""
     cond = F.lit(True)

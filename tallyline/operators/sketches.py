@@ -51,7 +51,7 @@ def _misra_gries(col: str, capacity: int, spare: int, weighted: bool):
 
 
 def frequent_items(
-    df: DataFrame, col: str, capacity: int = 2000, spare: int = 16, merge_partitions: int = 16
+    df: DataFrame, col: str, capacity: int = 2000, spare: int = 16
 ) -> DataFrame:
     """Lower-bound count estimates (``col``, ``count_est``) of frequent values.
 
@@ -60,7 +60,7 @@ def frequent_items(
 
     Two Misra-Gries passes, each with 2 * capacity + 1 counters so that their
     errors add up to at most N/(capacity+1): every task summarizes its rows;
-    the task summaries are shuffled by value into ``merge_partitions`` tasks,
+    the task summaries are shuffled by value among the tasks of a shuffle,
     which fold them again (weights summed, then pruned).  Each value lands in
     one merge task, so the merged summaries are disjoint and need no further
     aggregation; memory is bounded by the counters plus one Arrow batch at
@@ -75,7 +75,7 @@ def frequent_items(
     partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(
         _misra_gries(col, inner, spare, weighted=False), schema
     )
-    return partial.repartition(merge_partitions, col).mapInPandas(
+    return partial.repartition(col).mapInPandas(
         _misra_gries(col, inner, spare, weighted=True), schema
     )
 

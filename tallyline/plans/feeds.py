@@ -32,7 +32,7 @@ from tallyline.functions.render import join_fields
 from tallyline.functions.text import clean_line, field, is_decimal, split_fields, trimmed_double
 from tallyline.functions.tokens import tokenize
 from tallyline.operators.aggregate import count_by, sum_by
-from tallyline.operators.joins import latest_per_key, lookup_join
+from tallyline.operators.joins import latest_per_key
 from tallyline.plans.lottery import TOP_K, freq_order, with_number
 from tallyline.operators.ranking import top_k
 from tallyline.plans.taxi import net_earnings
@@ -191,7 +191,7 @@ def prices_of(typed_fuel_df: DataFrame) -> DataFrame:
 def files_net_earnings(trip_lines: DataFrame, fuel_lines: DataFrame) -> DataFrame:
     """(day, net) from the trip and fuel file lines."""
     totals = trip_file_totals(trip_lines)
-    joined = lookup_join(totals, fuel_file_prices(fuel_lines), "day")
+    joined = totals.join(fuel_file_prices(fuel_lines), "day")
     return joined.select(
         "day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
     )

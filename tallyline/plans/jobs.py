@@ -20,16 +20,16 @@ uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.render import join_fields
-from tallyline.operators.joins import lookup_join
-from tallyline.operators.ranking import top_k
+from tallyline.operators.ranking import top_k, with_position
 from tallyline.plans import feeds, lottery, taxi
 from tallyline.session import new_run_root
-from tallyline.sources.sinks import ensure_stage, path_exists, read_stage, write_lines, write_stage
+from tallyline.sources.sinks import ensure_stage, path_exists, publish, read_stage, write_lines, write_stage
 from tallyline.sources.tables import read_table
 from tallyline.sources.text_files import read_text_lines
 
@@ -134,18 +134,25 @@ def _feed_files(spark: SparkSession, files_path: str) -> DataFrame:
     return read_text_lines(spark, files_path).select("file_name", "line_no", "line")
 
 
+def _write_table(rows: DataFrame, path: str) -> None:
+    """Write a table beside ``path`` and rename it into place once complete."""
+    scratch = f"{path}.writing-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(scratch)
+    publish(rows.sparkSession, scratch, path)
+
+
 def _write_quarantine(judged: DataFrame, out_root: str, feed: str) -> None:
-    feeds.quarantine(judged).write.mode("errorifexists").parquet(_out(out_root, f"quarantine/{feed}"))
+    """Publish the set-aside lines; an existing folder is never replaced."""
+    _write_table(feeds.quarantine(judged), _out(out_root, f"quarantine/{feed}"))
 
 
 def _judged(spark: SparkSession, files_path: str, feed: str) -> DataFrame:
-    """Judged lines of one feed's files, kept (memory, then disk) for two writes.
+    """Judged lines of one feed's files.
 
-    The quarantine and the typed or aggregated output both come from the
-    same parsed lines; keeping them saves a second scan of the text.  A lost
-    executor's blocks are recomputed from the files.
+    The text is scanned once; the quarantine and the typed or aggregated
+    output both come from the numbered lines on shared storage.
     """
-    return feeds.judged_lines(_feed_files(spark, files_path), feed).persist(StorageLevel.MEMORY_AND_DISK)
+    return feeds.judged_lines(_feed_files(spark, files_path), feed)
 
 
 def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_root: str) -> DataFrame:
@@ -153,8 +160,7 @@ def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_roo
     _refuse_existing(spark, _out(out_root, f"typed/{feed}"), _out(out_root, f"quarantine/{feed}"))
     judged = _judged(spark, files_path, feed)
     _write_quarantine(judged, out_root, feed)
-    feeds.TYPED[feed](judged).write.mode("errorifexists").parquet(_out(out_root, f"typed/{feed}"))
-    judged.unpersist()
+    _write_table(feeds.TYPED[feed](judged), _out(out_root, f"typed/{feed}"))
     return spark.read.parquet(_out(out_root, f"typed/{feed}"))
 
 
@@ -164,21 +170,22 @@ def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: s
     judged = _judged(spark, files_path, "draws")
     _write_quarantine(judged, out_root, "draws")
     write_stage(feeds.top_numbers_of(feeds.typed_draws(judged), k), out_root, "top")
-    judged.unpersist()
     result = read_stage(spark, out_root, "top")
     write_lines(feeds.top_lines(result), _out(out_root, "top5"), order_by=["rank"])
     return result
 
 
-def trip_files_daily_totals_job(spark: SparkSession, files_path: str, out_root: str) -> DataFrame:
+def trip_files_daily_totals_job(
+    spark: SparkSession, files_path: str, out_root: str, sort_by_day: bool = False
+) -> DataFrame:
     """Daily totals of the good trip lines; bad lines quarantined; ``totals/`` lines."""
     _refuse_existing(spark, *(_out(out_root, p) for p in ("totals", "aggregate", "quarantine/trips")))
     judged = _judged(spark, files_path, "trips")
     _write_quarantine(judged, out_root, "trips")
     write_stage(feeds.totals_of(feeds.typed_trips(judged)), out_root, "aggregate")
-    judged.unpersist()
     totals = read_stage(spark, out_root, "aggregate")
-    write_lines(totals.select(join_fields(",", "day", "distance", "earnings").alias("line")), _out(out_root, "totals"))
+    lines = totals.select("day", join_fields(",", "day", "distance", "earnings").alias("line"))
+    write_lines(lines, _out(out_root, "totals"), order_by=["day"] if sort_by_day else None)
     return totals
 
 
@@ -193,12 +200,10 @@ def trip_fuel_files_net_earnings_job(
     _write_quarantine(trips, out_root, "trips")
     _write_quarantine(fuel, out_root, "fuel")
     write_stage(feeds.totals_of(feeds.typed_trips(trips)), out_root, "aggregate")
-    trips.unpersist()
     totals = read_stage(spark, out_root, "aggregate")
-    joined = lookup_join(totals, feeds.prices_of(feeds.typed_fuel(fuel)), "day")
+    joined = totals.join(feeds.prices_of(feeds.typed_fuel(fuel)), "day")
     net = joined.select("day", taxi.net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net"))
     write_stage(net, out_root, "net")
-    fuel.unpersist()
     result = read_stage(spark, out_root, "net")
     write_lines(result.select(join_fields(",", "day", "net").alias("line")), _out(out_root, "join"))
     return result
@@ -237,6 +242,29 @@ def query_taxi_net_earnings_job(spark: SparkSession, root: str) -> DataFrame:
     return taxi_net_earnings_job(trips, fuel, new_run_root(spark, "net-earnings"))
 
 
+def sorted_total_lines_job(trips: DataFrame, out_root: str) -> DataFrame:
+    """Write the daily totals as lines in day order and return them as read back.
+
+    (position, day, distance, earnings): the lines in order of file name, then
+    of their place in the file.  A day may hold commas; the last two fields are
+    the measures.
+    """
+    taxi_daily_totals_job(trips, out_root, sort_by_day=True)
+    lines = read_text_lines(trips.sparkSession, _out(out_root, "totals"), relative_to=_out(out_root, "totals"))
+    placed = with_position(lines, [F.asc("file_name"), F.asc("line_no")], "position")
+    fields = F.split("line", ",", -1)
+    return placed.select(
+        "position",
+        F.array_join(F.slice(fields, 1, F.size(fields) - 2), ",").alias("day"),
+        *(F.nullif(F.element_at(fields, i), F.lit("")).cast("double").alias(c) for i, c in ((-2, "distance"), (-1, "earnings"))),
+    )
+
+
+def query_sorted_total_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Run the sorted totals job over the trips under ``root`` and return the lines it wrote."""
+    return sorted_total_lines_job(read_table(spark, root, "taxi_trips", _TRIP_COLS), new_run_root(spark, "sorted-totals"))
+
+
 def query_written_total_lines(spark: SparkSession, root: str) -> DataFrame:
     """Run the daily totals job and read its text output back as lines."""
     trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)

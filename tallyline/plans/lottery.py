@@ -24,6 +24,10 @@ from tallyline.sources.tables import read_table
 
 TOP_K = 5
 
+# Each game draws so many different numbers, from 1 to the second figure.
+GAME_RULES = {"KENO20": (20, 80), "PICK6": (6, 59), "MEGA5": (5, 75), "POWER5": (5, 69), "CASH5": (5, 39)}
+
+
 def freq_order() -> list[Column]:
     """Order of the frequency reports: most frequent first, then the smaller
     number, then the token text (bytewise), which makes the order total."""
@@ -68,6 +72,40 @@ def number_frequency_by_game(draws: DataFrame) -> DataFrame:
     return count_by(draw_tokens(draws, ["game"]), ["game", "token"])
 
 
+def draw_fairness(draws: DataFrame) -> DataFrame:
+    """(game, number, draws, hits, expected, z): how far each number is from its fair share.
+
+    Copies of a draw count once, and draws that break their game's rules not
+    at all.  ``z`` is the deviation in standard errors; every number that a
+    game can draw has a row, also if it never came.
+    """
+    spark = draws.sparkSession
+    rules = spark.createDataFrame([(g, k, m) for g, (k, m) in GAME_RULES.items()], "game string, k int, m int")
+    numbers = F.array_distinct(F.transform(tokenize("numbers"), lambda t: t.try_cast("int")))
+    valid = (
+        draws.join(F.broadcast(rules), "game")  # one row per game
+        .withColumn("tokens", F.size(tokenize("numbers")))
+        .withColumn("drawn", numbers)
+        .where((F.col("tokens") == F.col("k")) & (F.size("drawn") == F.col("k")))
+        .where(F.forall("drawn", lambda n: n.isNotNull() & n.between(1, F.col("m"))))
+        .groupBy("draw_id", "game")
+        .agg(F.min("drawn").alias("drawn"))
+    )
+    played = valid.groupBy("game").agg(F.count(F.lit(1)).alias("draws"))
+    hits = valid.select("game", F.explode("drawn").alias("number")).groupBy("game", "number").agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+    rows = rules.join(played, "game").withColumn("number", F.explode(F.sequence(F.lit(1), F.col("m"))))
+    expected = F.col("draws") * F.col("k") / F.col("m")
+    spread = F.sqrt(F.col("expected") * (1 - F.col("k") / F.col("m")))
+    return (
+        rows.join(hits, ["game", "number"], "left")
+        .withColumn("hits", F.coalesce("hits", F.lit(0)))
+        .withColumn("expected", expected)
+        .select("game", "number", "draws", "hits", "expected", ((F.col("hits") - F.col("expected")) / spread).alias("z"))
+    )
+
+
 def top_numbers_by_game(draws: DataFrame, k: int = TOP_K) -> DataFrame:
     """(game, rank, number, freq): the ``k`` most frequent numbers of each game."""
     counted = with_number(number_frequency_by_game(draws))
@@ -170,6 +208,11 @@ def query_number_frequency_by_game(spark: SparkSession, root: str) -> DataFrame:
     return number_frequency_by_game(_draws(spark, root, ["game", "numbers"]))
 
 
+def query_draw_fairness(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of every number of each game against its fair share, over the draws under ``root``."""
+    return draw_fairness(read_table(spark, root, "lottery_draws", ["draw_id", "game", "numbers"]))
+
+
 def query_top_numbers_by_game(spark: SparkSession, root: str) -> DataFrame:
     """(game, rank, number, freq): the five most frequent numbers of each game, over the tables under ``root``."""
     return top_numbers_by_game(_draws(spark, root, ["game", "numbers"]))
@@ -264,3 +307,18 @@ PADDING_CONFLICTS_SQL = f"""WITH {_TOKENS_SQL},
 counts AS (SELECT token, CAST(token AS INTEGER) AS number, count(*) AS freq FROM tokens GROUP BY token)
 SELECT number, list_sort(list(token)) AS spellings, sum(freq)::BIGINT AS freq
 FROM counts GROUP BY number HAVING count(*) >= 2"""
+
+_GAME_RULES_SQL = ", ".join(f"('{game}', {k}, {m})" for game, (k, m) in GAME_RULES.items())
+
+DRAW_FAIRNESS_SQL = f"""WITH rules(game, k, m) AS (VALUES {_GAME_RULES_SQL}),
+drawn AS (SELECT DISTINCT draw_id, game, k, m,
+                 list_sort(list_transform(regexp_extract_all(numbers, '[^ \\t\\n\\r\\f]+'), lambda t: CAST(t AS INT))) AS n
+          FROM lottery_draws JOIN rules USING (game)),
+valid AS (SELECT * FROM drawn
+          WHERE len(n) = k AND len(list_distinct(n)) = k AND n[1] >= 1 AND n[-1] <= m),
+played AS (SELECT game, any_value(k) AS k, any_value(m) AS m, count(*) AS draws FROM valid GROUP BY game),
+hits AS (SELECT game, number, count(*) AS hits FROM (SELECT game, unnest(n) AS number FROM valid) GROUP BY ALL),
+rows AS (SELECT game, CAST(unnest(range(1, m + 1)) AS INT) AS number, draws, k, m FROM played)
+SELECT game, number, draws, coalesce(hits, 0) AS hits, draws * k / m AS expected,
+       (coalesce(hits, 0) - draws * k / m) / sqrt(draws * k / m * (1 - k / m)) AS z
+FROM rows LEFT JOIN hits USING (game, number)"""

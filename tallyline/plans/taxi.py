@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import normalized_day
 from tallyline.functions.render import join_fields
 from tallyline.operators.aggregate import count_by, sum_by
-from tallyline.operators.joins import complete, latest_per_key, lookup_join
+from tallyline.operators.joins import complete, latest_per_key
 from tallyline.operators.ranking import top_k, top_k_per_group, with_position
 from tallyline.operators.sketches import approx_distinct
 from tallyline.operators.union import union_tagged
@@ -117,7 +117,7 @@ def net_earnings(distance, earnings, price, miles_per_gallon: float = MILES_PER_
 def daily_totals_with_price(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(day, distance, earnings, price) for days with all three present."""
     prices = latest_fuel_price(fuel).select("day", "price")
-    joined = lookup_join(daily_totals(trips), prices, "day")
+    joined = daily_totals(trips).join(prices, "day")
     return joined.where(complete("distance", "earnings", "price")).select(
         "day", "distance", "earnings", "price"
     )
@@ -131,7 +131,7 @@ def daily_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFrame:
 
 def net_from_totals(totals: DataFrame, prices: DataFrame) -> DataFrame:
     """(day, net) from a daily totals table and a (day, price) table."""
-    joined = lookup_join(totals, prices, "day").where(complete("distance", "earnings", "price"))
+    joined = totals.join(prices, "day").where(complete("distance", "earnings", "price"))
     return joined.select("day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net"))
 
 
@@ -142,12 +142,19 @@ def normalized_daily_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFram
     differently; this one matches them by calendar date instead.
     """
     totals = daily_totals_normalized_days(trips)
-    joined = lookup_join(totals, latest_fuel_price_by_date(fuel), "date")
+    joined = totals.join(latest_fuel_price_by_date(fuel), "date")
     return joined.where(complete("distance", "earnings", "price")).select(
         "date", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
     )
 
 
+def weekly_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFrame:
+    """(week_start, days, net) per week from Monday, over the dates that have a net."""
+    days = normalized_daily_net_earnings(trips, fuel)
+    monday = F.date_sub("date", F.weekday("date"))
+    return days.groupBy(monday.alias("week_start")).agg(F.count(F.lit(1)).alias("days"), F.sum("net").alias("net"))
+
+
 def top_net_earning_days(trips: DataFrame, fuel: DataFrame, k: int = 5) -> DataFrame:
     """(rank, day, net): the ``k`` days with the highest net earnings."""
     ranked = top_k(daily_net_earnings(trips, fuel), [F.desc("net"), F.asc("day")], k)
@@ -157,7 +164,7 @@ def top_net_earning_days(trips: DataFrame, fuel: DataFrame, k: int = 5) -> DataF
 def medallion_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(medallion, day, net) per taxi and day with a non-null price."""
     prices = latest_fuel_price(fuel).select("day", "price")
-    joined = lookup_join(medallion_daily_totals(trips), prices, "day")
+    joined = medallion_daily_totals(trips).join(prices, "day")
     return joined.where(complete("distance", "earnings", "price")).select(
         "medallion", "day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
     )
@@ -166,13 +173,12 @@ def medallion_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFrame:
 def trip_net_earnings(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(trip_id, day, net) for every trip row whose day has a price.
 
-    The trip side is not aggregated, so a busy day holds many rows: the
-    price table (one row per day) is broadcast after a checked count, or
-    joined with the busy days salted when it is too large to broadcast.
+    The trip side is not aggregated, so a busy day holds many rows; the price
+    table has one row per day, so Spark broadcasts it or splits the busy day.
     """
     prices = latest_fuel_price(fuel).select("day", "price").where(F.col("price").isNotNull())
     rows = trip_days(trips, ["trip_id"] + MEASURES).where(complete(*MEASURES))
-    joined = lookup_join(rows, prices, "day")
+    joined = rows.join(prices, "day")
     return joined.select(
         "trip_id", "day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
     )
@@ -182,7 +188,7 @@ def days_without_fuel_price(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(day, trips, reason): trip days the net report drops, and why."""
     counts = count_by(trip_days(trips), "day", "trips")
     prices = latest_fuel_price(fuel).select("day", "price", F.lit(True).alias("_reported"))
-    joined = lookup_join(counts, prices, "day", how="left")
+    joined = counts.join(prices, "day", "left")
     reason = F.when(F.col("_reported").isNull(), F.lit("no_report")).when(
         F.col("price").isNull(), F.lit("null_price")
     )
@@ -192,11 +198,10 @@ def days_without_fuel_price(trips: DataFrame, fuel: DataFrame) -> DataFrame:
 def fuel_days_without_trips(trips: DataFrame, fuel: DataFrame) -> DataFrame:
     """(day, reports): fuel days whose exact text matches no trip day."""
     reports = count_by(fuel.select(F.col("price_day").alias("day")), "day", "reports")
-    # The fuel days are few and fixed: keep the trip rows whose day is a fuel
-    # day (checked broadcast), so only matched days, at most one row per
-    # fuel day after the partial distinct, ever leave the trip scan.
-    matched = lookup_join(trip_days(trips), reports.select("day"), "day", how="left_semi").distinct()
-    return lookup_join(reports, matched, "day", how="left_anti")
+    # Keeping only trips of a fuel day first leaves at most one row per fuel
+    # day and task after the partial distinct.
+    matched = trip_days(trips).join(reports.select("day"), "day", "left_semi").distinct()
+    return reports.join(matched, "day", "left_anti")
 
 
 def tagged_day_union(trips: DataFrame, fuel: DataFrame) -> DataFrame:
@@ -323,6 +328,11 @@ def query_latest_fuel_price(spark: SparkSession, root: str) -> DataFrame:
     return latest_fuel_price(_fuel(spark, root))
 
 
+def query_weekly_net_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """(week_start, days, net) per calendar week, over the tables under ``root``."""
+    return weekly_net_earnings(_trips(spark, root, _DAY_MEASURES), _fuel(spark, root))
+
+
 def query_fuel_price_revisions(spark: SparkSession, root: str) -> DataFrame:
     """(day, reports, low, high, latest) for days whose reports disagree, over the tables under ``root``."""
     return fuel_price_revisions(_fuel(spark, root))
@@ -554,3 +564,6 @@ prices AS (
 SELECT date, earnings - price * (distance / CAST(21.3 AS DOUBLE)) AS net
 FROM totals JOIN prices USING (date)
 WHERE date IS NOT NULL AND distance IS NOT NULL AND earnings IS NOT NULL AND price IS NOT NULL"""
+
+WEEKLY_NET_EARNINGS_SQL = f"""SELECT date_trunc('week', date)::DATE AS week_start, count(*) AS days, sum(net) AS net
+FROM ({NORMALIZED_DAILY_NET_EARNINGS_SQL}) GROUP BY 1"""

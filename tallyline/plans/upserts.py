@@ -1,92 +1,72 @@
 """Upserting resent and corrected trip records into a current-trip table.
 
 The table holds one current row per trip_id plus ``versions``, the number
-of records received for it.  An upsert merges a batch of records: per
-trip, the current row is the greatest under (received_at, then every
-column in table order, nulls first) among the stored row and the new
-records, and the version counts add up.
-
-The table is a changelog of committed batches (see
-``tallyline.streaming.changelog``): each upsert writes the merged rows of
-the trips it touches as a new batch with the next sequence number, and a
-reader keeps each trip's row from its latest batch.  A batch is named by a
-fingerprint of its rows (an order-independent sum of row hashes and the
-row count), so applying the same records again, in any row order, is a
-no-op and never double-counts versions.
+of records received for it.  The current row is the greatest under
+(received_at, then every column in table order, nulls first).
+
+What is stored is a ledger: how often each distinct record came in each run of
+each input.  An input is one delivery; a run is one attempt to apply it, in
+however many parts.  Parts of a run add up, and of the runs of an input the
+fullest counts, so applying an input again, in any order or split, changes
+nothing, while a new delivery of equal records does count.
+
+The ledger is a changelog of committed batches (see
+``tallyline.streaming.changelog``), one per upsert.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.plans.taxi import latest_trip_versions
-from tallyline.sources.tables import TRIP_COLUMNS, read_table
 from tallyline.session import new_run_root
-from tallyline.operators.joins import latest_per_key, lookup_join
-from tallyline.streaming.changelog import (
-    BATCH_COL,
-    all_batches,
-    batch_with_tag,
-    committed_batches,
-    compact,
-    current_rows,
-    write_batch,
-)
-from tallyline.streaming.queries import VERSIONS_SCHEMA
-
-
-def batch_fingerprint(df: DataFrame) -> str:
-    """Order-independent fingerprint of a batch's rows (one row to the driver)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).first()
-    return f"{row['n']}-{int(row['s'] or 0) & ((1 << 96) - 1):024x}"
+from tallyline.sources.tables import TRIP_COLUMNS, read_table
+from tallyline.streaming.changelog import BATCH_COL, all_batches, compact, last_batch, write_batch
+from tallyline.streaming.queries import TRIP_SCHEMA, VERSIONS_SCHEMA
+
+LEDGER_KEYS = [*TRIP_COLUMNS, "input_id", "run_id"]
+LEDGER_SCHEMA = f"{TRIP_SCHEMA}, input_id string, run_id string, records bigint"
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LEDGER_KEYS).agg(F.sum("records").alias("records"))
 
 
 def current_trips(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-trip table: one row per trip_id with ``versions``."""
-    return current_rows(
-        spark, table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA
-    ).select(*TRIP_COLUMNS, "versions")
+    rows = all_batches(spark, table_root, f"{LEDGER_SCHEMA}, {BATCH_COL} bigint")
+    if rows is None:
+        return spark.createDataFrame([], VERSIONS_SCHEMA)
+    # Dealt by trip once; all three groupings then stay where they are.
+    runs = _added_up(rows.repartition("trip_id"))
+    records = runs.groupBy(*TRIP_COLUMNS, "input_id").agg(F.max("records").alias("records"))
+    order = F.struct("received_at", *[c for c in TRIP_COLUMNS if c != "received_at"])
+    best = records.groupBy("trip_id").agg(F.max(order).alias("_best"), F.sum("records").alias("versions"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS], "versions")
 
 
-def upsert_trips(updates: DataFrame, table_root: str, compact_every: int | None = 20) -> DataFrame:
+def upsert_trips(
+    updates: DataFrame, table_root: str, input_id: str, run_id: str | None = None, compact_every: int | None = 20
+) -> DataFrame:
     """Merge trip records into the table under ``table_root``; return the table.
 
-    Every ``compact_every`` upserts the table is snapshotted, so reads and
-    later merges scan the snapshot plus the recent batches only.
+    ``input_id`` names the delivery that the records belong to.  Parts of one
+    attempt to apply it share a ``run_id``; without one, the call is a run of
+    its own.  Every ``compact_every`` upserts the ledger is snapshotted.
     """
     spark = updates.sparkSession
-    records = updates.select(*TRIP_COLUMNS)
-    fingerprint = batch_fingerprint(records)
-    if batch_with_tag(spark, table_root, fingerprint):
-        return current_trips(spark, table_root)
-    incoming = latest_trip_versions(records)
-    batches = committed_batches(spark, table_root)
-    seq = batches[-1][0] + 1 if batches else 0
-    if batches:
-        # Only stored rows of the incoming trips are read into the merge: the
-        # raw changelog rows are cut to those trip ids before the per-trip
-        # aggregate, so an upsert costs the size of its batch plus a scan.
-        stored = all_batches(spark, table_root, VERSIONS_SCHEMA + f", {BATCH_COL} bigint")
-        touched = lookup_join(stored, incoming.select("trip_id"), "trip_id", how="left_semi")
-        existing = latest_per_key(touched, "trip_id", [BATCH_COL], TRIP_COLUMNS[1:] + ["versions"])
-        order = F.struct(F.col("received_at").alias("_o"), *[F.col(c).alias(c) for c in TRIP_COLUMNS])
-        merged = (
-            existing.unionByName(incoming)
-            .groupBy("trip_id")
-            .agg(F.max(order).alias("_best"), F.sum("versions").alias("versions"))
-            .select(*[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS], "versions")
-        )
-    else:
-        merged = incoming
-    write_batch(merged, seq, table_root, tag=fingerprint)
+    counted = updates.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
+    ids = [F.lit(input_id).alias("input_id"), F.lit(run_id or uuid.uuid4().hex).alias("run_id")]
+    seq = last_batch(spark, table_root) + 1
+    write_batch(counted.select(*TRIP_COLUMNS, *ids, "records"), seq, table_root)
     if compact_every and seq > 0 and seq % compact_every == 0:
-        compact(spark, table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA)
+        compact(spark, table_root, LEDGER_KEYS, ["records"], LEDGER_SCHEMA, merge=_added_up)
     return current_trips(spark, table_root)
 
 
 def query_upsert_trips(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the whole trip table into a fresh current-trip table."""
     trips = read_table(spark, root, "taxi_trips", TRIP_COLUMNS)
-    return upsert_trips(trips, new_run_root(spark, "trip-versions"))
+    return upsert_trips(trips, new_run_root(spark, "trip-versions"), input_id="taxi_trips")

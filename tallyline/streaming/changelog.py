@@ -4,7 +4,7 @@ A streaming aggregate in ``update`` mode emits, per micro-batch, the keys
 whose value changed, with their new value.  ``write_batch`` stores those
 rows as one committed folder per batch id (an attempt folder plus a
 ``_COMMITTED`` marker).  A replayed batch (same id after a restart) whose
-folder is already committed is skipped, and a half-written attempt is
+folder is already committed is not written again, and a half-written attempt is
 never read, so every batch lands exactly once.  ``current_rows`` keeps,
 per key, the row of the latest batch.
 
@@ -26,68 +26,63 @@ from tallyline.operators.joins import latest_per_key
 from tallyline.sources.sinks import _fs, stage_complete, write_stage
 
 BATCH_COL = "batch_id"
-_NAME = re.compile(r"^(batch|snapshot)-([0-9]+)(?:-(.*))?$")
+_NAME = re.compile(r"^(batch|snapshot)-([0-9]+)$")
 
 
-def batch_name(batch_id: int, tag: str | None = None) -> str:
-    """Folder name of batch ``batch_id``, optionally tagged (e.g. a fingerprint)."""
-    return f"batch-{batch_id:012d}" + (f"-{tag}" if tag else "")
+def batch_name(batch_id: int) -> str:
+    """Folder name of batch ``batch_id``."""
+    return f"batch-{batch_id:012d}"
 
 
-def write_batch(df: DataFrame, batch_id: int, table_root: str, tag: str | None = None) -> bool:
+def write_batch(df: DataFrame, batch_id: int, table_root: str) -> bool:
     """Append the rows of micro-batch ``batch_id`` once, whatever the replays.
 
-    Returns False when that batch was already committed.
+    Returns False when that batch was already committed.  Its rows are then
+    computed all the same: the stream's state is only saved for a batch that ran.
     """
     spark = df.sparkSession
-    name = batch_name(batch_id, tag)
+    name = batch_name(batch_id)
     if stage_complete(spark, table_root, name) is not None:
+        df.write.format("noop").mode("overwrite").save()
         return False
     write_stage(df.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), table_root, name)
     return True
 
 
-def _committed(spark: SparkSession, table_root: str, kind: str) -> list[tuple[int, str, str | None, str]]:
-    """(id, name, tag, committed folder) of each committed ``kind`` folder."""
+def _folders(spark: SparkSession, table_root: str, kind: str) -> list[tuple[int, str]]:
+    """(id, name) of each ``kind`` folder by id, complete or not."""
     fs, jroot = _fs(spark, table_root)
     if not fs.exists(jroot):
         return []
-    out = []
-    for status in fs.listStatus(jroot):
-        m = _NAME.match(status.getPath().getName())
-        if status.isDirectory() and m and m.group(1) == kind:
-            done = stage_complete(spark, table_root, m.group(0))
-            if done is not None:
-                out.append((int(m.group(2)), m.group(0), m.group(3), done))
-    return sorted(out)
-
-
-def committed_batches(spark: SparkSession, table_root: str) -> list[tuple[int, str, str | None, str]]:
-    """(id, name, tag, folder) of every committed batch, in id order.
-
-    One entry per micro-batch: the list is bounded by the batches run, not
-    by the data, and is read on the driver only as folder names.
-    """
-    return _committed(spark, table_root, "batch")
+    names = [_NAME.match(s.getPath().getName()) for s in fs.listStatus(jroot) if s.isDirectory()]
+    return sorted((int(m.group(2)), m.group(0)) for m in names if m and m.group(1) == kind)
 
 
 def latest_snapshot(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
     """(covered batch id, folder) of the newest committed snapshot, if any."""
-    snaps = _committed(spark, table_root, "snapshot")
-    return (snaps[-1][0], snaps[-1][3]) if snaps else None
+    for covered, name in reversed(_folders(spark, table_root, "snapshot")):
+        if (done := stage_complete(spark, table_root, name)) is not None:
+            return covered, done
+    return None
+
+
+def committed_batches(spark: SparkSession, table_root: str, after: int = -1) -> list[tuple[int, str]]:
+    """(id, folder) of every committed batch later than ``after``, in id order."""
+    found = [(i, stage_complete(spark, table_root, n)) for i, n in _folders(spark, table_root, "batch") if i > after]
+    return [(i, folder) for i, folder in found if folder is not None]
 
 
-def batch_with_tag(spark: SparkSession, table_root: str, tag: str) -> bool:
-    return any(t == tag for _, _, t, _ in committed_batches(spark, table_root))
+def last_batch(spark: SparkSession, table_root: str) -> int:
+    """The id of the latest committed batch; -1 if there is none."""
+    covered = (latest_snapshot(spark, table_root) or (-1,))[0]
+    return max([covered, *(i for i, _ in committed_batches(spark, table_root, covered))])
 
 
 def live_folders(spark: SparkSession, table_root: str) -> list[str]:
     """Folders a reader needs: the newest snapshot and the batches after it."""
     snap = latest_snapshot(spark, table_root)
     covered = snap[0] if snap else -1
-    return ([snap[1]] if snap else []) + [
-        folder for bid, _, _, folder in committed_batches(spark, table_root) if bid > covered
-    ]
+    return ([snap[1]] if snap else []) + [folder for _, folder in committed_batches(spark, table_root, covered)]
 
 
 def all_batches(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame | None:
@@ -116,18 +111,24 @@ def current_rows(
     return latest_per_key(rows, keys, [BATCH_COL], values).select(*keys, *values)
 
 
-def compact(spark: SparkSession, table_root: str, keys: list[str], values: list[str], schema: str) -> int | None:
-    """Snapshot the current rows; returns the latest batch id it covers."""
-    batches = committed_batches(spark, table_root)
+def compact(
+    spark: SparkSession, table_root: str, keys: list[str], values: list[str], schema: str, merge=None
+) -> int | None:
+    """Snapshot the current rows; returns the latest batch id it covers.
+
+    ``merge`` makes one row per key of all rows so far; by default the row of
+    the latest batch counts.
+    """
+    snap = latest_snapshot(spark, table_root)
+    covered = snap[0] if snap else -1
+    batches = committed_batches(spark, table_root, covered)
     if not batches:
-        return None
+        return snap[0] if snap else None
     last = batches[-1][0]
-    snap = latest_snapshot(spark, table_root)
-    if snap is not None and snap[0] >= last:
-        return snap[0]
     rows = all_batches(spark, table_root, schema + f", {BATCH_COL} bigint").where(F.col(BATCH_COL) <= last)
-    current = latest_per_key(rows, keys, [BATCH_COL], values + [BATCH_COL])
+    current = merge(rows) if merge else latest_per_key(rows, keys, [BATCH_COL], values)
+    current = current.select(*keys, *values).withColumn(BATCH_COL, F.lit(last).cast("bigint"))
     name = f"snapshot-{last:012d}"
     if stage_complete(spark, table_root, name) is None:
-        write_stage(current.select(*keys, *values, BATCH_COL), table_root, name)
+        write_stage(current, table_root, name)
     return last

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.tokens import tokenize
-from tallyline.operators.joins import complete, lookup_join
+from tallyline.operators.joins import complete
 from tallyline.plans import feeds
 from tallyline.plans.taxi import latest_fuel_price, net_earnings
 from tallyline.sources.tables import TRIP_COLUMNS
-from tallyline.sources.text_files import number_lines
+from tallyline.sources.text_files import read_text_lines
 from tallyline.streaming.changelog import all_batches, compact, current_rows, write_batch
 
 # Snapshot a kept table every this many micro-batches (see changelog.compact).
@@ -201,7 +201,7 @@ def start_net_earnings(
     totals = streaming_daily_totals(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
 
     def sink(updated: DataFrame, batch_id: int) -> None:
-        joined = lookup_join(updated, prices, "day").where(complete("distance", "earnings", "price"))
+        joined = updated.join(prices, "day").where(complete("distance", "earnings", "price"))
         net = joined.select(
             "day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
         )
@@ -274,7 +274,9 @@ def watermarked_daily_totals(trips: DataFrame, delay: str = "3 days") -> DataFra
     A day is closed and emitted once the stream's event time has passed its
     end by ``delay``; records for a closed day are dropped.
     """
-    event = F.col("dropoff_at").cast("timestamp")
+    # The local time is read as UTC, so the day is the one the meter showed
+    # whatever the session's time zone.
+    event = F.to_timestamp(F.concat(F.col("dropoff_at").cast("string"), F.lit("Z")))
     rows = trips.where(F.col("dropoff_at").isNotNull()).withColumn("_event", event)
     agg = (
         rows.withWatermark("_event", delay)
@@ -285,7 +287,7 @@ def watermarked_daily_totals(trips: DataFrame, delay: str = "3 days") -> DataFra
             F.sum("earnings").alias("earnings"),
         )
     )
-    return agg.select(F.to_date(F.col("window.start")).alias("day"), "trips", "distance", "earnings")
+    return agg.select(F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86_400).cast("int")).alias("day"), "trips", "distance", "earnings")
 
 
 def start_watermarked_totals(
@@ -332,25 +334,32 @@ def start_file_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Ingest whole delivered files of one feed as they land.
+    """Ingest delivered files of one feed as they land.
 
-    Files sit in folders named ``file_name=<name>``.  Each micro-batch
-    numbers the lines of its files, appends the good lines to the typed
+    Files sit in folders named ``file_name=<name>``.  The stream only finds the
+    new files; their text is then read in splits, so a file may have any size.
+    Each micro-batch numbers the lines of its files, appends the good lines to the typed
     table and the others, with their reason, to the quarantine table.  The
     file source's checkpoint records which files were taken, so a restart
     neither reads a file twice nor skips one; each batch's output is written
     once whatever the replays.
     """
-    reader = spark.readStream.schema("value string, file_name string")
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary, file_name string"
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(source, wholetext=True)
+    files = reader.load(source).select("path")  # without their content
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch.select("file_name", F.col("value").alias("text")))
-        judged = feeds.judged_lines(lines, feed)
+        paths = [r.path for r in batch.collect()]  # one short row per new file
+        if not paths:
+            return
+        lines = read_text_lines(batch.sparkSession, paths, named_by_folder=True, base_path=source)
+        judged = feeds.judged_lines(lines, feed).persist()
         write_batch(feeds.TYPED[feed](judged), batch_id, typed_root)
         write_batch(feeds.quarantine(judged), batch_id, quarantine_root)
+        judged.unpersist()
 
     return (
         files.writeStream.option("checkpointLocation", checkpoint)

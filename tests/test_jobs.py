@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.plans import jobs
 from tallyline.sources import sinks
@@ -213,6 +214,57 @@ def test_read_text_lines_numbers_lines_of_a_file_split_between_tasks(spark, scra
     assert sorted((r.line_no, r.line) for r in got) == [(i + 1, line) for i, line in enumerate(lines)]
 
 
+def test_lines_survive_a_change_of_the_split_size_between_reads(spark, scratch):
+    # Made-up file of 40 MB; more cores than before make Spark cut it in more splits.
+    os.makedirs(os.path.join(scratch, "in"))
+    with open(os.path.join(scratch, "in", "big.csv"), "w") as fh:
+        fh.writelines(f"{i:07d},{'x' * 90}\n" for i in range(400_000))
+    key = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(key, "1")
+        lines = read_text_lines(spark, os.path.join(scratch, "in"))
+        spark.conf.set(key, "8")
+        right = F.col("line_no") == F.substring("line", 1, 7).cast("long") + 1
+        assert lines.where(right).count() == 400_000
+    finally:
+        spark.conf.unset(key)
+
+
+def test_sorted_total_lines_are_read_back_in_day_order(spark, scratch):
+    # Made-up trips: a day with a comma, an empty day and one without measures.
+    trips = spark.createDataFrame(
+        [("b", 1.0, 2.0), ("a,c", 1.5, None), ("", 3.0, 4.0), (" b", None, None), (None, 1.0, 1.0), ("b", 1.0, 2.0)],
+        "dropoff_day string, distance double, earnings double",
+    )
+    got = jobs.sorted_total_lines_job(trips, os.path.join(scratch, "out")).orderBy("position").collect()
+    assert [tuple(r) for r in got] == [
+        (1, "", 3.0, 4.0), (2, " b", None, None), (3, "a,c", 1.5, None), (4, "b", 2.0, 4.0)
+    ]
+
+
+def test_command_line_runs_the_reports_on_text_files(spark, scratch):
+    from tallyline import cli
+
+    # Made-up feeds of a few lines.
+    feeds = {
+        "draws": "01/02/2016,05 09 45,2\n01/03/2016,05 09,2\n",
+        "trips": "t,2016-01-04,m,h,p,q,21.3,30.0\nt,2016-01-04,m,h,p,q,0,20.0\n",
+        "fuel": "2016-01-04,1,2,3,2.5\n",
+    }
+    for name, text in feeds.items():
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "a.csv"), "w") as fh:
+            fh.write(text)
+    trips, out = os.path.join(scratch, "trips"), os.path.join(scratch, "out")
+    assert cli.main(["lottery-top5", "--files", os.path.join(scratch, "draws"), "--out", out + "/top"]) == 0
+    assert text_lines(out + "/top/top5") == ["5\t2", "9\t2", "45\t1"]
+    assert cli.main(["daily-totals", "--files", trips, "--out", out + "/totals", "--sorted"]) == 0
+    assert text_lines(out + "/totals/totals") == ["2016-01-04,21.3,50.0"]
+    fuel = os.path.join(scratch, "fuel")
+    assert cli.main(["net-earnings", "--files", trips, "--fuel-files", fuel, "--out", out + "/net"]) == 0
+    assert text_lines(out + "/net/join") == ["2016-01-04,47.5"]
+
+
 def test_command_line_loads_delivered_files(spark, scratch):
     from tallyline import cli
 

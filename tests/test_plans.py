@@ -32,7 +32,7 @@ def test_top_per_game_limits_groups_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_trip_lookup_is_broadcast_after_checked_count(spark):
+def test_small_price_table_is_broadcast(spark):
     text = plan(taxi.query_trip_net_earnings(spark, root()))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from tallyline.plans import lottery, taxi, upserts
 from tallyline.streaming import changelog
+from tallyline.sources.sinks import stage_complete
 from tallyline.streaming import queries as S
 
 from test_taxi import TRIP_SCHEMA
@@ -114,19 +115,103 @@ def test_watermarked_totals_drop_records_after_their_day_closed(spark, scratch):
     assert got[datetime.date(2016, 1, 1)] == 1
 
 
-def test_upsert_is_idempotent_and_split_invariant(spark, scratch):
-    rows = trip_rows(60)
+def test_upsert_of_an_input_again_in_other_parts_changes_nothing(spark, scratch):
+    rows = trip_rows(60) + trip_rows(5)
     whole = spark.createDataFrame(rows, TRIP_SCHEMA)
     expected = sorted_rows(taxi.latest_trip_versions(whole))
-    one = os.path.join(scratch, "one")
-    assert sorted_rows(upserts.upsert_trips(whole, one)) == expected
-    assert sorted_rows(upserts.upsert_trips(whole.orderBy(F.rand(3)), one)) == expected
-    split = os.path.join(scratch, "split")
-    upserts.upsert_trips(spark.createDataFrame(rows[30:], TRIP_SCHEMA), split)
-    got = upserts.upsert_trips(spark.createDataFrame(rows[:30], TRIP_SCHEMA), split)
-    assert sorted_rows(got) == expected
-    again = upserts.upsert_trips(spark.createDataFrame(rows[30:], TRIP_SCHEMA), split)
-    assert sorted_rows(again) == expected
+    assert sorted_rows(upserts.upsert_trips(whole, scratch, "january")) == expected
+    parts = [spark.createDataFrame(part, TRIP_SCHEMA) for part in (rows[40:], rows[:40])]
+    for part in parts:
+        got = upserts.upsert_trips(part, scratch, "january", run_id="second")
+        assert sorted_rows(got) == expected
+    again = upserts.upsert_trips(parts[1], scratch, "february", compact_every=1)
+    assert sorted_rows(again) == sorted_rows(taxi.latest_trip_versions(whole.union(parts[1])))
+    assert sorted_rows(upserts.current_trips(spark, scratch)) == sorted_rows(again)
+
+
+def test_upsert_in_parts_equals_one_run(spark, scratch):
+    rows = trip_rows(60)
+    for part in (rows[30:], rows[:30]):
+        got = upserts.upsert_trips(spark.createDataFrame(part, TRIP_SCHEMA), scratch, "january", run_id="first")
+    assert sorted_rows(got) == sorted_rows(taxi.latest_trip_versions(spark.createDataFrame(rows, TRIP_SCHEMA)))
+
+
+def forget_last_commit(ckpt):
+    """What a stop between the table's commit and the stream's leaves behind."""
+    commits = sorted((n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        if os.path.exists(path := os.path.join(ckpt, "commits", name)):
+            os.remove(path)
+
+
+@pytest.mark.parametrize("report", ["totals", "tokens", "net", "versions"])
+def test_stream_restarts_after_a_stop_before_its_last_commit(spark, scratch, report):
+    landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
+    draw_schema = "draw_id bigint, game string, draw_date string, numbers string, bonus string, multiplier string"
+    fuel = spark.createDataFrame(
+        [(f"2016-01-0{d}", 2.0, d, datetime.datetime(2016, 1, 1)) for d in range(1, 6)],
+        "price_day string, buffalo double, report_id bigint, reported_at timestamp",
+    )
+    if report == "tokens":
+        schema, rows = draw_schema, [(i, "K", "d", f"0{i % 4} 7", None, None) for i in range(40)]
+    else:
+        schema, rows = TRIP_SCHEMA, trip_rows(40)
+    run, batch = {
+        "totals": (S.run_daily_totals, taxi.daily_totals),
+        "tokens": (S.run_token_frequency, lottery.token_frequency),
+        "net": (lambda s, src, *a: S.run_net_earnings(s, src, fuel, *a), lambda t: taxi.daily_net_earnings(t, fuel)),
+        "versions": (S.run_trip_versions, taxi.latest_trip_versions),
+    }[report]
+    spark.createDataFrame(rows[:20], schema).write.parquet(os.path.join(landing, "a"))
+    run(spark, landing, table, ckpt)
+    forget_last_commit(ckpt)
+    spark.createDataFrame(rows[20:], schema).write.parquet(os.path.join(landing, "b"))
+    got = run(spark, landing, table, ckpt)
+    assert sorted_rows(got) == sorted_rows(batch(spark.createDataFrame(rows, schema)))
+
+
+def test_watermarked_day_is_the_meters_in_any_time_zone(spark, scratch):
+    t = datetime.datetime(2016, 1, 5, 12)
+    rows = [(i, "x", "M", None, None, t + datetime.timedelta(days=9 * i), 1.0, 1.0, "CRD", t) for i in range(2)]
+    land(spark, rows, os.path.join(scratch, "landing"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            out = os.path.join(scratch, zone.replace("/", "-"))
+            got = S.run_watermarked_totals(spark, os.path.join(scratch, "landing"), out, out + "-ckpt", delay="1 day")
+            assert [r.day for r in got.collect()] == [datetime.date(2016, 1, 5)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reading_opens_no_marker_before_the_snapshot(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([("d", 1.0, 2.0)], "day string, distance double, earnings double")
+    for i in range(6):
+        changelog.write_batch(rows, i, scratch)
+        if i == 3:
+            changelog.compact(spark, scratch, ["day"], ["distance", "earnings"], S.TOTALS_SCHEMA)
+    opened = []
+    monkeypatch.setattr(changelog, "stage_complete", lambda s, r, n: opened.append(n) or stage_complete(s, r, n))
+    assert len(changelog.live_folders(spark, scratch)) == 3
+    assert opened == ["snapshot-000000000003", "batch-000000000004", "batch-000000000005"]
+
+
+def test_file_ingest_numbers_a_file_of_several_splits(spark, scratch):
+    landing, typed, bad, ckpt = (os.path.join(scratch, p) for p in ("landing", "typed", "bad", "ckpt"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        for name in ("a", "b"):  # made-up trip files, the second after a restart
+            folder = os.path.join(landing, f"file_name=trips%2F{name}.csv")
+            os.makedirs(folder)
+            with open(os.path.join(folder, "part-0.txt"), "w") as fh:
+                fh.writelines(f"t{i},d,m,h,p,q,1.0,2.0\n" for i in range(1, 1001))
+            got = S.run_trip_file_ingest(spark, landing, typed, bad, ckpt)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = sorted((r.file_name, r.line_no, r.trip_id) for r in got.collect())
+    assert found == [(f"trips/{n}.csv", i, f"t{i}") for n in "ab" for i in range(1, 1001)]
 
 
 def test_trip_file_ingest_reads_each_file_once(spark, scratch):
@@ -171,7 +256,8 @@ def test_compacted_upsert_table_keeps_versions(spark, scratch):
     rows = trip_rows(45)
     root = os.path.join(scratch, "t")
     for i in range(3):
-        upserts.upsert_trips(spark.createDataFrame(rows[i * 15 : (i + 1) * 15], TRIP_SCHEMA), root, compact_every=1)
+        part = spark.createDataFrame(rows[i * 15 : (i + 1) * 15], TRIP_SCHEMA)
+        upserts.upsert_trips(part, root, f"part {i}", compact_every=1)
     assert changelog.latest_snapshot(spark, root) is not None
     expected = sorted_rows(taxi.latest_trip_versions(spark.createDataFrame(rows, TRIP_SCHEMA)))
     assert sorted_rows(upserts.current_trips(spark, root)) == expected

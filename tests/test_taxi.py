@@ -8,7 +8,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import lookup_join
 from tallyline.plans import taxi
 
 TRIP_SCHEMA = (
@@ -114,19 +113,6 @@ def test_null_measures(spark):
     assert taxi.trip_net_earnings(trips, fuel).count() == 0
 
 
-def test_salted_lookup_join_equals_broadcast_join(spark):
-    # One hot day holds most rows; the salted path must give the same rows.
-    rows = [("hot", "A", 1.0, float(i)) for i in range(300)] + [(f"d{i}", "B", 2.0, 3.0) for i in range(40)]
-    trips = trips_df(spark, rows).select(F.col("dropoff_day").alias("day"), "trip_id", "earnings")
-    prices = spark.createDataFrame([("hot", 2.0)] + [(f"d{i}", 1.0) for i in range(0, 40, 2)], "day string, price double")
-    a = sorted(lookup_join(trips, prices, "day").collect())
-    b = sorted(lookup_join(trips, prices, "day", max_broadcast_rows=0, hot_keys=2, salt_buckets=7).collect())
-    assert a == b and len(a) == 320
-    anti_a = sorted(lookup_join(trips, prices, "day", how="left_anti").collect())
-    anti_b = sorted(lookup_join(trips, prices, "day", how="left_anti", max_broadcast_rows=0, hot_keys=2).collect())
-    assert anti_a == anti_b and len(anti_a) == 20
-
-
 def test_latest_trip_versions_tie_rule(spark):
     t = datetime.datetime(2016, 1, 1, 10, 0, 0)
     rows = [
@@ -223,12 +209,14 @@ def test_normalized_net_earnings_match_across_spellings(spark):
     assert taxi.daily_net_earnings(trips, fuel).count() == 0
 
 
-def test_salted_left_join_keeps_unmatched_and_null_keys(spark):
-    # Made-up rows: a hot day, a few cold days, and rows without a day.
-    rows = [("hot", 1.0)] * 200 + [(f"d{i}", 2.0) for i in range(10)] + [(None, 3.0)] * 5
-    left = spark.createDataFrame(rows, "day string, v double")
-    prices = spark.createDataFrame([("hot", 1.5), ("d1", 2.5)], "day string, price double")
-    a = sorted(lookup_join(left, prices, "day", how="left").collect(), key=repr)
-    b = sorted(lookup_join(left, prices, "day", how="left", max_broadcast_rows=0, hot_keys=3, salt_buckets=5).collect(), key=repr)
-    assert a == b and len(a) == 215
-    assert sum(1 for r in a if r.price is None) == 14
+def test_weekly_net_earnings_run_on_across_the_year_end(spark):
+    trips = trips_df(spark, [("2015-12-31", "A", 21.3, 10.0), ("01/03/2016", "A", 21.3, 20.0), ("2016-01-04", "A", 0.0, 5.0)])
+    fuel = fuel_df(spark, [("2015-12-31", 2.0, 1, 0), ("2016-01-03", 3.0, 2, 0), ("01/04/2016", 1.0, 3, 0)])
+    got = [tuple(r) for r in taxi.weekly_net_earnings(trips, fuel).orderBy("week_start").collect()]
+    assert got == [(datetime.date(2015, 12, 28), 2, pytest.approx(25.0)), (datetime.date(2016, 1, 4), 1, 5.0)]
+
+
+def test_current_trip_moves_every_column_once(spark):
+    plan = taxi.latest_trip_versions(trips_df(spark, [("d", "A", 1.0, 2.0)]))._jdf.queryExecution().optimizedPlan().toString()
+    ordered = plan[plan.index("max(struct(") :].split("AS _best")[0]
+    assert ordered.count("earnings#") == 1 and ordered.count("received_at#") == 1
