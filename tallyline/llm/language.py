@@ -77,6 +77,7 @@ class Encoder:
 
 def learn_profiles(
     docs: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = SAMPLE_PER_LANGUAGE,
@@ -84,11 +85,13 @@ def learn_profiles(
 ) -> dict[str, np.ndarray]:
     """One prototype per language from about ``per_language`` texts of each.
 
-    Texts are chosen by a hash of their content, so the sample is the same
-    on every run.  Rows without a language or text teach nothing.
+    Texts are chosen by a hash of their id and content, so the sample is the
+    same on every run.  Rows without a language or text teach nothing.
     """
     rows = docs.select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")
+        F.col(lang_col).cast("string").alias("lang"),
+        F.col(text_col).cast("string").alias("text"),
+        F.xxhash64(id_col, text_col).alias("draw"),
     ).dropna()
     # One row per language, each with its share of texts to take.
     counts = {r.lang: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -98,7 +101,7 @@ def learn_profiles(
         [(k, int(min(1.0, per_language / n) * (1 << 30))) for k, n in counts.items()], "lang string, share long"
     )
     sample = rows.join(F.broadcast(shares), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share")
+        F.pmod("draw", F.lit(1 << 30)) < F.col("share")
     )
 
     def run(batches):
