@@ -24,7 +24,7 @@ def _state(links: DataFrame) -> tuple:
 
 
 def connected_roots(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` of every node that has a link to another one.
+    """``(node, root)`` of every linked node that is not itself a root.
 
     ``edges`` has two columns of one type, the ends of each link, in any
     order and with repeats; links with a null end or from a node to itself

@@ -31,7 +31,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 # Buckets of up to this many fingerprints are compared directly; larger ones
-# go through the points between their members (see _links_of_large).
+# go through the points between their members (see _links_of_crowded).
 DIRECT_LIMIT = 4096
 
 
@@ -115,30 +115,23 @@ def _links_of_small(buckets: DataFrame, radius: int) -> DataFrame:
     return groups.mapInArrow(run, "a long, b long")
 
 
-def _links_of_large(buckets: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """Links in buckets of any size, with work in proportion to their members.
+def _links_of_crowded(prints: DataFrame, radius: int) -> DataFrame:
+    """Links among any number of fingerprints, with work in proportion to them.
 
     Two fingerprints within the (even) radius have a point between them, at
-    most half the radius from each.  Every member is dealt to all points that
-    near it on the positions its table ignores; members that share a point
-    are within the radius of each other, and are linked to the smallest.  A
-    point has no more members than there are points around it.
+    most half the radius from each.  Every fingerprint is dealt to all points
+    that near it; those that share a point are within the radius of each other,
+    and are linked to the smallest.  A point has no more members than there are
+    points around it.
     """
-    flips = []
-    for mask in masks:
-        free = [1 << i for i in range(64) if not mask >> i & 1]
-        reach = {0}
-        for _ in range(radius // 2):
-            reach |= {x ^ bit for x in reach for bit in free}
-        flips.append([x - (1 << 64) if x >> 63 else x for x in sorted(reach)])
-    table = buckets.sparkSession.createDataFrame(list(enumerate(flips)), "t int, flips array<long>")
-    points = (
-        buckets.join(F.broadcast(table), "t")  # one row per table
-        .select("t", "fp", F.explode("flips").alias("flip"))
-        .select("t", "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("point"))
-    )
+    points = prints.select("fp", F.col("fp").alias("point"), F.lit(64).alias("bit"))
+    for _ in range(radius // 2):  # flip a lower bit than before, or (-1) no more
+        lower = F.sequence(F.lit(-1), F.greatest(F.col("bit") - 1, F.lit(-1)))
+        points = points.select("fp", "point", F.explode(lower).alias("bit")).withColumn(
+            "point", F.expr("point ^ if(bit < 0, 0L, shiftleft(1L, bit))")
+        )
     return (
-        points.withColumn("b", F.min("fp").over(Window.partitionBy("t", "point")))
+        points.withColumn("b", F.min("fp").over(Window.partitionBy("point")))
         .where(F.col("fp") != F.col("b"))
         .select(F.col("fp").alias("a"), "b")
     )
@@ -159,10 +152,12 @@ def near_links(
         "fp",
         F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)) for m in masks])).alias("t", "key"),
     )
-    size = F.count(F.lit(1)).over(Window.partitionBy("t", "key"))
-    buckets = looked_up.withColumn("n", size).where("n > 1").checkpoint()
+    # Counted before they meet, so a bucket of any size is split between tasks.
+    sizes = looked_up.groupBy("t", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    buckets = looked_up.join(sizes, ["t", "key"]).checkpoint()
     links = _links_of_small(buckets.where(F.col("n") <= direct_limit), radius)
-    return links.union(_links_of_large(buckets.where(F.col("n") > direct_limit), masks, radius))
+    crowded = buckets.where(F.col("n") > direct_limit).select("fp").distinct()
+    return links.union(_links_of_crowded(crowded, radius))
 
 
 def near_duplicates(
@@ -193,7 +188,7 @@ def near_duplicates(
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root")
     )
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first")).checkpoint()
     by_print = rooted.select("fp", "root").join(groups, "root").select("fp", "first")
     return prints.join(by_print, "fp").select(
         "doc_id",
