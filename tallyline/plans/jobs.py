@@ -30,7 +30,7 @@ from tallyline.operators.ranking import top_k, with_position
 from tallyline.plans import feeds, lottery, taxi
 from tallyline.session import new_run_root
 from tallyline.sources.sinks import ensure_stage, path_exists, publish, read_stage, write_lines, write_stage
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import TRIP_COLUMNS, read_table
 from tallyline.sources.text_files import read_text_lines
 
 
@@ -134,10 +134,10 @@ def _feed_files(spark: SparkSession, files_path: str) -> DataFrame:
     return read_text_lines(spark, files_path).select("file_name", "line_no", "line")
 
 
-def _write_table(rows: DataFrame, path: str) -> None:
+def _write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a table beside ``path`` and rename it into place once complete."""
     scratch = f"{path}.writing-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(scratch)
+    rows.write.mode("errorifexists").parquet(scratch, partitionBy=partition_by)
     publish(rows.sparkSession, scratch, path)
 
 
@@ -242,6 +242,32 @@ def query_taxi_net_earnings_job(spark: SparkSession, root: str) -> DataFrame:
     return taxi_net_earnings_job(trips, fuel, new_run_root(spark, "net-earnings"))
 
 
+def clean_trip_table_job(trips: DataFrame, out_root: str) -> DataFrame:
+    """Write one dated, current row per trip to ``trips/``, stored by ``trip_date``.
+
+    Trips without a usable date go to ``quarantine/undated/`` with the reason:
+    ``reset_clock`` if their day is the first of 1970, else ``no_date``.
+    """
+    spark = trips.sparkSession
+    table, undated = _out(out_root, "trips"), _out(out_root, "quarantine/undated")
+    _refuse_existing(spark, table, undated, _out(out_root, "current"))
+    write_stage(taxi.dated_trips(trips), out_root, "current")
+    current = read_stage(spark, out_root, "current")
+    is_reset = F.trim("dropoff_day").isin("1970-01-01", "01/01/1970") | F.trim("dropoff_day").startswith("1970-01-01 ")
+    reason = F.when(is_reset | (F.year("dropoff_at") == 1970), "reset_clock").otherwise("no_date")
+    _write_table(current.where("trip_date IS NULL").drop("trip_date").withColumn("reason", reason), undated)
+    columns = ["trip_id", "trip_date", *[c for c in TRIP_COLUMNS if c not in ("trip_id", "dropoff_day")]]
+    # Rebalancing keeps a date in few files and still splits a busy one.
+    dated = current.where("trip_date IS NOT NULL").select(*columns).hint("rebalance", "trip_date")
+    _write_table(dated, table, partition_by="trip_date")
+    return spark.read.schema(dated.schema).parquet(table).select(*columns)
+
+
+def query_clean_trip_table(spark: SparkSession, root: str) -> DataFrame:
+    """Build the dated trip table from the trips under ``root`` in a fresh folder and return it."""
+    return clean_trip_table_job(read_table(spark, root, "taxi_trips", TRIP_COLUMNS), new_run_root(spark, "clean-trips"))
+
+
 def sorted_total_lines_job(trips: DataFrame, out_root: str) -> DataFrame:
     """Write the daily totals as lines in day order and return them as read back.
 

@@ -278,6 +278,25 @@ def latest_trip_versions(trips: DataFrame) -> DataFrame:
     return best.select(*TRIP_COLUMNS, "versions")
 
 
+def dated_trips(trips: DataFrame) -> DataFrame:
+    """The current row of every trip with ``trip_date``, null if it names no usable date.
+
+    The date is the one ``dropoff_day`` names, else that of ``dropoff_at``; the
+    first day of 1970 comes from meters whose clock was reset and counts as none.
+    Payment codes lose surrounding spaces and are upper-cased.
+    """
+    reset = F.lit("1970-01-01").cast("date")
+    date = F.coalesce(
+        F.nullif(normalized_day("dropoff_day"), reset), F.nullif(F.col("dropoff_at").cast("date"), reset)
+    )
+    return (
+        latest_trip_versions(trips)
+        .withColumn("trip_date", date)
+        .withColumn("payment_type", F.upper(F.trim("payment_type")))
+        .drop("versions")
+    )
+
+
 def approx_distinct_medallions_per_day(trips: DataFrame, lg_k: int = 14) -> DataFrame:
     """(day, taxis_est): HyperLogLog estimate of distinct medallions per day."""
     rows = trip_days(trips, ["medallion"])
@@ -567,3 +586,10 @@ WHERE date IS NOT NULL AND distance IS NOT NULL AND earnings IS NOT NULL AND pri
 
 WEEKLY_NET_EARNINGS_SQL = f"""SELECT date_trunc('week', date)::DATE AS week_start, count(*) AS days, sum(net) AS net
 FROM ({NORMALIZED_DAILY_NET_EARNINGS_SQL}) GROUP BY 1"""
+
+DATED_TRIPS_SQL = f"""SELECT trip_id, trip_date, medallion, hack_license, pickup_at, dropoff_at, distance, earnings,
+       upper(trim(payment_type, ' ')) AS payment_type, received_at
+FROM (SELECT *, coalesce(nullif({_NORMALIZED.format(c="dropoff_day")}, DATE '1970-01-01'),
+                         nullif(dropoff_at::DATE, DATE '1970-01-01')) AS trip_date
+      FROM ({LATEST_TRIP_VERSIONS_SQL}))
+WHERE trip_date IS NOT NULL"""

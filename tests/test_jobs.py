@@ -279,3 +279,18 @@ def test_command_line_loads_delivered_files(spark, scratch):
     assert [(r.line_no, r.buffalo) for r in typed] == [(2, 2.5)]
     bad = sorted(r.line_no for r in spark.read.parquet(os.path.join(out, "quarantine", "fuel")).collect())
     assert bad == [1, 3]
+
+
+def test_clean_trip_table_outputs_or_sets_aside_every_trip(spark, scratch):
+    # Made-up trips: a plain day, a day only in dropoff_at, a reset clock and no day at all.
+    noon = "2016-01-05 12:00:00"
+    days = [("01/04/2016", None), ("1970-01-01", noon), ("1970-01-01", None), ("", None)]
+    trips = trips_df(spark, [(day, "A", 1.0, 2.0) for day, _ in days]).withColumn(
+        "dropoff_at", F.when(F.col("trip_id") == 1, noon).cast("timestamp_ntz")
+    )
+    out = os.path.join(scratch, "out")
+    got = {r.trip_id: str(r.trip_date) for r in jobs.clean_trip_table_job(trips.union(trips), out).collect()}
+    assert got == {0: "2016-01-04", 1: "2016-01-05"}
+    aside = spark.read.parquet(os.path.join(out, "quarantine", "undated")).collect()
+    assert {r.trip_id: r.reason for r in aside} == {2: "reset_clock", 3: "no_date"}
+    assert os.path.isdir(os.path.join(out, "trips", "trip_date=2016-01-04"))
