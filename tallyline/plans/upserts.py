@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyline.session import new_run_root
 from tallyline.sources.tables import TRIP_COLUMNS, read_table
-from tallyline.streaming.changelog import BATCH_COL, all_batches, compact, last_batch, write_batch
+from tallyline.streaming.changelog import BATCH_COL, all_batches, compact, last_batch, live_folders, write_batch
 from tallyline.streaming.queries import TRIP_SCHEMA, VERSIONS_SCHEMA
 
 LEDGER_KEYS = [*TRIP_COLUMNS, "input_id", "run_id"]
@@ -39,8 +39,10 @@ def current_trips(spark: SparkSession, table_root: str) -> DataFrame:
     rows = all_batches(spark, table_root, f"{LEDGER_SCHEMA}, {BATCH_COL} bigint")
     if rows is None:
         return spark.createDataFrame([], VERSIONS_SCHEMA)
-    # Dealt by trip once; all three groupings then stay where they are.
-    runs = _added_up(rows.repartition("trip_id"))
+    # Dealt by trip once; all groupings then stay where they are.  A single
+    # batch or snapshot holds each record of a run once, so nothing adds up.
+    runs = rows.repartition("trip_id")
+    runs = runs if len(live_folders(spark, table_root)) == 1 else _added_up(runs)
     records = runs.groupBy(*TRIP_COLUMNS, "input_id").agg(F.max("records").alias("records"))
     order = F.struct("received_at", *[c for c in TRIP_COLUMNS if c != "received_at"])
     best = records.groupBy("trip_id").agg(F.max(order).alias("_best"), F.sum("records").alias("versions"))
