@@ -8,6 +8,7 @@ matching decide, count the edits and tell the span.
 
 from __future__ import annotations
 
+from bisect import bisect
 from functools import cache
 
 import pyarrow as pa
@@ -83,9 +84,10 @@ def fuzzy_places(line: bytes, notices: dict[str, str], edits: int) -> list[tuple
                 at = line.find(seed, at + 1)
     kept = []
     for a in sorted(found, key=lambda x: (-x[3], x)):  # of notices that overlap, the likeliest
-        if all(a[1] <= b[0] or b[1] <= a[0] for b in kept):
-            kept.append(a)
-    return sorted(kept)
+        i = bisect(kept, a)  # those kept lie apart, so only the neighbours can overlap
+        if (not i or kept[i - 1][1] <= a[0]) and (i == len(kept) or a[1] <= kept[i][0]):
+            kept.insert(i, a)
+    return kept
 
 
 def scan_licenses(
