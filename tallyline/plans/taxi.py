@@ -11,8 +11,7 @@ price is null.  Net earnings are ``earnings - price * (distance / 21.3)``,
 21.3 being the miles per gallon the fuel cost assumes.
 
 Every join here is against one row per day.  Trips are always aggregated
-before they are joined, except in the per-trip report, where the price
-table is broadcast after a checked row count (or salted when it is large).
+before they are joined, except in the per-trip report.
 """
 
 from __future__ import annotations
@@ -571,15 +570,22 @@ _NORMALIZED = r"""CASE
       THEN try_strptime(substr(trim({c}, ' '), 1, 10), '%Y-%m-%d')
   END::DATE"""
 
+
+def normalized_day_sql(column: str) -> str:
+    """The calendar date that a text column names, as a DuckDB expression."""
+    return _NORMALIZED.format(c=column)
+
+
+DATE_PRICES_SQL = f"""SELECT date, price FROM (
+    SELECT {normalized_day_sql("price_day")} AS date, buffalo AS price,
+           row_number() OVER (PARTITION BY {normalized_day_sql("price_day")}
+                              ORDER BY reported_at DESC, report_id DESC) AS rn
+    FROM fuel_prices) WHERE rn = 1 AND date IS NOT NULL"""
+
 NORMALIZED_DAILY_NET_EARNINGS_SQL = f"""WITH totals AS (
-  SELECT {_NORMALIZED.format(c="dropoff_day")} AS date, sum(distance) AS distance, sum(earnings) AS earnings
+  SELECT {normalized_day_sql("dropoff_day")} AS date, sum(distance) AS distance, sum(earnings) AS earnings
   FROM taxi_trips GROUP BY 1),
-prices AS (
-  SELECT date, price FROM (
-    SELECT {_NORMALIZED.format(c="price_day")} AS date, buffalo AS price,
-           row_number() OVER (PARTITION BY {_NORMALIZED.format(c="price_day")}
-                              ORDER BY reported_at DESC, report_id DESC) AS rn
-    FROM fuel_prices) WHERE rn = 1 AND date IS NOT NULL)
+prices AS ({DATE_PRICES_SQL})
 SELECT date, earnings - price * (distance / CAST(21.3 AS DOUBLE)) AS net
 FROM totals JOIN prices USING (date)
 WHERE date IS NOT NULL AND distance IS NOT NULL AND earnings IS NOT NULL AND price IS NOT NULL"""
@@ -589,7 +595,7 @@ FROM ({NORMALIZED_DAILY_NET_EARNINGS_SQL}) GROUP BY 1"""
 
 DATED_TRIPS_SQL = f"""SELECT trip_id, trip_date, medallion, hack_license, pickup_at, dropoff_at, distance, earnings,
        upper(trim(payment_type, ' ')) AS payment_type, received_at
-FROM (SELECT *, coalesce(nullif({_NORMALIZED.format(c="dropoff_day")}, DATE '1970-01-01'),
+FROM (SELECT *, coalesce(nullif({normalized_day_sql("dropoff_day")}, DATE '1970-01-01'),
                          nullif(dropoff_at::DATE, DATE '1970-01-01')) AS trip_date
       FROM ({LATEST_TRIP_VERSIONS_SQL}))
 WHERE trip_date IS NOT NULL"""
