@@ -52,6 +52,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return jobs.taxi_net_earnings_job(trips, fuel, args.out, sort_by_day=args.sorted)
     if args.job == "load-files":
         return jobs.load_feed_files_job(spark, args.files, args.feed, args.out)
+    if args.job == "repair-trips":
+        return jobs.repair_trip_lines_job(spark, args.out)
     raise ValueError(f"unknown job {args.job!r}")
 
 
@@ -74,6 +76,8 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--feed", required=True, choices=["trips", "fuel", "draws"])
     s.add_argument("--files", required=True, help="folder of delivered text files")
     s.add_argument("--out", required=True, help="output folder for typed and quarantine tables")
+    s = sub.add_parser("repair-trips")
+    s.add_argument("--out", required=True, help="output folder of an earlier load-files run on trips")
     return p
 
 

@@ -144,6 +144,28 @@ def typed_draws(judged: DataFrame) -> DataFrame:
     )
 
 
+def repaired_trip_lines(quarantined: DataFrame) -> DataFrame:
+    """Typed rows of the set-aside trip lines that only their notation spoiled.
+
+    A line without commas is split at tabs, any other at the commas outside
+    double quotes; the quotes go, and so does one dollar sign before distance
+    and earnings.  Lines that still break the rule for trips give no row.
+    """
+    clean, cut = F.col("_clean"), "\n"  # a line never holds a line feed
+    outside = F.transform(
+        F.split(clean, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", cut)).otherwise(part)
+    )
+    parted = F.when(clean.contains(","), F.array_join(outside, "")).otherwise(
+        F.translate(F.translate(clean, "\t", cut), '"', "")
+    )
+    undollared = F.transform(
+        F.split(parted, cut, -1),
+        lambda text, i: F.when(i.isin(6, 7), F.regexp_replace(F.trim(text), r"\A\$", "")).otherwise(text),
+    )
+    split = quarantined.select("file_name", "line_no", clean_line("line").alias("_clean")).withColumn("_f", undollared)
+    return typed_trips(split.withColumn("outcome", _outcome(F.lit(MIN_FIELDS["trips"]), _value_ok("trips"))))
+
+
 TYPED = {"trips": typed_trips, "fuel": typed_fuel, "draws": typed_draws}
 
 
@@ -248,6 +270,11 @@ def query_load_trip_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_feed(_lines(spark, root, "trips"), "trips")[0]
 
 
+def trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, line_no, line) of the trip lines of ``source_lines`` under ``root``."""
+    return _lines(spark, root, "trips")
+
+
 def query_load_fuel_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_feed(_lines(spark, root, "fuel"), "fuel")[0]
 
@@ -352,3 +379,21 @@ tokens AS (SELECT unnest(regexp_extract_all(f[2], '[^ \\t\\n\\r\\f]+')) AS token
 counts AS (SELECT token, CAST(token AS INTEGER) AS number, count(*) AS freq FROM tokens GROUP BY token)
 SELECT CAST(row_number() OVER (ORDER BY freq DESC, number, token) AS INTEGER) AS rank, number, freq
 FROM counts ORDER BY freq DESC, number, token LIMIT 5"""
+
+REPAIRED_TRIP_LINES_SQL = f"""WITH {_JUDGED_SQL},
+parted AS (
+  SELECT file_name, line_no, CASE WHEN contains(c, ',')
+    THEN array_to_string(list_transform(string_split(c, '"'),
+           lambda part, i: CASE WHEN i % 2 = 1 THEN replace(part, ',', chr(10)) ELSE part END), '')
+    ELSE replace(replace(c, chr(9), chr(10)), '"', '') END AS c
+  FROM judged WHERE feed = 'trips' AND outcome <> 'good'),
+fields AS (
+  SELECT file_name, line_no, f, regexp_replace(trim(f[7], ' '), '^\\$', '') AS distance,
+         regexp_replace(trim(f[8], ' '), '^\\$', '') AS earnings
+  FROM (SELECT *, string_split(c, chr(10)) AS f FROM parted))
+SELECT file_name, line_no, f[1] AS trip_id, f[2] AS day, f[3] AS medallion, f[4] AS hack_license,
+       f[5] AS pickup, f[6] AS dropoff, CAST(trim(distance, ' ') AS DOUBLE) AS distance,
+       CAST(trim(earnings, ' ') AS DOUBLE) AS earnings
+FROM fields WHERE len(f) >= 8
+  AND regexp_full_match(trim(distance, ' '), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  AND regexp_full_match(trim(earnings, ' '), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"""

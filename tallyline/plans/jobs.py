@@ -158,10 +158,36 @@ def _judged(spark: SparkSession, files_path: str, feed: str) -> DataFrame:
 def load_feed_files_job(spark: SparkSession, files_path: str, feed: str, out_root: str) -> DataFrame:
     """Parse one feed's delivered files into ``typed/<feed>`` and ``quarantine/<feed>``."""
     _refuse_existing(spark, _out(out_root, f"typed/{feed}"), _out(out_root, f"quarantine/{feed}"))
-    judged = _judged(spark, files_path, feed)
+    return _load_judged(_judged(spark, files_path, feed), feed, out_root)
+
+
+def _load_judged(judged: DataFrame, feed: str, out_root: str) -> DataFrame:
     _write_quarantine(judged, out_root, feed)
     _write_table(feeds.TYPED[feed](judged), _out(out_root, f"typed/{feed}"))
-    return spark.read.parquet(_out(out_root, f"typed/{feed}"))
+    return judged.sparkSession.read.parquet(_out(out_root, f"typed/{feed}"))
+
+
+def quarantined_lines(spark: SparkSession, out_root: str, feed: str) -> DataFrame:
+    """(file_name, line_no, line, reason): the lines set aside and not repaired since.
+
+    The quarantine table keeps every line as delivered; a line is repaired
+    once the typed table holds it, so no line is ever in both or in neither.
+    """
+    typed = spark.read.parquet(_out(out_root, f"typed/{feed}")).select("file_name", "line_no")
+    return spark.read.parquet(_out(out_root, f"quarantine/{feed}")).join(typed, ["file_name", "line_no"], "left_anti")
+
+
+def repair_trip_lines_job(spark: SparkSession, out_root: str) -> DataFrame:
+    """Add the set-aside trip lines that can be repaired to ``typed/trips``; returns all repaired rows.
+
+    Works on the tables that ``load_feed_files_job`` wrote under ``out_root``.
+    Lines that the typed table holds already are left alone, so a second run,
+    also after a stop, adds no line twice.
+    """
+    table = _out(out_root, "typed/trips")
+    feeds.repaired_trip_lines(quarantined_lines(spark, out_root, "trips")).write.mode("append").parquet(table)
+    set_aside = spark.read.parquet(_out(out_root, "quarantine/trips")).select("file_name", "line_no")
+    return spark.read.parquet(table).join(set_aside, ["file_name", "line_no"], "left_semi")
 
 
 def draw_files_top_numbers_job(spark: SparkSession, files_path: str, out_root: str, k: int = 5) -> DataFrame:
@@ -304,3 +330,10 @@ def query_resumable_net_earnings(spark: SparkSession, root: str) -> DataFrame:
     trips = read_table(spark, root, "taxi_trips", _TRIP_COLS)
     fuel = read_table(spark, root, "fuel_prices", _FUEL_COLS)
     return resumable_net_earnings_job(trips, fuel, new_run_root(spark, "net-earnings-resumable"))
+
+
+def query_repair_trip_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Load the trip lines under ``root`` into a fresh folder, repair what was set aside and return those rows."""
+    out = new_run_root(spark, "repair-trips")
+    _load_judged(feeds.judged_lines(feeds.trip_lines(spark, root), "trips"), "trips", out)
+    return repair_trip_lines_job(spark, out)

@@ -294,3 +294,31 @@ def test_clean_trip_table_outputs_or_sets_aside_every_trip(spark, scratch):
     aside = spark.read.parquet(os.path.join(out, "quarantine", "undated")).collect()
     assert {r.trip_id: r.reason for r in aside} == {2: "reset_clock", 3: "no_date"}
     assert os.path.isdir(os.path.join(out, "trips", "trip_date=2016-01-04"))
+
+
+def test_repair_adds_each_line_once_and_leaves_the_rest_set_aside(spark, scratch):
+    # Lines made up for the test.
+    lines = [
+        "a,2016-01-04,m,h,p,d,1.5,2.5",
+        "b\t2016-01-04\tm\th\tp\td\t1.0\t$2.0",
+        'c,2016-01-04,"m,x",h,p,d, $3.0 ,4.0',
+        'd,2016-01-04,m,h,p,d,"1.0,2.0',
+        "e,2016-01-04,m,h,p,d,$$1.0,2.0",
+        "f,2016-01-04",
+        "",
+    ]
+    landing = os.path.join(scratch, "in")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "trips.csv"), "w") as file:
+        file.write("\n".join(lines) + "\n")
+    out = os.path.join(scratch, "out")
+    jobs.load_feed_files_job(spark, landing, "trips", out)
+    for _ in range(2):
+        repaired = jobs.repair_trip_lines_job(spark, out).orderBy("line_no").collect()
+        assert [(r.line_no, r.trip_id, r.medallion, r.distance, r.earnings) for r in repaired] == [
+            (2, "b", "m", 1.0, 2.0),
+            (3, "c", "m,x", 3.0, 4.0),
+        ]
+        assert sorted(r.line_no for r in spark.read.parquet(out + "/typed/trips").collect()) == [1, 2, 3]
+        left = {r.line_no: r.reason for r in jobs.quarantined_lines(spark, out, "trips").collect()}
+        assert left == {4: "bad_value", 5: "bad_value", 6: "short", 7: "blank"}

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.plans import taxi
+from tallyline.plans import restatements, shifts, taxi
 
 TRIP_SCHEMA = (
     "trip_id bigint, dropoff_day string, medallion string, hack_license string, "
@@ -220,3 +220,59 @@ def test_current_trip_moves_every_column_once(spark):
     plan = taxi.latest_trip_versions(trips_df(spark, [("d", "A", 1.0, 2.0)]))._jdf.queryExecution().optimizedPlan().toString()
     ordered = plan[plan.index("max(struct(") :].split("AS _best")[0]
     assert ordered.count("earnings#") == 1 and ordered.count("received_at#") == 1
+
+
+def test_a_shift_ends_after_more_than_eight_hours_without_a_trip(spark):
+    def trip(driver, start, end, distance=21.3, earnings=10.0):
+        at = [datetime.datetime(2016, 1, 4) + datetime.timedelta(hours=h) for h in (start, end)]
+        return (0, "2016-01-04", "m", driver, *at, distance, earnings, None, T0)
+
+    trips = spark.createDataFrame(
+        [
+            trip("a", 1, 2),
+            trip("a", 10, 11),  # exactly eight hours later: the same shift
+            trip("a", 10, 10, None, None),
+            trip("a", 19.5, 20),
+            trip("a", 3, 2),  # ends before it starts
+            trip("b", 0, 30),
+            trip("b", 5, 6),
+            trip("b", 37, 38),
+            trip(None, 1, 2),
+        ],
+        TRIP_SCHEMA,
+    )
+    fuel = fuel_df(spark, [("2016-01-02", 2.0, 1, 0), ("2016-01-05", None, 2, 0)])
+    got = shifts.driver_shift_net_earnings(trips, fuel).orderBy("hack_license", "shift_start").collect()
+    hours = datetime.timedelta(hours=1)
+    assert [
+        (r.hack_license, (r.shift_start - datetime.datetime(2016, 1, 4)) / hours, r.trips, r.price, r.net) for r in got
+    ] == [("a", 1, 3, 2.0, 16.0), ("a", 19.5, 1, 2.0, 8.0), ("b", 0, 3, 2.0, 24.0)]
+
+
+def test_shifts_before_the_first_price_have_no_net(spark):
+    at = datetime.datetime(2016, 1, 4)
+    trips = spark.createDataFrame([(0, None, "m", "a", at, at, 1.0, 1.0, None, T0)], TRIP_SCHEMA)
+    for fuel in ([("2016-01-05", 2.0, 1, 0)], []):
+        got = shifts.driver_shift_net_earnings(trips, fuel_df(spark, fuel)).collect()
+        assert [(r.trips, r.price, r.net) for r in got] == [(1, None, None)]
+
+
+def test_restatements_follow_a_trip_that_moves_to_another_date(spark):
+    def row(trip, day, earnings, arrived):
+        return (trip, day, "m", None, None, None, None, earnings, None, T0 + datetime.timedelta(days=arrived))
+
+    rows = [
+        row(1, "2016-01-04", 1e300, 0),
+        row(2, "2016-01-04", 3.0, 1),
+        row(1, "01/05/2016", 5.0, 2),
+        row(2, None, 4.0, 3),
+    ]
+    trips = spark.createDataFrame(rows + rows, TRIP_SCHEMA)
+    got = restatements.daily_totals_restatements(trips).orderBy("date", "arrived_on").collect()
+    assert [(r.date.day, r.arrived_on.day, r.trips, r.distance, r.earnings) for r in got] == [
+        (4, 10, 1, None, 1e300),
+        (4, 11, 2, None, 1e300),
+        (4, 12, 1, None, 3.0),
+        (4, 13, 0, None, None),
+        (5, 12, 1, None, 5.0),
+    ]
