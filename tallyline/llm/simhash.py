@@ -203,17 +203,11 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the first document of each near-duplicate group."""
-    # Id and hash together tell apart more rows than 64 bits could.
-    kept = (
-        near_duplicates(docs, id_col, text_col)
-        .where("first")
-        .select(F.col("doc_id").alias("_kept_id"), F.col("row_key").alias("_kept_key"))
-    )
-    same_row = (F.col("_row_key") == F.col("_kept_key")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
+    kept = near_duplicates(docs, id_col, text_col).where("first").select(F.col("row_key").alias("_row_key"))
     return (
         docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
-        .join(kept, same_row, "left_semi")
-        .dropDuplicates(["_row_key", id_col])
+        .join(kept, "_row_key", "left_semi")
+        .dropDuplicates(["_row_key", id_col])  # the join has dealt the rows by hash already
         .drop("_row_key")
     )
 
