@@ -6,13 +6,15 @@
     spark-submit tallyline/cli.py daily-totals --files /landing/trips --out /data/out/totals
     spark-submit tallyline/cli.py net-earnings --files /landing/trips --fuel-files /landing/fuel --out /data/out/net
     spark-submit tallyline/cli.py load-files --feed trips --files /landing/trips --out /data/out/trips
+    spark-submit tallyline/cli.py repair-trips --out /data/out/trips
 
 ``--tables`` is the folder holding the feed tables as Parquet
 (``taxi_trips.parquet``, ``fuel_prices.parquet``, ``lottery_draws.parquet``).
 ``--files`` names a folder of delivered text files instead; unreadable lines
 are then set aside under the output folder.
 Each job refuses an output folder that already holds its results, except a
-``--resume`` run of the net-earnings job, which reuses completed stages.
+``--resume`` run of the net-earnings job, which reuses completed stages, and
+``repair-trips``, which adds set-aside lines to the trips loaded there before.
 """
 
 from __future__ import annotations

@@ -297,6 +297,8 @@ def test_clean_trip_table_outputs_or_sets_aside_every_trip(spark, scratch):
 
 
 def test_repair_adds_each_line_once_and_leaves_the_rest_set_aside(spark, scratch):
+    from tallyline import cli
+
     # Lines made up for the test.
     lines = [
         "a,2016-01-04,m,h,p,d,1.5,2.5",
@@ -322,3 +324,5 @@ def test_repair_adds_each_line_once_and_leaves_the_rest_set_aside(spark, scratch
         assert sorted(r.line_no for r in spark.read.parquet(out + "/typed/trips").collect()) == [1, 2, 3]
         left = {r.line_no: r.reason for r in jobs.quarantined_lines(spark, out, "trips").collect()}
         assert left == {4: "bad_value", 5: "bad_value", 6: "short", 7: "blank"}
+    assert cli.main(["repair-trips", "--out", out]) == 0
+    assert spark.read.parquet(out + "/typed/trips").count() == 3
