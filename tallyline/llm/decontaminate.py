@@ -205,9 +205,10 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` without the documents that share a passage with an item."""
-    keyed = docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
-    found = contamination(keyed, items, "_row_key", text_col).where("contaminated")
-    return keyed.join(found.select(F.col("doc_id").alias("_row_key")), "_row_key", "left_anti").drop("_row_key")
+    whole = F.struct("*").alias("whole")  # so that no column can clash with the key
+    keyed = docs.select(whole, F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    found = contamination(keyed, items, "row_key", "text").where("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("whole.*")
 
 
 def query_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -164,7 +164,6 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = MASK) -> DataFrame:
     """``docs`` with ``mask`` in place of every secret; texts without any stay as they are."""
-    text = F.col(text_col)
     masked = F.aggregate(
         "_spans",
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
@@ -172,15 +171,17 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = MASK) -> D
             F.greatest(s["at"], x["end"]).alias("at"),
             F.when(
                 x["start"] >= s["at"],
-                F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask)),
+                F.concat(s["out"], F.substring("text", s["at"] + 1, x["start"] - s["at"]), F.lit(mask)),
             )
             .otherwise(s["out"])
             .alias("out"),
         ),
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))),
+        lambda s: F.concat(s["out"], F.substring("text", s["at"] + 1, F.length("text"))),
     )
-    found = with_secrets(docs, text_col)
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_base", "_spans")
+    whole = F.struct("*").alias("whole")  # so that no column can clash with the spans
+    found = with_secrets(docs.select(whole, F.col(text_col).alias("text")))
+    cleaned = F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))
+    return found.select(*(cleaned.alias(c) if c == text_col else F.col("whole")[c].alias(c) for c in docs.columns))
 
 
 def query_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -203,12 +203,13 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the first document of each near-duplicate group."""
-    kept = near_duplicates(docs, id_col, text_col).where("first").select(F.col("row_key").alias("_row_key"))
+    kept = near_duplicates(docs, id_col, text_col).where("first").select("row_key")
+    whole = F.struct("*").alias("whole")  # so that no column can clash with the key
     return (
-        docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
-        .join(kept, "_row_key", "left_semi")
-        .dropDuplicates(["_row_key", id_col])  # the join has dealt the rows by hash already
-        .drop("_row_key")
+        docs.select(whole, F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"))
+        .join(kept, "row_key", "left_semi")
+        .dropDuplicates(["row_key", "id"])  # the join has dealt the rows by hash already
+        .select("whole.*")
     )
 
 
