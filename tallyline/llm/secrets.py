@@ -5,6 +5,10 @@ are long strings that mix letters and digits; a window slides over each, and
 the Shannon entropy of the characters in it is kept by counts that change by
 one character in and one out.  A string whose window is more random than its
 character class allows is a secret too, unless an allow-list knows its form.
+
+Paths of URLs and files have as much entropy as keys, but between '/', '-' and
+'_' they hold words and numbers, while a key changes between letters, digits
+and cases all the time.  So words and numbers are left out of the measure.
 """
 
 from __future__ import annotations
@@ -26,9 +30,17 @@ VALUE_CHARACTERS = 8
 
 CANDIDATE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])(?=[0-9+/=_-]*+[A-Za-z])[A-Za-z0-9+/=_-]{20,}"
 WINDOW = 20
-# Bits of entropy that a window of each character class must reach.
+# Bits of entropy that a window of each character class must reach: hexadecimal,
+# digits with letters of one case, and digits with both cases (also base64).
 HEX_BITS = 3.0
-MIXED_BITS = 3.8
+ONE_CASE_BITS = 3.4
+MIXED_BITS = 3.7
+# Parts that are no key: UUIDs, words and numbers, also one after the other, words written together.
+ORDINARY = (
+    r"(?<![A-Za-z0-9])(?:(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+    r"|[A-Z]?[a-z]*+[0-9]*+|[A-Z]++[0-9]*+|[0-9]++(?:[A-Z]?[a-z]*+|[A-Z]++)"
+    r"|(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}+|[0-9]{3,}+)++|[A-Z]?[a-z]{3,}+[0-9]++[a-z]{3,}+)(?![A-Za-z0-9])"
+)
 # Forms that are random but not secret: UUIDs, examples of documentation, content digests with their name.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
@@ -99,6 +111,24 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(steps, start, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
 
+def irregular_part(string: Column) -> Column:
+    """What of ``string`` may be a key: all if ordinary parts make up at most a third, else the rest without them."""
+    signs = "[^A-Za-z0-9]"
+    rest = F.regexp_replace(F.regexp_replace(string, ORDINARY, ""), signs, "")
+    return F.when(3 * F.length(rest) >= 2 * F.length(F.regexp_replace(string, signs, "")), string).otherwise(rest)
+
+
+def is_random(string: Column) -> Column:
+    """Whether a window of ``string`` is as random as a key of its character class."""
+    part = irregular_part(string)
+    bits = (
+        F.when(part.rlike("^[0-9A-Fa-f]+$"), HEX_BITS)
+        .when(part.rlike("[a-z]") & part.rlike("[A-Z]"), MIXED_BITS)
+        .otherwise(ONE_CASE_BITS)
+    )
+    return F.when(F.length(part) >= WINDOW, window_entropy(part) >= bits).otherwise(False)
+
+
 def _of_kind(spans: Column, order: int, kind: str) -> Column:
     return F.transform(
         spans,
@@ -128,9 +158,8 @@ def with_secrets(docs: DataFrame, text_col: str = "text", allowed: tuple[str, ..
         known = F.lit(False)
         for form in allowed:
             known = known | x["found"].rlike(form)
-        bits = F.when(x["found"].rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
         apart = ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-        return F.when(apart & ~known, window_entropy(x["found"]) >= bits).otherwise(False)
+        return F.when(apart & ~known, is_random(x["found"])).otherwise(False)
 
     found = docs.withColumn("_base", base).withColumn("_candidates", places(text, CANDIDATE))
     more = _of_kind(F.filter("_candidates", random), 4, "entropy")
