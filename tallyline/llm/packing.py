@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -36,6 +37,9 @@ END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers split text into words before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The faster library fails on a run of a million white-space characters; from here on it isn't used.
+LONG_SPACE = 100_000
+_SPACE = re.compile(r"\s+")
 
 
 def _ranks(config: dict) -> dict[bytes, int] | None:
@@ -61,16 +65,27 @@ def _ranks(config: dict) -> dict[bytes, int] | None:
 def load_encoder(content: str):
     """A function from text to token ids, for the content of a tokenizer file.
 
-    Special tokens spelled out in a text are ordinary text.  Byte-level BPE
-    runs in a faster library that gives the same ids.
+    The ids are those of the tokenizers library in its default setting: an
+    added token spelled out in a text has its own id.  Byte-level BPE runs in a
+    faster library that gives the same ids, except for texts with an added
+    token or a very long run of white space.
     """
-    ranks = _ranks(json.loads(content))
-    if ranks:
-        fast = tiktoken.Encoding("from-file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        return fast.encode_ordinary
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    config, tokenizer = json.loads(content), Tokenizer.from_str(content)
+    added = [t["content"] for t in config.get("added_tokens", [])]
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    ranks = _ranks(config)
+    if not ranks:
+        return encode
+    fast = tiktoken.Encoding("from-file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_fast(text: str) -> list[int]:
+        long_space = len(text) >= LONG_SPACE and any(m.end() - m.start() >= LONG_SPACE for m in _SPACE.finditer(text))
+        return encode(text) if long_space or any(t in text for t in added) else fast.encode_ordinary(text)
+
+    return encode_fast
 
 
 def fill_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
