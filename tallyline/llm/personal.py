@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
 form.  They are the seeds: the words before and after them are patterns, and a
-pattern is trusted as far as what it surrounds is known to be personal.  Other
-strings with digits gain trust from the patterns that surround them, and pass
-it on to further patterns, for a few rounds over the graph of patterns and
+pattern is trusted if most of what it surrounds is known to be personal.  Other
+strings with digits become known by the trusted patterns that surround them, and
+count for further patterns, for a few rounds over the graph of patterns and
 strings.  What stands in a trusted pattern is personal data as well, such as a
 customer number after "account holder".
 """
@@ -99,22 +99,25 @@ def trusted_patterns(
 ) -> DataFrame:
     """The patterns to trust, from ``(pattern, string, seed)``.
 
-    A pattern's score is the mean score of the different strings in it, and a
-    string's score that of its best pattern; seeds always score one.  Only
-    patterns around ``min_seeds`` different seeds count.
+    A pattern is trusted if at least ``confidence`` of the different strings in
+    it are known: seeds, or strings in a pattern trusted before.  So no pattern
+    gains trust from its own strings, nor from patterns that aren't trusted.
+    Only patterns around ``min_seeds`` different seeds count.
     """
     edges = mentions.groupBy("pattern", "string").agg(F.max("seed").alias("seed"))
     seeded = edges.groupBy("pattern").agg(F.sum(F.col("seed").cast("int")).alias("seeds")).where(F.col("seeds") >= min_seeds)
     edges = edges.join(seeded.select("pattern"), "pattern").checkpoint()
-    strings = edges.groupBy("string").agg(F.max("seed").cast("double").alias("score"))
+    strings = edges.groupBy("string").agg(F.max("seed").alias("known"))
     for _ in range(rounds):
-        patterns = edges.join(strings, "string").groupBy("pattern").agg(F.avg("score").alias("trust")).checkpoint()
+        share = F.avg(F.col("known").cast("double"))
+        patterns = edges.join(strings, "string").groupBy("pattern").agg(share.alias("trust"))
+        patterns = patterns.where(F.col("trust") >= confidence).checkpoint()
         strings = (
-            edges.join(patterns, "pattern")
+            edges.join(patterns, "pattern", "left")
             .groupBy("string")
-            .agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score"))
+            .agg(F.max(F.col("seed") | F.col("trust").isNotNull()).alias("known"))
         )
-    return patterns.where(F.col("trust") >= confidence).select("pattern")
+    return patterns.select("pattern")
 
 
 def find_personal_data(
