@@ -32,13 +32,26 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache",
     "licensed under the gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
+    "licensed under cc by 4 0": "cc-by",
     "licensed under cc by nc 4 0": "cc-by-nc",
+    "licensed under cc by nd 4 0": "cc-by-nd",
     "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
     "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons attribution noncommercial noderivs": "cc-by-nc-nd",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license version 2 0": "mpl",
 }
 MAX_EDITS = 2
+# Words that tell licences apart by two letters; no edits are allowed in them.
+VARIANT = regex.compile(rb"(?<= cc )by(?: n[cd]| sa)*+(?= )")
 
 
 @cache
@@ -51,7 +64,13 @@ def _seeds(notice: str, edits: int) -> tuple[tuple[bytes, int], ...]:
 
 @cache
 def _matcher(notice: str, edits: int):
-    return regex.compile(rb"(?b)(?<= )(?:%s){e<=%d}(?= )" % (regex.escape(notice.encode()), edits))
+    data, about = notice.encode(), b"(?:%s){e<=%d}"
+    if m := VARIANT.search(data):
+        parts = [about % (regex.escape(part), edits) for part in (data[: m.start()], data[m.end() :])]
+        wanted = regex.escape(m[0]).join(parts)
+    else:
+        wanted = about % (regex.escape(data), edits)
+    return regex.compile(rb"(?b)(?<= )%s(?= )" % wanted)
 
 
 def exact_places(line: bytes, phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -78,12 +97,14 @@ def fuzzy_places(line: bytes, notices: dict[str, str], edits: int) -> list[tuple
                 if start not in done:
                     done.add(start)
                     near = line[start : at - before + len(notice) + edits + 1]
-                    if m := _matcher(notice, edits).search(near):
+                    m = _matcher(notice, edits).search(near)
+                    if m and sum(m.fuzzy_counts) <= edits:
                         like = 1 - sum(m.fuzzy_counts) / len(notice)
-                        found.add((start + m.start(), start + m.end(), label, like))
+                        found.add((len(notice), (start + m.start(), start + m.end(), label, like)))
                 at = line.find(seed, at + 1)
     kept = []
-    for a in sorted(found, key=lambda x: (-x[3], x)):  # of notices that overlap, the likeliest
+    # Of notices that overlap, the longest, as it names the licence most closely, then the likeliest.
+    for _, a in sorted(found, key=lambda x: (-x[0], -x[1][3], x[1])):
         i = bisect(kept, a)  # those kept lie apart, so only the neighbours can overlap
         if (not i or kept[i - 1][1] <= a[0]) and (i == len(kept) or a[1] <= kept[i][0]):
             kept.insert(i, a)
