@@ -26,6 +26,7 @@ TOP_TERMS = 50
 BILLION = 1_000_000_000
 ADDED = 5
 BLOCK_CELLS = 4_000_000  # terms x sources compared at a time
+SLICE_BYTES = 8_000_000  # text counted at a time
 
 # ASCII letters in lower case and all bytes beyond ASCII make up terms; 0 separates them.
 _TERM_BYTES = np.array(
@@ -54,15 +55,17 @@ def _runs(order: np.ndarray, keys: list[np.ndarray], docs: np.ndarray) -> tuple[
     return order[starts], np.diff(np.append(starts, len(order))), np.add.reduceat(new.astype(np.int64), starts)
 
 
-def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
-    """``(group, term, count, documents)``, as arrays, for the terms of UTF-8 texts with a group each."""
-    data = np.zeros(sum(map(len, texts)) + len(texts) + 16, np.uint8)
+def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays ``(group, first, second, rest, count, documents)`` for the terms of UTF-8 texts with a group each.
+
+    ``first`` and ``second`` are the first 16 bytes of a term as numbers, ``rest`` is what follows.
+    """
     joined = np.frombuffer(b"\0".join(texts), np.uint8)
+    data = np.zeros(len(joined) + 18, np.uint8)
     data[1 : len(joined) + 1] = _TERM_BYTES[joined]
     edges = np.flatnonzero((data[1:] != 0) != (data[:-1] != 0)) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    ends_of_texts = np.cumsum([len(t) + 1 for t in texts])
-    docs = np.searchsorted(ends_of_texts, starts - 1, side="right")
+    docs = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts - 1, side="right").astype(np.int32)
     group = groups[docs].astype(np.uint32)
     words = np.ndarray(len(data) - 7, ">u8", buffer=data, strides=(1,))  # the 8 bytes from each place on
 
@@ -73,13 +76,10 @@ def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[np.nda
     for low, high in ((0, 8), (8, 16)):
         here = np.flatnonzero((lengths > low) & (lengths <= high))
         if len(here):
-            keys = [group[here]]
-            if high == 16:
-                keys.append(packed(starts[here] + 8, lengths[here] - 8))
-            keys.append(packed(starts[here], lengths[here]))
+            keys = [packed(starts[here] + k, lengths[here] - k) for k in range(low, -1, -8)] + [group[here]]
             first, counts, spans = _runs(radix_order(keys), keys, docs[here])
-            terms = np.column_stack([key[first] for key in keys[:0:-1]]).astype(">u8").view(f"S{high}")[:, 0]
-            yield keys[0][first], terms.tolist(), counts, spans
+            second = keys[0][first] if low else np.zeros(len(first), np.uint64)
+            yield keys[-1][first], keys[-2][first], second, np.full(len(first), b""), counts, spans
     width = 32
     while (lengths > width // 2).any():
         here = np.flatnonzero((lengths > width // 2) & (lengths <= width))
@@ -88,40 +88,66 @@ def count_terms(texts: list[bytes], groups: np.ndarray) -> Iterator[tuple[np.nda
             order = np.argsort(terms, kind="stable")
             order = order[np.argsort(group[here][order], kind="stable")]
             first, counts, spans = _runs(order, [group[here], terms], docs[here])
-            yield group[here][first], terms[first].tolist(), counts, spans
+            at = starts[here][first]
+            rest = np.array([term[16:] for term in terms[first].tolist()], object)
+            yield group[here][first], packed(at, np.array(8)), packed(at + 8, np.array(8)), rest, counts, spans
         width *= 2
 
 
+def _slices(texts: list[bytes]) -> Iterator[slice]:
+    """Neighbouring texts of about ``SLICE_BYTES`` together, so that memory is bounded by that and the longest text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > SLICE_BYTES:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text) + 1
+    if texts:
+        yield slice(start, len(texts))
+
+
+_KEY = ["lang", "first", "second", "rest"]
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n, docs`` of documents with ``lang``, ``source`` and ``text``, none of them null."""
+    """``n`` and ``docs`` by ``source`` and ``_KEY`` of documents with ``lang``, ``source`` and ``text``, none of them null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = list(zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist()))
             number = {pair: i for i, pair in enumerate(dict.fromkeys(pairs))}
+            groups = np.array([number[pair] for pair in pairs])
             langs, sources = (pa.array([pair[i] for pair in number], pa.string()) for i in (0, 1))
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            for group, terms, counts, spans in count_terms(texts, np.array([number[pair] for pair in pairs])):
-                group = pa.array(group)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        langs.take(group),
-                        sources.take(group),
-                        pa.array(terms, pa.binary()).cast(pa.string()),
-                        pa.array(counts.astype(np.int64)),
-                        pa.array(spans),
-                    ],
-                    names=["lang", "source", "term", "n", "docs"],
-                )
-
-    counted = docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            for part in _slices(texts):
+                for group, first, second, rest, counts, spans in count_terms(texts[part], groups[part]):
+                    group = pa.array(group)
+                    yield pa.RecordBatch.from_arrays(
+                        [langs.take(group), sources.take(group), pa.array(first.view(np.int64)), pa.array(second.view(np.int64))]
+                        + [pa.array(rest, pa.binary()), pa.array(counts.astype(np.int64)), pa.array(spans)],
+                        names=["lang", "source", "first", "second", "rest", "n", "docs"],
+                    )
+
+    schema = "lang string, source string, first long, second long, rest binary, n long, docs long"
+    counted = docs.select("lang", "source", "text").mapInArrow(run, schema)
+    return counted.groupBy("source", *_KEY).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+
+
+def _spelled() -> Column:
+    """The term that ``first``, ``second`` and ``rest`` stand for."""
+    start = F.unhex(F.concat(*(F.lpad(F.hex(c), 16, "0") for c in ("first", "second"))))
+    return F.rtrim(F.decode(F.concat(start, "rest"), "UTF-8"), F.lit("\0"))
 
 
 def _share(count: str, total: str) -> Column:
     """``count`` as billionths of ``total``, at least 1, with ``ADDED`` occurrences of each of ``terms`` terms."""
-    exact = f"cast({count} + {ADDED} as decimal(20, 0)) * cast({BILLION} as decimal(10, 0))"
-    return F.expr(f"1 + ({exact}) div cast(greatest({total} + {ADDED} * terms, 1) as decimal(20, 0))")
+    whole = f"greatest({total} + {ADDED} * terms, 1)"
+    # Decimals are exact for any count but slow, so they serve only those whose product exceeds a long.
+    return F.expr(
+        f"1 + CASE WHEN {count} < {2**62 // BILLION} THEN (({count} + {ADDED}) * {BILLION}L) div {whole} "
+        f"ELSE (cast({count} + {ADDED} AS decimal(20, 0)) * cast({BILLION} AS decimal(10, 0))) "
+        f"div cast({whole} AS decimal(20, 0)) END"
+    )
 
 
 def _block_differences(cells: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
@@ -170,13 +196,14 @@ def source_divergence(
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in columns.items()))
     counts = spark.read.parquet(write_stage(term_counts(rows), root, "counts"))
     common = (
-        counts.groupBy("lang", "term")
+        counts.groupBy(*_KEY)
         .agg(F.sum("docs").alias("docs"), F.sum("n").alias("all_n"))
         .where(F.col("docs") >= min_documents)
         .drop("docs")
     )
     common = spark.read.parquet(write_stage(common, root, "common-terms"))
-    used = spark.read.parquet(write_stage(counts.drop("docs").join(common, ["lang", "term"]), root, "used-terms"))
+    used = counts.join(common, _KEY).select("lang", "source", _spelled().alias("term"), "n", "all_n")
+    used = spark.read.parquet(write_stage(used, root, "used-terms"))
 
     languages = common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("all_n").alias("all_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))

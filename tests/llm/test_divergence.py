@@ -60,6 +60,7 @@ def test_divergence_equals_plain_counting(spark, monkeypatch):
     expected = sorted(expected_rows(rows, 5, 4))
     assert sorted(map(tuple, divergence.source_divergence(docs, min_documents=5, top_terms=4).collect())) == expected
     monkeypatch.setattr(divergence, "BLOCK_CELLS", 20)  # so that a language is compared in many blocks
+    monkeypatch.setattr(divergence, "SLICE_BYTES", 500)
     assert sorted(map(tuple, divergence.source_divergence(docs, min_documents=5, top_terms=4).collect())) == expected
 
 
@@ -73,9 +74,10 @@ def test_terms_of_every_length_are_counted():
         docs.update((group, t) for t in set(terms))
     found = {}
     for parts in divergence.count_terms([t.encode() for t in texts], groups):
-        for group, term, n, spans in zip(*parts):
-            assert (group, term.decode()) not in found
-            found[group, term.decode()] = (n, spans)
+        for group, first, second, rest, n, spans in zip(*parts):
+            term = (b"".join(int(x).to_bytes(8) for x in (first, second)) + rest).rstrip(b"\0").decode()
+            assert (group, term) not in found
+            found[group, term] = (n, spans)
     assert found == {key: (count[key], docs[key]) for key in count}
     assert list(divergence.count_terms([], np.array([], int))) == []
     assert list(divergence.count_terms([b"", b"12"], np.array([0, 1]))) == []
@@ -84,3 +86,9 @@ def test_terms_of_every_length_are_counted():
 def test_no_documents_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert divergence.source_divergence(docs).count() == 0
+
+
+def test_shares_of_very_large_counts_are_exact(spark):
+    rows = [(n, 10**13 + 7, 1000) for n in (0, 1, 4 * 10**9, 5 * 10**9, 10**13)]
+    got = spark.createDataFrame(rows, "n long, total long, terms long").select(divergence._share("n", "total"))
+    assert [r[0] for r in got.collect()] == [1 + 10**9 * (n + 5) // (total + 5 * terms) for n, total, terms in rows]
