@@ -10,8 +10,8 @@ however many parts.  Parts of a run add up, and of the runs of an input the
 fullest counts, so applying an input again, in any order or split, changes
 nothing, while a new delivery of equal records does count.
 
-The ledger is a changelog of committed batches (see
-``tallyline.streaming.changelog``), one per upsert.
+The ledger is a Parquet table partitioned by input and run, and a part is
+appended to it as one Spark job.
 """
 
 from __future__ import annotations
@@ -22,50 +22,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.session import new_run_root
+from tallyline.sources.sinks import path_exists
 from tallyline.sources.tables import TRIP_COLUMNS, read_table
-from tallyline.streaming.changelog import BATCH_COL, all_batches, compact, last_batch, live_folders, write_batch
 from tallyline.streaming.queries import TRIP_SCHEMA, VERSIONS_SCHEMA
 
-LEDGER_KEYS = [*TRIP_COLUMNS, "input_id", "run_id"]
-LEDGER_SCHEMA = f"{TRIP_SCHEMA}, input_id string, run_id string, records bigint"
+LEDGER_SCHEMA = f"{TRIP_SCHEMA}, records bigint, input_id string, run_id string"
 
 
-def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LEDGER_KEYS).agg(F.sum("records").alias("records"))
-
-
-def current_trips(spark: SparkSession, table_root: str) -> DataFrame:
+def current_trips(spark: SparkSession, ledger: str) -> DataFrame:
     """The current-trip table: one row per trip_id with ``versions``."""
-    rows = all_batches(spark, table_root, f"{LEDGER_SCHEMA}, {BATCH_COL} bigint")
-    if rows is None:
+    if not path_exists(spark, ledger):
         return spark.createDataFrame([], VERSIONS_SCHEMA)
-    # Dealt by trip once; all groupings then stay where they are.  A single
-    # batch or snapshot holds each record of a run once, so nothing adds up.
-    runs = rows.repartition("trip_id")
-    runs = runs if len(live_folders(spark, table_root)) == 1 else _added_up(runs)
+    # Dealt by trip once; all groupings then stay where they are.
+    parts = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).repartition("trip_id")
+    runs = parts.groupBy(*TRIP_COLUMNS, "input_id", "run_id").agg(F.sum("records").alias("records"))
     records = runs.groupBy(*TRIP_COLUMNS, "input_id").agg(F.max("records").alias("records"))
     order = F.struct("received_at", *[c for c in TRIP_COLUMNS if c != "received_at"])
     best = records.groupBy("trip_id").agg(F.max(order).alias("_best"), F.sum("records").alias("versions"))
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in TRIP_COLUMNS], "versions")
 
 
-def upsert_trips(
-    updates: DataFrame, table_root: str, input_id: str, run_id: str | None = None, compact_every: int | None = 20
-) -> DataFrame:
-    """Merge trip records into the table under ``table_root``; return the table.
+def upsert_trips(updates: DataFrame, ledger: str, input_id: str, run_id: str | None = None) -> DataFrame:
+    """Merge trip records into the table whose ledger is at ``ledger``; return the table.
 
     ``input_id`` names the delivery that the records belong to.  Parts of one
     attempt to apply it share a ``run_id``; without one, the call is a run of
-    its own.  Every ``compact_every`` upserts the ledger is snapshotted.
+    its own.
     """
-    spark = updates.sparkSession
     counted = updates.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
-    ids = [F.lit(input_id).alias("input_id"), F.lit(run_id or uuid.uuid4().hex).alias("run_id")]
-    seq = last_batch(spark, table_root) + 1
-    write_batch(counted.select(*TRIP_COLUMNS, *ids, "records"), seq, table_root)
-    if compact_every and seq > 0 and seq % compact_every == 0:
-        compact(spark, table_root, LEDGER_KEYS, ["records"], LEDGER_SCHEMA, merge=_added_up)
-    return current_trips(spark, table_root)
+    part = counted.withColumns({"input_id": F.lit(input_id), "run_id": F.lit(run_id or uuid.uuid4().hex)})
+    part.write.mode("append").partitionBy("input_id", "run_id").parquet(ledger)
+    return current_trips(updates.sparkSession, ledger)
 
 
 def query_upsert_trips(spark: SparkSession, root: str) -> DataFrame:

@@ -1 +1 @@
-"""Structured Streaming versions of the reports, over exactly-once keyed changelogs."""
+"""Structured Streaming versions of the reports, over tables that batches can write again."""

@@ -4,7 +4,7 @@ trip upserts and trip file ingest.
 Each ``start_*`` function reads a folder that files land in
 (``readStream``), keeps its running state in the streaming state store
 under ``checkpoint``, and writes each micro-batch's changes with
-``foreachBatch`` so the output table is exactly-once across restarts.
+``foreachBatch``; a batch that runs again replaces what it wrote before.
 ``trigger(availableNow=True)`` processes what has landed and stops; the
 same call later continues from the saved progress.
 
@@ -27,10 +27,10 @@ from tallyline.plans import feeds
 from tallyline.plans.taxi import latest_fuel_price, net_earnings
 from tallyline.sources.tables import TRIP_COLUMNS
 from tallyline.sources.text_files import read_text_lines
-from tallyline.streaming.changelog import all_batches, compact, current_rows, write_batch
+from tallyline.streaming.tables import BATCH_COL, all_rows, current_rows, write_batch
 
-# Snapshot a kept table every this many micro-batches (see changelog.compact).
-COMPACT_EVERY = 50
+# New files that one micro-batch of the file ingest takes at most; more wait for the next.
+FILES_PER_BATCH = 1000
 
 TRIP_SCHEMA = (
     "trip_id bigint, dropoff_day string, medallion string, hack_license string, "
@@ -67,15 +67,9 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _changelog_sink(table_root: str, keys: list[str], values: list[str], schema: str, compact_every: int | None):
-    """foreachBatch function: write the batch once, snapshot every ``compact_every``."""
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, table_root)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            compact(df.sparkSession, table_root, keys, values, schema)
-
-    return sink
+def _sink_to(path: str):
+    """foreachBatch function that stores every batch in the table at ``path``."""
+    return lambda rows, batch_id: write_batch(rows, batch_id, path)
 
 
 @contextmanager
@@ -129,12 +123,10 @@ def start_daily_totals(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
     partitions: int | None = None,
 ) -> StreamingQuery:
     totals = streaming_daily_totals(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
-    sink = _changelog_sink(table_root, ["day"], ["distance", "earnings"], TOTALS_SCHEMA, compact_every)
-    return _start_update(totals, checkpoint, sink, partitions)
+    return _start_update(totals, checkpoint, _sink_to(table_root), partitions)
 
 
 def current_daily_totals(spark: SparkSession, table_root: str) -> DataFrame:
@@ -162,12 +154,10 @@ def start_token_frequency(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
     partitions: int | None = None,
 ) -> StreamingQuery:
     counts = streaming_token_frequency(read_landing(spark, source, DRAW_SCHEMA, max_files_per_trigger))
-    sink = _changelog_sink(table_root, ["token"], ["freq"], TOKEN_SCHEMA, compact_every)
-    return _start_update(counts, checkpoint, sink, partitions)
+    return _start_update(counts, checkpoint, _sink_to(table_root), partitions)
 
 
 def current_token_frequency(spark: SparkSession, table_root: str) -> DataFrame:
@@ -189,7 +179,6 @@ def start_net_earnings(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Running daily totals joined, batch by batch, to the fixed fuel prices.
@@ -205,7 +194,7 @@ def start_net_earnings(
         net = joined.select(
             "day", net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net")
         )
-        _changelog_sink(table_root, ["day"], ["net"], NET_SCHEMA, compact_every)(net, batch_id)
+        write_batch(net, batch_id, table_root)
 
     return _start_update(totals, checkpoint, sink, partitions)
 
@@ -246,12 +235,10 @@ def start_trip_versions(
     table_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
     partitions: int | None = None,
 ) -> StreamingQuery:
     versions = streaming_trip_versions(read_landing(spark, source, TRIP_SCHEMA, max_files_per_trigger))
-    sink = _changelog_sink(table_root, ["trip_id"], TRIP_COLUMNS[1:] + ["versions"], VERSIONS_SCHEMA, compact_every)
-    return _start_update(versions, checkpoint, sink, partitions)
+    return _start_update(versions, checkpoint, _sink_to(table_root), partitions)
 
 
 def current_trip_versions(spark: SparkSession, table_root: str) -> DataFrame:
@@ -332,7 +319,7 @@ def start_file_ingest(
     typed_root: str,
     quarantine_root: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Ingest delivered files of one feed as they land.
 
@@ -347,19 +334,16 @@ def start_file_ingest(
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length bigint, content binary, file_name string"
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(source).select("path")  # without their content
+    files = reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(source).select("path")  # without their content
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.collect()]  # one short row per new file
+        paths = [r.path for r in batch.collect()]  # at most max_files_per_trigger
         if not paths:
             return
         lines = read_text_lines(batch.sparkSession, paths, named_by_folder=True, base_path=source)
-        judged = feeds.judged_lines(lines, feed).persist()
+        judged = feeds.judged_lines(lines, feed)
         write_batch(feeds.TYPED[feed](judged), batch_id, typed_root)
         write_batch(feeds.quarantine(judged), batch_id, quarantine_root)
-        judged.unpersist()
 
     return (
         files.writeStream.option("checkpointLocation", checkpoint)
@@ -375,7 +359,7 @@ def start_trip_file_ingest(
     typed_root: str,
     quarantine_root: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """``start_file_ingest`` for the trip feed."""
     return start_file_ingest(spark, source, "trips", typed_root, quarantine_root, checkpoint, max_files_per_trigger)
@@ -383,11 +367,7 @@ def start_trip_file_ingest(
 
 def ingested_rows(spark: SparkSession, typed_root: str, feed: str) -> DataFrame:
     """Every typed row ingested so far for ``feed``."""
-    schema = TYPED_SCHEMAS[feed]
-    rows = all_batches(spark, typed_root, schema + ", batch_id bigint")
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.drop("batch_id")
+    return all_rows(spark, typed_root, TYPED_SCHEMAS[feed]).drop(BATCH_COL)
 
 
 def ingested_trips(spark: SparkSession, typed_root: str) -> DataFrame:
@@ -396,10 +376,7 @@ def ingested_trips(spark: SparkSession, typed_root: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """Every quarantined line so far, with its reason."""
-    rows = all_batches(spark, quarantine_root, QUARANTINE_SCHEMA + ", batch_id bigint")
-    if rows is None:
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return rows.drop("batch_id")
+    return all_rows(spark, quarantine_root, QUARANTINE_SCHEMA).drop(BATCH_COL)
 
 
 def quarantined_trip_lines(spark: SparkSession, quarantine_root: str) -> DataFrame:

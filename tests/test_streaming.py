@@ -8,9 +8,8 @@ import os
 import pytest
 
 from tallyline.plans import lottery, taxi, upserts
-from tallyline.streaming import changelog
-from tallyline.sources.sinks import stage_complete
 from tallyline.streaming import queries as S
+from tallyline.streaming import tables
 
 from test_taxi import TRIP_SCHEMA
 
@@ -58,9 +57,11 @@ def test_daily_totals_across_restarts_equal_batch(spark, scratch):
 
 def test_write_batch_is_idempotent_on_replay(spark, scratch):
     df = spark.createDataFrame([("d", 1.0, 2.0)], "day string, distance double, earnings double")
-    assert changelog.write_batch(df, 0, scratch) is True
-    assert changelog.write_batch(df, 0, scratch) is False
-    assert changelog.current_rows(spark, scratch, ["day"], ["distance", "earnings"], S.TOTALS_SCHEMA).count() == 1
+    path = os.path.join(scratch, "table")
+    for batch_id in (0, 1, 1, 0):
+        tables.write_batch(df, batch_id, path)
+    assert tables.all_rows(spark, path, S.TOTALS_SCHEMA).count() == 2
+    assert tables.current_rows(spark, path, ["day"], ["distance", "earnings"], S.TOTALS_SCHEMA).count() == 1
 
 
 def test_trip_versions_late_version_never_replaces_later_one(spark, scratch):
@@ -124,7 +125,7 @@ def test_upsert_of_an_input_again_in_other_parts_changes_nothing(spark, scratch)
     for part in parts:
         got = upserts.upsert_trips(part, scratch, "january", run_id="second")
         assert sorted_rows(got) == expected
-    again = upserts.upsert_trips(parts[1], scratch, "february", compact_every=1)
+    again = upserts.upsert_trips(parts[1], scratch, "february")
     assert sorted_rows(again) == sorted_rows(taxi.latest_trip_versions(whole.union(parts[1])))
     assert sorted_rows(upserts.current_trips(spark, scratch)) == sorted_rows(again)
 
@@ -185,18 +186,6 @@ def test_watermarked_day_is_the_meters_in_any_time_zone(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_reading_opens_no_marker_before_the_snapshot(spark, scratch, monkeypatch):
-    rows = spark.createDataFrame([("d", 1.0, 2.0)], "day string, distance double, earnings double")
-    for i in range(6):
-        changelog.write_batch(rows, i, scratch)
-        if i == 3:
-            changelog.compact(spark, scratch, ["day"], ["distance", "earnings"], S.TOTALS_SCHEMA)
-    opened = []
-    monkeypatch.setattr(changelog, "stage_complete", lambda s, r, n: opened.append(n) or stage_complete(s, r, n))
-    assert len(changelog.live_folders(spark, scratch)) == 3
-    assert opened == ["snapshot-000000000003", "batch-000000000004", "batch-000000000005"]
-
-
 def test_file_ingest_numbers_a_file_of_several_splits(spark, scratch):
     landing, typed, bad, ckpt = (os.path.join(scratch, p) for p in ("landing", "typed", "bad", "ckpt"))
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
@@ -236,31 +225,16 @@ def test_trip_file_ingest_reads_each_file_once(spark, scratch):
     ]
 
 
-def test_compacted_stream_reads_the_same_rows(spark, scratch):
+def test_tables_of_many_batches_read_the_same_rows(spark, scratch):
     landing, table, ckpt = (os.path.join(scratch, p) for p in ("landing", "table", "ckpt"))
     rows = trip_rows(60)
     for i in range(3):
         land(spark, rows[i * 20 : (i + 1) * 20], os.path.join(landing, f"part-{i}"))
-        S.run_daily_totals(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=1)
-    snap = changelog.latest_snapshot(spark, table)
-    assert snap is not None
-    got = S.current_daily_totals(spark, table)
-    batch = taxi.daily_totals(spark.createDataFrame(rows, TRIP_SCHEMA))
-    assert sorted_rows(got) == sorted_rows(batch)
-    last = changelog.compact(spark, table, ["day"], ["distance", "earnings"], S.TOTALS_SCHEMA)
-    assert last == changelog.committed_batches(spark, table)[-1][0]
-    assert sorted_rows(S.current_daily_totals(spark, table)) == sorted_rows(batch)
-
-
-def test_compacted_upsert_table_keeps_versions(spark, scratch):
-    rows = trip_rows(45)
-    root = os.path.join(scratch, "t")
-    for i in range(3):
-        part = spark.createDataFrame(rows[i * 15 : (i + 1) * 15], TRIP_SCHEMA)
-        upserts.upsert_trips(part, root, f"part {i}", compact_every=1)
-    assert changelog.latest_snapshot(spark, root) is not None
-    expected = sorted_rows(taxi.latest_trip_versions(spark.createDataFrame(rows, TRIP_SCHEMA)))
-    assert sorted_rows(upserts.current_trips(spark, root)) == expected
+        S.run_daily_totals(spark, landing, table, ckpt, max_files_per_trigger=1)
+        upserts.upsert_trips(spark.createDataFrame(rows[i * 20 : (i + 1) * 20], TRIP_SCHEMA), f"{table}-trips", f"part {i}")
+    whole = spark.createDataFrame(rows, TRIP_SCHEMA)
+    assert sorted_rows(S.current_daily_totals(spark, table)) == sorted_rows(taxi.daily_totals(whole))
+    assert sorted_rows(upserts.current_trips(spark, f"{table}-trips")) == sorted_rows(taxi.latest_trip_versions(whole))
 
 
 def test_fuel_and_draw_file_ingest(spark, scratch):
