@@ -6,6 +6,8 @@ date, are cut into stretches by dynamic programming.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,26 +49,26 @@ def level_cuts(series: np.ndarray, penalty: float = PENALTY) -> list[int]:
     return found
 
 
-def _shifts(days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("trip_date")
-    series = days["earnings"].to_numpy()
-    cuts = level_cuts(series)
-    means = [part.mean() for part in np.split(series, cuts)]
-    return pd.DataFrame(
-        {
-            "medallion": days["medallion"].iloc[0],
-            "shift_on": days["trip_date"].iloc[cuts].to_numpy(),
-            "before": means[:-1],
-            "after": means[1:],
-        }
-    )
+def _shifts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = []
+        for medallion, days in zip(batch["medallion"], batch["days"]):
+            series = np.array([day["earnings"] for day in days])
+            cuts = level_cuts(series)
+            means = [part.mean() for part in np.split(series, cuts)]
+            found += [(medallion, days[at]["trip_date"], *means[i : i + 2]) for i, at in enumerate(cuts)]
+        yield pd.DataFrame(found, columns=["medallion", "shift_on", "before", "after"])
 
 
 def earning_level_shifts(trips: DataFrame) -> DataFrame:
     """(medallion, shift_on, before, after): each new level of a taxi's daily earnings, with the means around it."""
     known = trips.where("medallion IS NOT NULL AND earnings IS NOT NULL")
     daily = known.groupBy("medallion", "trip_date").agg(F.sum("earnings").alias("earnings"))
-    return daily.groupBy("medallion").applyInPandas(_shifts, "medallion string, shift_on date, before double, after double")
+    # One value per date is left, so a busy taxi's list is as short as any other's.
+    taxis = daily.groupBy("medallion").agg(F.sort_array(F.collect_list(F.struct("trip_date", "earnings"))).alias("days"))
+    return taxis.repartition(trips.sparkSession.sparkContext.defaultParallelism).mapInPandas(
+        _shifts, "medallion string, shift_on date, before double, after double"
+    )
 
 
 def query_earning_level_shifts(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,9 @@ def frequent_number_sets(
     numbers = F.array_sort(F.array_distinct(tokenize("numbers").cast("array<int>")))
     drawn = draws.select("draw_id", "game", numbers.alias("drawn")).where(F.size("drawn") > 0)
     drawn = drawn.groupBy("draw_id", "game").agg(F.min("drawn").alias("drawn")).select("game", "drawn")
-    drawn = spark.read.parquet(write_stage(drawn, root, "draws"))
+    # A draw becomes thousands of sets, so even a small table is dealt to all cores.
+    cores = spark.sparkContext.defaultParallelism
+    drawn = spark.read.parquet(write_stage(drawn, root, "draws")).repartition(4 * cores)
     played = drawn.groupBy("game").agg(F.count(F.lit(1)).alias("draws"))
 
     held = drawn.select("*", F.explode("drawn").alias("last")).withColumn("numbers", F.array("last"))
