@@ -11,9 +11,10 @@ functions read the table under a root folder and run the report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.dates import normalized_day
 from tallyline.functions.render import join_fields
 from tallyline.functions.tokens import token_number, tokenize
 from tallyline.operators.aggregate import count_by
@@ -72,25 +73,32 @@ def number_frequency_by_game(draws: DataFrame) -> DataFrame:
     return count_by(draw_tokens(draws, ["game"]), ["game", "token"])
 
 
-def draw_fairness(draws: DataFrame) -> DataFrame:
-    """(game, number, draws, hits, expected, z): how far each number is from its fair share.
+def _rules(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([(g, k, m) for g, (k, m) in GAME_RULES.items()], "game string, k int, m int")
 
-    Copies of a draw count once, and draws that break their game's rules not
-    at all.  ``z`` is the deviation in standard errors; every number that a
-    game can draw has a row, also if it never came.
-    """
-    spark = draws.sparkSession
-    rules = spark.createDataFrame([(g, k, m) for g, (k, m) in GAME_RULES.items()], "game string, k int, m int")
+
+def valid_draws(draws: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """(draw_id, game, ``keep`` columns, drawn): one row per draw that follows its game's rules."""
     numbers = F.array_distinct(F.transform(tokenize("numbers"), lambda t: t.try_cast("int")))
-    valid = (
-        draws.join(F.broadcast(rules), "game")  # one row per game
+    return (
+        draws.join(F.broadcast(_rules(draws.sparkSession)), "game")  # one row per game
         .withColumn("tokens", F.size(tokenize("numbers")))
         .withColumn("drawn", numbers)
         .where((F.col("tokens") == F.col("k")) & (F.size("drawn") == F.col("k")))
         .where(F.forall("drawn", lambda n: n.isNotNull() & n.between(1, F.col("m"))))
-        .groupBy("draw_id", "game")
+        .groupBy("draw_id", "game", *(keep or []))
         .agg(F.min("drawn").alias("drawn"))
     )
+
+
+def draw_fairness(draws: DataFrame) -> DataFrame:
+    """(game, number, draws, hits, expected, z): how far each number is from its fair share.
+
+    Copies of a draw count once, and draws that break their game's rules not
+    at all.  ``z`` is the deviation in standard errors; every number that a
+    game can draw has a row, also if it never came.
+    """
+    rules, valid = _rules(draws.sparkSession), valid_draws(draws)
     played = valid.groupBy("game").agg(F.count(F.lit(1)).alias("draws"))
     hits = valid.select("game", F.explode("drawn").alias("number")).groupBy("game", "number").agg(
         F.count(F.lit(1)).alias("hits")
@@ -106,6 +114,31 @@ def draw_fairness(draws: DataFrame) -> DataFrame:
     )
 
 
+def overdue_numbers(draws: DataFrame) -> DataFrame:
+    """(game, number, last_drawn, missed, longest_missed): for how many draw dates a number has stayed away.
+
+    ``missed`` counts the game's draw dates since the number last came, and
+    ``longest_missed`` the most dates in a row without it so far.  Draws without
+    a date or against their game's rules don't count.
+    """
+    dated = draws.withColumn("date", normalized_day("draw_date")).where("date IS NOT NULL")
+    valid = valid_draws(dated, ["date"])
+    # A game has at most one row per calendar date here, so one task can number them.
+    dates = valid.select("game", "date").distinct().withColumn("at", F.row_number().over(Window.partitionBy("game").orderBy("date")))
+    hits = valid.select("game", "date", F.explode("drawn").alias("number")).distinct().join(dates, ["game", "date"])
+    before = F.lag("at", 1, 0).over(Window.partitionBy("game", "number").orderBy("at"))
+    drawn = hits.withColumn("away", F.col("at") - before - 1).groupBy("game", "number").agg(
+        F.max("date").alias("last_drawn"), F.max("at").alias("last"), F.max("away").alias("away")
+    )
+    totals = dates.groupBy("game").agg(F.count(F.lit(1)).alias("dates"))
+    rows = _rules(draws.sparkSession).join(totals, "game").withColumn("number", F.explode(F.sequence(F.lit(1), F.col("m"))))
+    missed = F.col("dates") - F.coalesce("last", F.lit(0))
+    longest = F.greatest(missed, F.coalesce("away", F.lit(0)))
+    return rows.join(drawn, ["game", "number"], "left").select(
+        "game", "number", "last_drawn", missed.alias("missed"), longest.cast("long").alias("longest_missed")
+    )
+
+
 def top_numbers_by_game(draws: DataFrame, k: int = TOP_K) -> DataFrame:
     """(game, rank, number, freq): the ``k`` most frequent numbers of each game."""
     counted = with_number(number_frequency_by_game(draws))
@@ -213,6 +246,11 @@ def query_draw_fairness(spark: SparkSession, root: str) -> DataFrame:
     return draw_fairness(read_table(spark, root, "lottery_draws", ["draw_id", "game", "numbers"]))
 
 
+def query_overdue_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """How long each number of each game has gone undrawn, over the draws under ``root``."""
+    return overdue_numbers(_draws(spark, root, ["draw_id", "game", "draw_date", "numbers"]))
+
+
 def query_top_numbers_by_game(spark: SparkSession, root: str) -> DataFrame:
     """(game, rank, number, freq): the five most frequent numbers of each game, over the tables under ``root``."""
     return top_numbers_by_game(_draws(spark, root, ["game", "numbers"]))

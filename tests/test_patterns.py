@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyline.plans import earning_levels, number_sets
+from tallyline.plans import earning_levels, lottery, number_sets
 
 
 def test_frequent_sets_equal_a_count_of_all_sets(spark):
@@ -62,3 +62,30 @@ def test_levels_of_taxis(spark):
     got = earning_levels.earning_level_shifts(spark.createDataFrame(rows, "medallion string, trip_date date, earnings double"))
     assert [(r.medallion, r.shift_on) for r in got.collect()] == [("T1", day + datetime.timedelta(days=40))]
     assert got.first().before == pytest.approx(100.95) and got.first().after == pytest.approx(301.0, abs=0.1)
+
+
+def test_overdue_numbers_equal_a_walk_over_all_dates(spark):
+    pick = random.Random(5)
+    rows = []
+    for i in range(60):
+        day = datetime.date(2016, 1, 1) + datetime.timedelta(days=pick.randrange(50))
+        text = f"{day:%m/%d/%Y}" if i % 3 else f"{day:%Y-%m-%d}"
+        rows.append((i, "CASH5", text, " ".join(map(str, pick.sample(range(1, 36), 5)))))
+    # No date, too few numbers, a number out of range, a game with only one draw, a copy.
+    rows += [(90, "CASH5", "soon", "1 2 3 4 5"), (91, "CASH5", "2016-05-01", "1 2"), (92, "CASH5", "2016-05-02", "1 2 3 4 40")]
+    rows += [(93, "PICK6", "2016-05-01", "01 2 3 4 5 6"), rows[0]]
+    got = lottery.overdue_numbers(spark.createDataFrame(rows, "draw_id long, game string, draw_date string, numbers string"))
+    drawn = {}
+    for _, _, text, numbers in rows[:60]:
+        day = datetime.datetime.strptime(text, "%m/%d/%Y" if "/" in text else "%Y-%m-%d").date()
+        drawn.setdefault(day, set()).update(map(int, numbers.split()))
+    expected = []
+    for number in range(1, 40):
+        run = longest = 0
+        last = None
+        for day in sorted(drawn):
+            run, last = (0, day) if number in drawn[day] else (run + 1, last)
+            longest = max(longest, run)
+        expected.append(("CASH5", number, last, run, longest))
+    expected += [("PICK6", n, datetime.date(2016, 5, 1) if n < 7 else None, int(n > 6), int(n > 6)) for n in range(1, 60)]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
