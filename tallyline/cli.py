@@ -38,7 +38,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.job == "daily-totals" and args.files:
         return jobs.trip_files_daily_totals_job(spark, args.files, args.out, sort_by_day=args.sorted)
     if args.job == "net-earnings" and args.files:
-        return jobs.trip_fuel_files_net_earnings_job(spark, args.files, args.fuel_files, args.out)
+        return jobs.trip_fuel_files_net_earnings_job(
+            spark, args.files, args.fuel_files, args.out, sort_by_day=args.sorted
+        )
     if args.job == "lottery-top5":
         return jobs.lottery_top_numbers_job(read_table(spark, args.tables, "lottery_draws", ["numbers"]), args.out)
     if args.job == "token-counts":
@@ -87,6 +89,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     if args.job == "net-earnings" and bool(args.files) != bool(args.fuel_files):
         parser().error("--files and --fuel-files go together")
+    if args.job == "net-earnings" and args.files and args.resume:
+        parser().error("--resume needs --tables")
     spark = SparkSession.getActiveSession() or build_session(app_name=f"tallyline-{args.job}")
     rows = run(spark, args).count()
     print(f"{args.job}: {rows} rows written under {args.out}")

@@ -216,7 +216,7 @@ def trip_files_daily_totals_job(
 
 
 def trip_fuel_files_net_earnings_job(
-    spark: SparkSession, trip_files: str, fuel_files: str, out_root: str
+    spark: SparkSession, trip_files: str, fuel_files: str, out_root: str, sort_by_day: bool = False
 ) -> DataFrame:
     """Net earnings per day from trip and fuel files; both feeds quarantined."""
     paths = ("join", "aggregate", "net", "quarantine/trips", "quarantine/fuel")
@@ -231,7 +231,8 @@ def trip_fuel_files_net_earnings_job(
     net = joined.select("day", taxi.net_earnings(F.col("distance"), F.col("earnings"), F.col("price")).alias("net"))
     write_stage(net, out_root, "net")
     result = read_stage(spark, out_root, "net")
-    write_lines(result.select(join_fields(",", "day", "net").alias("line")), _out(out_root, "join"))
+    lines = result.select("day", join_fields(",", "day", "net").alias("line"))
+    write_lines(lines, _out(out_root, "join"), order_by=["day"] if sort_by_day else None)
     return result
 
 

@@ -326,3 +326,23 @@ def test_repair_adds_each_line_once_and_leaves_the_rest_set_aside(spark, scratch
         assert left == {4: "bad_value", 5: "bad_value", 6: "short", 7: "blank"}
     assert cli.main(["repair-trips", "--out", out]) == 0
     assert spark.read.parquet(out + "/typed/trips").count() == 3
+
+
+def test_command_line_sorts_net_earnings_of_files(spark, scratch):
+    from tallyline import cli
+
+    # Made-up trip and fuel files.
+    trips, fuel, out = (os.path.join(scratch, p) for p in ("trips", "fuel", "out"))
+    os.makedirs(trips)
+    os.makedirs(fuel)
+    days = [f"2016-01-{d:02d}" for d in range(1, 29)]
+    with open(os.path.join(trips, "a.csv"), "w") as fh:
+        fh.writelines(f"t,{day},m,h,p,q,21.3,5.0\n" for day in reversed(days))
+    with open(os.path.join(fuel, "2016.csv"), "w") as fh:
+        fh.writelines(f"{day},1,2,3,2.0\n" for day in days)
+    assert cli.main(["net-earnings", "--files", trips, "--fuel-files", fuel, "--out", out, "--sorted"]) == 0
+    parts = sorted(n for n in os.listdir(os.path.join(out, "join")) if n.startswith("part-"))
+    lines = [line for n in parts for line in open(os.path.join(out, "join", n)).read().split()]
+    assert lines == [f"{day},3.0" for day in days]
+    with pytest.raises(SystemExit):
+        cli.main(["net-earnings", "--files", trips, "--fuel-files", fuel, "--out", out, "--resume"])
