@@ -23,15 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.llm.components import connected_roots
+from tallyline.operators.components import connected_roots
 from tallyline.session import checkpoint_root
 from tallyline.sources import read_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
-# Buckets of up to this many fingerprints are compared directly; larger ones
-# go through the points between their members (see _links_of_crowded).
+# Buckets of up to this many fingerprints are compared in one piece; of larger
+# ones only what the closest links leave apart (see _links_of_crowded).
 DIRECT_LIMIT = 4096
 
 
@@ -115,21 +115,15 @@ def _links_of_small(buckets: DataFrame, radius: int) -> DataFrame:
     return groups.mapInArrow(run, "a long, b long")
 
 
-def _links_of_crowded(prints: DataFrame, radius: int) -> DataFrame:
-    """Links among any number of fingerprints, with work in proportion to them.
+def _closest_links(prints: DataFrame) -> DataFrame:
+    """Links that connect all fingerprints within two bits of each other.
 
-    Two fingerprints within the (even) radius have a point between them, at
-    most half the radius from each.  Every fingerprint is dealt to all points
-    that near it; those that share a point are within the radius of each other,
-    and are linked to the smallest.  A point has no more members than there are
-    points around it.
+    Two such fingerprints have a value between them, at most one bit from each.
+    Every fingerprint is dealt to the 65 values that near it, and those that
+    share a value are linked to the smallest.
     """
-    points = prints.select("fp", F.col("fp").alias("point"), F.lit(64).alias("bit"))
-    for _ in range(radius // 2):  # flip a lower bit than before, or (-1) no more
-        lower = F.sequence(F.lit(-1), F.greatest(F.col("bit") - 1, F.lit(-1)))
-        points = points.select("fp", "point", F.explode(lower).alias("bit")).withColumn(
-            "point", F.expr("point ^ if(bit < 0, 0L, shiftleft(1L, bit))")
-        )
+    flips = F.explode(F.array(F.lit(0), *(F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64))))
+    points = prints.select("fp", flips.alias("flip")).select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("point"))
     return (
         points.withColumn("b", F.min("fp").over(Window.partitionBy("point")))
         .where(F.col("fp") != F.col("b"))
@@ -137,6 +131,59 @@ def _links_of_crowded(prints: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _links_between_groups(members: DataFrame, radius: int, block: int) -> DataFrame:
+    """Links within ``radius`` bits between the groups of each bucket, from ``(t, key, n, fp, root)``.
+
+    Whatever isn't in a bucket's largest group is compared with the whole
+    bucket, block by block, and the pairs of blocks are dealt to all tasks.
+    """
+    sizes = members.groupBy("t", "key", "root").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("t", "key").agg(
+        F.max(F.struct("size", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("groups")
+    )
+    parts = F.ceil(F.col("n") / block).cast("int")
+    open_ = (
+        members.join(largest.where("groups > 1"), ["t", "key"])
+        .withColumn("parts", parts)
+        .withColumn("part", F.pmod(F.xxhash64("fp"), "parts").cast("int"))
+        .checkpoint()
+    )
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("t", "key", "parts", "part").agg(F.collect_list(F.struct("fp", "root")).alias(name))
+
+    asked = blocks(open_, "asked").drop("parts")
+    asking = blocks(open_.where(F.col("root") != F.col("largest")), "asking").select(
+        "t", "key", "asking", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    )
+
+    def run(batches):
+        for batch in batches:
+            found = set()
+            for left, right in zip(batch.column("asking"), batch.column("asked")):
+                fps, roots = (right.values.field(c).to_numpy() for c in ("fp", "root"))
+                for fp, root in zip(*(left.values.field(c).to_numpy() for c in ("fp", "root"))):
+                    near = np.bitwise_count((fps ^ fp).view(np.uint64)) <= radius
+                    found.update((int(root), int(other)) for other in np.unique(roots[near]) if other != root)
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    met = asking.join(asked, ["t", "key", "part"]).select("asking", "asked")
+    return met.mapInArrow(run, "a long, b long")
+
+
+def _links_of_crowded(buckets: DataFrame, radius: int, block: int) -> DataFrame:
+    """Links within large buckets ``(t, key, fp, n)``.
+
+    Large buckets come from clouds of near copies.  Their closest links join
+    most of a cloud into one group, and a bucket of one group is finished.
+    """
+    closest = _closest_links(buckets.select("fp").distinct()).checkpoint()
+    groups = connected_roots(closest).withColumnRenamed("node", "fp")
+    members = buckets.join(groups, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return closest.union(_links_between_groups(members, radius, block))
+
+
 def near_links(
     prints: DataFrame, radius: int = MAX_DISTANCE, direct_limit: int = DIRECT_LIMIT
 ) -> DataFrame:
@@ -156,8 +203,8 @@ def near_links(
     sizes = looked_up.groupBy("t", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     buckets = looked_up.join(sizes, ["t", "key"]).checkpoint()
     links = _links_of_small(buckets.where(F.col("n") <= direct_limit), radius)
-    crowded = buckets.where(F.col("n") > direct_limit).select("fp").distinct()
-    return links.union(_links_of_crowded(crowded, radius))
+    crowded = buckets.where(F.col("n") > direct_limit)
+    return links if crowded.isEmpty() else links.union(_links_of_crowded(crowded, radius, direct_limit))
 
 
 def near_duplicates(
