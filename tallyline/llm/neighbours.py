@@ -8,15 +8,15 @@ found already.  ``relax`` multiplies that difference: one keeps the search
 exact, more prunes earlier and may miss neighbours.
 
 Queries go in blocks to every shard, and the best of all shards are merged.
+A shard has at least as many vectors as a block has queries, so both are copied
+about equally often.
 """
 
 from __future__ import annotations
 
-import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from tallyline.sources import read_table
 
 SHARD_ROWS = 10_000
-QUERY_BLOCK = 1_000
+QUERY_BLOCK = 100_000
 LEAF_ROWS = 256
+SEARCH_ROWS = 1_000  # queries that go down a tree together
+PAIRS = 10_000
 NEIGHBOURS = 10
 RELAX = 1.0
+FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
 def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -39,6 +42,43 @@ def distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return out
 
 
+def close_pairs(queries: np.ndarray, points: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of queries and points that may be within ``bound`` and among the query's ``k`` nearest points.
+
+    One matrix product estimates all distances; the margin covers its rounding.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        own, theirs = (np.einsum("ij,ij->i", x, x) for x in (queries, points))
+        squares = own[:, None] + theirs - 2 * (queries @ points.T)
+        margin = 1e-15 * (queries.shape[1] + 8) * (own + theirs.max())
+        most = np.square(bound) * (1 + 1e-9)
+        loose = np.flatnonzero(np.isinf(bound))
+        if len(loose) and k < len(points):
+            most[loose] = np.partition(squares[loose], k - 1, axis=1)[:, k - 1] + margin[loose]
+        # What overflowed is not a number, and is left to the exact distance.
+        return np.nonzero(~(squares > (most + margin)[:, None]))
+
+
+def pair_distances(queries: np.ndarray, points: np.ndarray, row: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """The exact distance of each pair, a slice of the pairs at a time."""
+    out = np.empty(len(row))
+    for at in range(0, len(row), PAIRS):
+        gap = points[near[at : at + PAIRS]] - queries[row[at : at + PAIRS]]
+        out[at : at + PAIRS] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+    return out
+
+
+def keep_nearest(best: np.ndarray, best_ids: np.ndarray, row: np.ndarray, ids: np.ndarray, near: np.ndarray) -> None:
+    """Merge new pairs into the nearest of their rows; ties go to the smaller id."""
+    k, rows = best.shape[1], np.unique(row)
+    all_rows = np.concatenate([np.repeat(rows, k), row])
+    all_d, all_i = np.concatenate([best[rows].ravel(), near]), np.concatenate([best_ids[rows].ravel(), ids])
+    order = np.lexsort((all_i, all_d, all_rows))
+    all_rows = all_rows[order]
+    order = order[np.arange(len(order)) - np.searchsorted(all_rows, all_rows) < k]
+    best[rows], best_ids[rows] = all_d[order].reshape(-1, k), all_i[order].reshape(-1, k)
+
+
 @dataclass
 class VantageTree:
     """Vectors in the order of the leaves; ``nodes`` tell how they were split."""
@@ -68,31 +108,40 @@ class VantageTree:
         """Ids and distances of each query's ``k`` nearest, without itself; -1 and infinity if there are fewer."""
         best_ids = np.full((len(ids), k), -1, np.int64)
         best = np.full((len(ids), k), np.inf)
+        home = np.full(len(ids), -1)  # where the leaf starts that a query falls into
 
-        def visit(start: int, end: int, rows: np.ndarray) -> None:
+        def compare(start: int, end: int, rows: np.ndarray) -> None:
+            if not len(rows):
+                return
+            row, near = close_pairs(queries[rows], self.points[start:end], best[rows, -1], k + 1)
+            row, near = rows[row], near + start
+            other = self.ids[near] != ids[row]
+            row, near = row[other], near[other]
+            if len(row):
+                keep_nearest(best, best_ids, row, self.ids[near], pair_distances(queries, self.points, row, near))
+
+        def visit(start: int, end: int, rows: np.ndarray, first: bool) -> None:
             if not len(rows):
                 return
             if (start, end) not in self.nodes:
-                near = distances(queries[rows], self.points[start:end])
-                near[self.ids[start:end] == ids[rows, None]] = np.inf
-                all_d = np.concatenate([best[rows], near], axis=1)
-                all_i = np.concatenate([best_ids[rows], np.broadcast_to(self.ids[start:end], near.shape)], axis=1)
-                order = np.lexsort((all_i, all_d), axis=1)[:, :k]
-                best[rows] = np.take_along_axis(all_d, order, 1)
-                best_ids[rows] = np.take_along_axis(all_i, order, 1)
+                rows = rows[home[rows] != start]
+                if first:
+                    home[rows] = start
+                compare(start, end, rows)
                 return
             vantage, half, inner, outer = self.nodes[start, end]
             far = distances(vantage[None], queries[rows])[0]
             least = [np.maximum(np.maximum(lo - far, far - hi), 0) for lo, hi in (inner, outer)]
-            halves = [(start, start + half), (start + half, end)]
             inside = least[0] <= least[1]
-            for first, own in ((0, inside), (1, ~inside)):
-                visit(*halves[first], rows[own])
+            for own, gap, span in zip((inside, ~inside), least, ((start, start + half), (start + half, end))):
                 # The margin keeps rounding from hiding a tie.
-                open_ = own & (least[1 - first] * relax <= best[rows, -1] * (1 + 1e-9) + 1e-12)
-                visit(*halves[1 - first], rows[open_])
+                open_ = own if first else gap * relax <= best[rows, -1] * (1 + 1e-9) + 1e-12
+                visit(*span, rows[open_], first)
 
-        visit(0, len(self.ids), np.arange(len(ids)))
+        for at in range(0, len(ids), SEARCH_ROWS):
+            rows = np.arange(at, min(at + SEARCH_ROWS, len(ids)))
+            visit(0, len(self.ids), rows, True)  # the nearest leaf alone gives a first bound
+            visit(0, len(self.ids), rows, False)
         return best_ids, best
 
 
@@ -108,6 +157,11 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     )
 
 
+def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy()
+    return rows["id"].to_numpy(), vectors.reshape(len(rows), -1)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query,
@@ -129,41 +183,33 @@ def nearest_neighbours(
     once, with its smallest vector.  Other columns are ignored.
     """
     usable = usable_vectors(vectors, id_col, vector_col).withColumn("size", F.size("vector"))
-    total = vectors.count()
-    shards, blocks = max(1, -(-total // shard_rows)), max(1, -(-total // (100 * query_block)))
-
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = VantageTree(rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
-        return pd.DataFrame({"size": rows["size"][:1], "shard": rows["shard"][:1], "tree": [pickle.dumps(tree)]})
-
-    trees = (
-        usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-        .groupBy("size", "shard")
-        .applyInPandas(build, "size int, shard int, tree binary")
-    )
-    queries = (
-        usable.where(is_query(F.col("id")))
-        .groupBy("size", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-        .select("size", "queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    asked = is_query(F.col(id_col).cast("long"))
+    total, queries = vectors.agg(F.count(F.lit(1)), F.count_if(asked)).first()
+    shards = max(1, -(-total // max(shard_rows, min(queries, query_block))))
+    blocks = max(1, -(-queries // query_block))
+
+    def dealt(rows: DataFrame, own: str, parts: int, others: str, copies: int) -> DataFrame:
+        """Every row in one of ``parts``, copied for each of the other side's parts."""
+        part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+        copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        return rows.select("size", part.alias(own), copy.alias(others), "id", "vector").groupBy("size", "shard", "block")
+
+    def search(points: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [], [], []
+        if len(points) and len(asked):
+            ids, queries = _arrays(asked)
+            others, near = VantageTree(*_arrays(points)).search(ids, queries, k, relax)
+            there = np.isfinite(near)
+            found = np.repeat(ids, there.sum(axis=1)), others[there], near[there]
+        return pa.table([pa.array(x, t) for x, t in zip(found, FOUND.types)], schema=FOUND)
+
+    # Grouped on both sides, so that no side is ever sent whole to all machines.
+    found = dealt(usable, "shard", shards, "block", blocks).cogroup(
+        dealt(usable.where(is_query(F.col("id"))), "block", blocks, "shard", shards)
     )
-
-    def search(batches):
-        for batch in batches:
-            for tree, asked in zip(batch.column("tree"), batch.column("queries")):
-                ids = asked.values.field("id").to_numpy()
-                points = asked.values.field("vector").flatten().to_numpy().reshape(len(ids), -1)
-                found, near = pickle.loads(tree.as_py()).search(ids, points, k, relax)
-                there = np.isfinite(near)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, there.sum(axis=1))), pa.array(found[there]), pa.array(near[there])],
-                    names=["query_id", "vec_id", "score"],
-                )
-
-    found = queries.join(trees, ["size", "shard"]).select("tree", "queries")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        found.mapInArrow(search, "query_id long, vec_id long, score double")
+        found.applyInArrow(search, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
