@@ -36,6 +36,18 @@ def test_frequent_sets_equal_a_count_of_all_sets(spark):
     assert number_sets.frequent_number_sets(spark.createDataFrame([], "draw_id long, game string, numbers string")).count() == 0
 
 
+def test_sets_are_counted_across_blocks_of_draws(spark):
+    pick = random.Random(6)
+    draws = [sorted(pick.sample(range(1, 16), 8)) for _ in range(300)]
+    rows = [(i, "K", " ".join(map(str, numbers))) for i, numbers in enumerate(draws)]
+    counted = Counter(s for numbers in draws for size in range(3, 9) for s in combinations(numbers, size))
+    expected = {" ".join(map(str, s)): n for s, n in counted.items() if n >= 15}
+    table = spark.createDataFrame(rows, "draw_id long, game string, numbers string")
+    got = number_sets.frequent_number_sets(table, least_percent=5, block_draws=70)
+    assert {r.numbers: r.freq for r in got.collect()} == expected
+    assert got.count() == len(expected)
+
+
 def cheapest(series):
     """The best of all ways to cut a series, with exact ties by number and place of the cuts."""
     n = len(series)
