@@ -50,6 +50,8 @@ def test_shifts_follow_late_and_corrected_trips(spark, scratch):
     expected = rows_of(shifts.driver_shift_net_earnings(trips, fuel))
     assert_same_rows(rows_of(got), expected)
     assert len(expected) > 8
+    # Each batch stores the dates it has read, so that later ones needn't read them again.
+    assert spark.read.parquet(os.path.join(table, "trips")).where("trip_date IS NOT NULL").count() > 0
 
 
 def test_trips_wait_for_prices_and_follow_their_revisions(spark, scratch):
