@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +17,9 @@ from tallyline.plans import taxi
 from tallyline.sources.tables import TRIP_COLUMNS, read_table
 
 PENALTY = 3.0
+SHIFTS = pa.schema(
+    [("medallion", pa.string()), ("shift_on", pa.date32()), ("before", pa.float64()), ("after", pa.float64())]
+)
 
 
 def level_cuts(series: np.ndarray, penalty: float = PENALTY) -> list[int]:
@@ -49,15 +52,17 @@ def level_cuts(series: np.ndarray, penalty: float = PENALTY) -> list[int]:
     return found
 
 
-def _shifts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shifts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # The lists stay packed; a Python object for each date would take twenty times the memory.
+        dates, earnings = batch["dates"], batch["earnings"]
         found = []
-        for medallion, days in zip(batch["medallion"], batch["days"]):
-            series = np.array([day["earnings"] for day in days])
+        for i, medallion in enumerate(batch["medallion"]):
+            series = earnings[i].values.to_numpy(zero_copy_only=False)
             cuts = level_cuts(series)
-            means = [part.mean() for part in np.split(series, cuts)]
-            found += [(medallion, days[at]["trip_date"], *means[i : i + 2]) for i, at in enumerate(cuts)]
-        yield pd.DataFrame(found, columns=["medallion", "shift_on", "before", "after"])
+            means = [float(part.mean()) for part in np.split(series, cuts)]
+            found += [(medallion.as_py(), dates[i].values[at].as_py(), *means[n : n + 2]) for n, at in enumerate(cuts)]
+        yield pa.RecordBatch.from_pylist([dict(zip(SHIFTS.names, row)) for row in found], schema=SHIFTS)
 
 
 def earning_level_shifts(trips: DataFrame) -> DataFrame:
@@ -65,8 +70,12 @@ def earning_level_shifts(trips: DataFrame) -> DataFrame:
     known = trips.where("medallion IS NOT NULL AND earnings IS NOT NULL")
     daily = known.groupBy("medallion", "trip_date").agg(F.sum("earnings").alias("earnings"))
     # One value per date is left, so a busy taxi's list is as short as any other's.
-    taxis = daily.groupBy("medallion").agg(F.sort_array(F.collect_list(F.struct("trip_date", "earnings"))).alias("days"))
-    return taxis.repartition(trips.sparkSession.sparkContext.defaultParallelism).mapInPandas(
+    taxis = (
+        daily.groupBy("medallion")
+        .agg(F.sort_array(F.collect_list(F.struct("trip_date", "earnings"))).alias("days"))
+        .select("medallion", F.col("days.trip_date").alias("dates"), F.col("days.earnings").alias("earnings"))
+    )
+    return taxis.repartition(trips.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         _shifts, "medallion string, shift_on date, before double, after double"
     )
 

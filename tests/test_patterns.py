@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyline.plans import earning_levels, lottery, number_sets
@@ -76,6 +78,18 @@ def test_levels_of_taxis(spark):
     assert got.first().before == pytest.approx(100.95) and got.first().after == pytest.approx(301.0, abs=0.1)
 
 
+def test_levels_take_no_object_for_each_date():
+    days = pa.array([list(range(400))] * 300, pa.list_(pa.date32()))
+    earnings = pa.array([[5.0] * 200 + [9.0] * 200] * 300)
+    batch = pa.record_batch([pa.array([f"T{i}" for i in range(300)]), days, earnings], ["medallion", "dates", "earnings"])
+    tracemalloc.start()
+    found = next(earning_levels._shifts(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 300 and found["before"][0].as_py() == 5.0
+    assert peak < 1_000_000  # 120,000 dates
+
+
 def test_overdue_numbers_equal_a_walk_over_all_dates(spark):
     pick = random.Random(5)
     rows = []
